@@ -1,0 +1,42 @@
+import os
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from kerbside.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # An awkward zone on purpose: no result may depend on the session's.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    session = build_session("kerbside-tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sql(data_dir):
+    """Runs DuckDB SQL over the sample tables and returns the rows as dictionaries."""
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
+        yield lambda statement: connection.sql(statement).to_arrow_table().to_pylist()
