@@ -2,19 +2,23 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geodesy import with_utm
-from kerbside.models.features import feature_vector
+from kerbside.operators.keyed import spread_groups
 from kerbside.operators.spatial.cells import CELL, Grid
-from kerbside.session import concurrently, materialize
+from kerbside.session import materialize
 from kerbside.sources.day_table import empty_frame
 
 SITES_SCHEMA = "site_id int, easting double, northing double, order_count bigint, squared_m2 double"
+
+# The service area has about 55,000 such cells, however many orders there are.
 SUMMARY_GRID = Grid(400.0, 400.0)
-SEEDS = (1, 2, 3)
+SEARCHES = 24
+TRIALS_PER_SITE = 5
 SETTLED_M = 50.0
 
 Site = tuple[float, float]
@@ -41,18 +45,36 @@ def choose_depot_sites(orders: DataFrame, count: int = 12) -> DataFrame:
 
 
 def _sites_of_summary(points: DataFrame, count: int) -> list[Site]:
-    cells = materialize(
-        SUMMARY_GRID.locate(points).groupBy(*CELL).agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("orders"))
-        .orderBy(*CELL)
-    )
-    first_cells = [(cell.x, cell.y) for cell in cells.take(count + 1)]
-    if len(first_cells) <= count or count == 1:
-        return first_cells[:count]
-    examples = cells.select(feature_vector(F.col("x"), F.col("y")).alias("features"), "orders")
-    fits = [KMeans(k=count, seed=seed, weightCol="orders", maxIter=40, tol=SETTLED_M / 2).fit for seed in SEEDS]
-    models = concurrently(points.sparkSession, *(lambda fit=fit: fit(examples) for fit in fits))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return [(float(x), float(y)) for x, y in best.clusterCenters()]
+    """The best of many seeded searches, which run side by side, each on its own copy of the cells."""
+    cells = SUMMARY_GRID.locate(points).groupBy(*CELL)
+    cells = cells.agg(*(F.rint(F.avg(axis)).alias(axis) for axis in "xy"), F.count("*").alias("orders"))
+    searches = spread_groups(cells.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(SEARCHES)))), ["seed"])
+    found = searches.applyInArrow(lambda copy: _search(copy, count), "cost double, sites array<array<double>>")
+    return [(x, y) for best in found.orderBy("cost", "sites").take(1) for x, y in best.sites]
+
+
+def _search(cells: pa.Table, count: int) -> pa.Table:
+    """Weighted k-means from a greedy k-means++ start (Arthur and Vassilvitskii 2007)."""
+    cells = cells.sort_by([(name, "ascending") for name in CELL])
+    random = np.random.default_rng(cells["seed"][0].as_py())
+    x, y, weight = (cells[name].to_numpy() for name in ("x", "y", "orders"))
+
+    def squares(site_x: np.ndarray, site_y: np.ndarray) -> np.ndarray:
+        return (x - site_x[:, None]) ** 2 + (y - site_y[:, None]) ** 2
+
+    chosen = [random.choice(len(x), p=weight / weight.sum())]
+    nearest = squares(x[chosen], y[chosen])[0]
+    while len(chosen) < count and nearest.any():
+        trials = random.choice(len(x), TRIALS_PER_SITE, p=weight * nearest / (weight @ nearest))
+        outcomes = np.minimum(nearest, squares(x[trials], y[trials]))
+        best = (outcomes @ weight).argmin()
+        chosen, nearest = [*chosen, trials[best]], outcomes[best]
+
+    sites, cost = (x[chosen], y[chosen]), np.inf
+    while (improved := (distances := squares(*sites)).min(axis=0) @ weight) < cost * (1 - 1e-5):
+        cost, (_, member) = improved, np.unique(distances.argmin(axis=0), return_inverse=True)
+        sites = tuple(np.bincount(member, weight * axis) / np.bincount(member, weight) for axis in (x, y))
+    return pa.table({"cost": [improved], "sites": [np.column_stack(sites).tolist()]})
 
 
 def _with_nearest_site(points: DataFrame, sites: list[Site]) -> DataFrame:

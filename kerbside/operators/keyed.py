@@ -17,7 +17,8 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnL
 
     Spark applies the limit before the shuffle as well, so each task sends at most ``count`` rows of a key.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Keys are listed from coarse to fine, but a sort is fastest when its first column tells most rows apart.
+    place = F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order))
     return frame.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 

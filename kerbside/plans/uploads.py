@@ -1,11 +1,16 @@
 """Taking in uploaded files. An unusable file is set aside and never stops the job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.days import Days, on_days
+from kerbside.functions.numbers import quotient
+from kerbside.operators.keyed import number_rows
+from kerbside.plans.bronze import land_and_record
 from kerbside.sources import uploads
 from kerbside.sources.lake import Lake
 
+WAYS_PER_EXTRACT = 1000
 READERS = {
     "orders": uploads.read_orders,
     "drivers": uploads.read_drivers,
@@ -24,3 +29,24 @@ def accept_uploads(lake: Lake, dataset: str, files: DataFrame, days: Days) -> Da
 def store_uploaded_routes(lake: Lake, files: DataFrame, days: Days) -> None:
     """Write the routes of the usable route files as nested JSON by day."""
     lake.uploaded_routes.replace(accept_uploads(lake, "routes", files, days), days)
+
+
+def land_uploads(lake: Lake, dataset: str, files: DataFrame, days: Days, source: str) -> DataFrame:
+    """Make the usable ``orders``, ``drivers`` or ``roads`` files the days' bronze data, and count what landed."""
+    records = accept_uploads(lake, dataset, files, days).withColumnRenamed("home_district", "district")
+    return land_and_record(lake, dataset, _to_extracts(records) if dataset == "roads" else records, days, source)
+
+
+def _to_extracts(ways: DataFrame) -> DataFrame:
+    """Nest the ways again, in their order, as documents that are small however large the files were."""
+    tags = {"road_type": "highway", "maxspeed_raw": "maxspeed", "road_name": "name", "is_oneway": "oneway"}
+    element = F.struct(
+        F.col("road_id").alias("id"),
+        F.struct(*(F.col(column).alias(tag) for column, tag in tags.items())).alias("tags"),
+        F.col("geometry_nodes").alias("geometry"),
+    )
+    return (
+        number_rows(ways, ["run_date"], ["upload_id", "record_no"], "place")
+        .groupBy("run_date", quotient("place", WAYS_PER_EXTRACT).alias("extract_id"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", element.alias("element"))))["element"].alias("elements"))
+    )

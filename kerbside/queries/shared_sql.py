@@ -36,7 +36,7 @@ def geodesic(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
     def on_sphere(offset: str) -> str:
         bend = f"3 * {second} / (4 * k.b * k.b) * {offset} * sin(2 * {middle} + 2 * {offset} / 3)"
-        return f"(atan(tan({middle}) / k.b) + {offset} / k.b * (1 - {bend}))"
+        return f"(atan(tan({middle}) / k.b) + {offset} / k.b * (1 + {bend}))"
 
     south, north = on_sphere(f"(-{half})"), on_sphere(half)
     angle = (

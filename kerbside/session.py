@@ -24,15 +24,31 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# One machine runs many short tasks, where large memory pages and per-session class loaders only cost time.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(
-    name: str = "kerbside", master: str | None = None, settings: dict[str, str] | None = None
-) -> SparkSession:
+def build_session(name: str = "kerbside", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also runs in a session made elsewhere."""
-    builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "6g", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session that runs on this machine alone."""
+    sizes = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+    }
+    return build_session(settings=SINGLE_MACHINE_SETTINGS | sizes | (settings or {}))
 
 
 def is_single_process(spark: SparkSession) -> bool:

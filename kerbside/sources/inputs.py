@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
 
+TABLES = {
+    "bronze_orders": schemas.RAW_ORDERS,
+    "bronze_drivers": schemas.RAW_DRIVERS,
+    "bronze_roads": schemas.RAW_ROADS,
+    "order_manifests": schemas.MANIFESTS,
+    "raw_uploads": schemas.UPLOADS,
+    "stored_drivers": schemas.STORED_DRIVERS,
+    "route_plans": schemas.ROUTE_PLANS,
+    "delivery_scans": schemas.SCANS,
+    "driver_pings": schemas.PINGS,
+    "service_zones": schemas.ZONES,
+    "depots": schemas.DEPOTS,
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -16,15 +30,15 @@ class Inputs:
 
     @property
     def orders(self) -> DataFrame:
-        return self._read("bronze_orders", schemas.RAW_ORDERS)
+        return self._read("bronze_orders")
 
     @property
     def drivers(self) -> DataFrame:
-        return self._read("bronze_drivers", schemas.RAW_DRIVERS)
+        return self._read("bronze_drivers")
 
     @property
     def roads(self) -> DataFrame:
-        return self._read("bronze_roads", schemas.RAW_ROADS)
+        return self._read("bronze_roads")
 
     @property
     def feeds(self) -> dict[str, DataFrame]:
@@ -33,35 +47,35 @@ class Inputs:
 
     @property
     def manifests(self) -> DataFrame:
-        return self._read("order_manifests", schemas.MANIFESTS)
+        return self._read("order_manifests")
 
     @property
     def uploads(self) -> DataFrame:
-        return self._read("raw_uploads", schemas.UPLOADS)
+        return self._read("raw_uploads")
 
     @property
     def stored_drivers(self) -> DataFrame:
-        return self._read("stored_drivers", schemas.STORED_DRIVERS)
+        return self._read("stored_drivers")
 
     @property
     def plans(self) -> DataFrame:
-        return self._read("route_plans", schemas.ROUTE_PLANS)
+        return self._read("route_plans")
 
     @property
     def scans(self) -> DataFrame:
-        return self._read("delivery_scans", schemas.SCANS)
+        return self._read("delivery_scans")
 
     @property
     def pings(self) -> DataFrame:
-        return self._read("driver_pings", schemas.PINGS)
+        return self._read("driver_pings")
 
     @property
     def zones(self) -> DataFrame:
-        return self._read("service_zones", schemas.ZONES)
+        return self._read("service_zones")
 
     @property
     def depots(self) -> DataFrame:
-        return self._read("depots", schemas.DEPOTS)
+        return self._read("depots")
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{str(self.folder).rstrip('/')}/{table}.parquet")
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[table]).parquet(f"{str(self.folder).rstrip('/')}/{table}.parquet")

@@ -59,13 +59,11 @@ class Release:
         self.parts[table] = {"all": load}
 
     def replace_days(self, table: str, rows: DataFrame, days: Days) -> None:
-        """Make ``rows`` the whole content of the given days; the other days keep their folders."""
-        load, days = _new_load(), as_days(days)
+        """Replace those of the given days for which there are rows; the other days keep their folders."""
+        load = _new_load()
         folder = self.root / table / load
         day_writer(rows.where(on_days(days)).select(column_names(TABLES[table]))).parquet(folder.uri)
-        kept = {day: part for day, part in self.parts[table].items() if date.fromisoformat(day) not in days}
-        written = {str(day): f"{load}/{name}" for day, name in day_folders(folder).items()}
-        self.parts[table] = kept | written
+        self.parts[table] |= {str(day): f"{load}/{name}" for day, name in day_folders(folder).items()}
 
 
 @dataclass(frozen=True)

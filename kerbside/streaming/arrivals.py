@@ -25,6 +25,6 @@ def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """
     folder = Folder(table.sparkSession, scratch_folder(table.sparkSession)) / "arrivals"
     dealt = table.withColumn("portion", F.pmod(F.xxhash64(*table.columns), F.lit(batches)))
-    dealt.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder.uri)
+    dealt.write.partitionBy("portion").parquet(folder.uri)
     files = len(table.sparkSession.read.schema(table.schema).parquet(folder.uri).inputFiles())
     return file_stream(table.sparkSession, folder.uri, table.schema, -(-files // batches))

@@ -4,33 +4,31 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from kerbside.session import build_session
+from kerbside.session import local_session
+from kerbside.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # An awkward zone on purpose: no result may depend on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("kerbside-tests", "local[*]", settings)
+    session = local_session(8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
 
 
 @pytest.fixture(scope="session")
-def small_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

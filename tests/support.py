@@ -2,12 +2,16 @@
 
 import math
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbside.sources.inputs import TABLES
+
 DAY = date(2025, 3, 3)
 NAN = float("nan")
 
@@ -21,9 +25,26 @@ def at(minutes: float) -> datetime:
     return datetime(DAY.year, DAY.month, DAY.day) + timedelta(minutes=minutes)
 
 
+def table(schema: str, records: list[dict]) -> pa.Table:
+    """The records as a table; a field that a record lacks is null."""
+    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema), timestamp_utc=False))
+
+
 def frame(spark, schema: str, records: list[dict]) -> DataFrame:
-    """A DataFrame of the records; a field that a record lacks is null, and times are UTC."""
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema))))
+    """The records as a DataFrame, with their times taken as UTC."""
+    return spark.createDataFrame(table(schema, records).cast(to_arrow_schema(StructType.fromDDL(schema))))
+
+
+def write_table(path: Path, schema: str, records: list[dict]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table(schema, records), path)
+
+
+def write_inputs(folder: Path, **records: list[dict]) -> str:
+    """Write all input tables to a folder; those that are not given are empty."""
+    for name, schema in TABLES.items():
+        write_table(folder / f"{name}.parquet", schema, records.get(name, []))
+    return str(folder)
 
 
 def rows(result: DataFrame) -> list[dict]:
@@ -54,6 +75,10 @@ def order(order_id="A", **changes) -> dict:
     } | changes
 
 
+def window(start: str, end: str) -> dict:
+    return {"delivery_window_start": start, "delivery_window_end": end}
+
+
 def report(driver_id="D1", **changes) -> dict:
     return {
         "run_date": DAY,
@@ -80,6 +105,11 @@ def ping(ping_id, minutes, lat=30.0, lon=31.2, **changes) -> dict:
     return {"ping_id": ping_id, "driver_id": "D1", "lat": lat, "lon": lon, "status": "busy"} | times | changes
 
 
+def scan(scan_id, order_id, minutes, outcome="delivered") -> dict:
+    defaults = {"run_date": DAY, "driver_id": "D1", "scanned_at": at(minutes), "received_at": at(minutes)}
+    return {"scan_id": scan_id, "order_id": order_id, "outcome": outcome} | defaults
+
+
 def way(road_id, points, highway="residential", **tags) -> dict:
     geometry = None if points is None else [{"lon": lon, "lat": lat} for lon, lat in points]
     return {"id": road_id, "tags": {"highway": highway} | tags, "geometry": geometry}
