@@ -1,4 +1,4 @@
-"""Lets the expressions of this package take a column or its name, as Spark's own functions do."""
+"""Small helpers for building column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,12 @@ def as_column(value: ColumnLike) -> Column:
     if isinstance(value, Column):
         return value
     return F.col(value) if isinstance(value, str) else F.lit(value)
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a column of its own, for ``select`` or ``withColumn``.
+
+    Spark copies an ordinary column's expression into every filter on it, including the null checks that it
+    adds for joins. It does not do so for the output of a generator.
+    """
+    return F.explode(F.array(value))

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.columns import ColumnLike, as_column
+from kerbside.functions.columns import ColumnLike, as_column, computed_once
 from kerbside.settings import UTM_ZONE, Box, Position
 
 # The sphere, the WGS84 ellipsoid and the northern UTM grid.
@@ -73,15 +73,24 @@ def box_around(center: Position, radius_m: float) -> Box:
 
 def to_utm(lat: ColumnLike, lon: ColumnLike, zone: int = UTM_ZONE) -> Column:
     """``struct<x, y>`` in metres. For whole tables :func:`with_utm` gives a much smaller plan."""
-    x, y = _stretch(*_transverse_angles(lat, lon, zone))
-    return F.struct(x.alias("x"), y.alias("y"))
+    return _stretch(*_transverse_angles(lat, lon, zone))
 
 
-def with_utm(frame: DataFrame, lat: str = "lat", lon: str = "lon", zone: int = UTM_ZONE) -> DataFrame:
-    """Add the easting ``x`` and the northing ``y``."""
+def with_utm(
+    frame: DataFrame,
+    lat: ColumnLike = "lat",
+    lon: ColumnLike = "lon",
+    names: tuple[str, str] = ("x", "y"),
+    zone: int = UTM_ZONE,
+) -> DataFrame:
+    """Add the easting and the northing under the given ``names``."""
     xi, eta = _transverse_angles(lat, lon, zone)
-    x, y = _stretch(F.col("_xi"), F.col("_eta"))
-    return frame.withColumns({"_xi": xi, "_eta": eta}).withColumns({"x": x, "y": y}).drop("_xi", "_eta")
+    return (
+        frame.withColumns({"_xi": xi, "_eta": eta})
+        .withColumn("_metres", computed_once(_stretch(F.col("_xi"), F.col("_eta"))))
+        .withColumns({names[0]: F.col("_metres.x"), names[1]: F.col("_metres.y")})
+        .drop("_xi", "_eta", "_metres")
+    )
 
 
 def line_to_utm(line: ColumnLike, zone: int = UTM_ZONE) -> Column:
@@ -91,11 +100,7 @@ def line_to_utm(line: ColumnLike, zone: int = UTM_ZONE) -> Column:
         xi, eta = _transverse_angles(vertex["lat"], vertex["lon"], zone)
         return F.struct(xi.alias("xi"), eta.alias("eta"))
 
-    def metres(vertex: Column) -> Column:
-        x, y = _stretch(vertex["xi"], vertex["eta"])
-        return F.struct(x.alias("x"), y.alias("y"))
-
-    return F.transform(F.transform(as_column(line), angles), metres)
+    return F.transform(F.transform(as_column(line), angles), lambda vertex: _stretch(vertex["xi"], vertex["eta"]))
 
 
 def _normal_radius(phi: Column) -> Column:
@@ -110,10 +115,10 @@ def _transverse_angles(lat: ColumnLike, lon: ColumnLike, zone: int) -> tuple[Col
     return F.atan2(F.sinh(isometric), F.cos(turn)), F.atanh(F.sin(turn) / F.cosh(isometric))
 
 
-def _stretch(xi: Column, eta: Column) -> tuple[Column, Column]:
-    """From the conformal sphere to the grid's metres."""
+def _stretch(xi: Column, eta: Column) -> Column:
+    """From the conformal sphere to the grid's ``struct<x, y>``."""
     east, north = eta, xi
     for order, weight in enumerate(KRUEGER_TERMS, start=1):
         east = east + weight * F.cos(2 * order * xi) * F.sinh(2 * order * eta)
         north = north + weight * F.sin(2 * order * xi) * F.cosh(2 * order * eta)
-    return FALSE_EASTING_M + UTM_RADIUS_M * east, UTM_RADIUS_M * north
+    return F.struct((FALSE_EASTING_M + UTM_RADIUS_M * east).alias("x"), (UTM_RADIUS_M * north).alias("y"))

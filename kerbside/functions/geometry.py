@@ -43,9 +43,7 @@ def segments(line: ColumnLike) -> Column:
     """Every two consecutive entries as ``struct<a, b>``; empty if there are fewer than two."""
     line = as_column(line)
     count = F.greatest(F.array_size(line) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(line, 1, count), F.slice(line, 2, count), lambda a, b: F.struct(a.alias("a"), b.alias("b"))
-    )
+    return F.arrays_zip(F.slice(line, 1, count).alias("a"), F.slice(line, 2, count).alias("b"))
 
 
 def segment_ends(line: ColumnLike, x: str = "x", y: str = "y") -> Column:
@@ -65,9 +63,9 @@ def planar_distance(dx: Column, dy: Column) -> Column:
 def line_length(line: ColumnLike) -> Column:
     """Length of a projected line, or perimeter of a closed ring."""
     return F.aggregate(
-        segment_ends(line),
+        segments(line),
         F.lit(0.0),
-        lambda total, edge: total + planar_distance(edge["x2"] - edge["x1"], edge["y2"] - edge["y1"]),
+        lambda total, ends: total + planar_distance(ends["b"]["x"] - ends["a"]["x"], ends["b"]["y"] - ends["a"]["y"]),
     )
 
 

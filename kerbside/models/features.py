@@ -1,6 +1,7 @@
-"""Features that the delivery-time models share."""
+"""What the delivery-time models share."""
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,4 +15,10 @@ def plausible_weight_kg() -> Column:
 
 
 def feature_vector(*features: Column) -> Column:
+    """Numeric columns as the vector that Spark's estimators take."""
     return array_to_vector(F.array(*features).cast("array<double>"))
+
+
+def ridge_regression(label: str, prediction: str, penalty: float) -> GeneralizedLinearRegression:
+    """Penalised least squares. Unlike ``LinearRegression``, this estimator fits in a single pass over the data."""
+    return GeneralizedLinearRegression(labelCol=label, predictionCol=prediction, regParam=penalty)

@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.days import on_days
 from kerbside.functions.clock import day_time, minutes_between
-from kerbside.models.features import feature_vector
+from kerbside.models.features import feature_vector, ridge_regression
 from kerbside.models.holdout import before
 from kerbside.operators.keyed import first_per_key
 from kerbside.operators.orders import ORDER_KEY
@@ -56,7 +55,8 @@ def predict_lateness(visits: DataFrame, plans: DataFrame, orders: DataFrame, day
         .select(*ORDER_KEY, "start_min", "end_min", minutes_between(day_time("run_date"), "scanned_at").alias("minute"))
         .join(planned_orders(plans), list(ORDER_KEY), "left_semi")
         .join(plan_features(plans, orders), list(ORDER_KEY), "left")
-        .withColumns({"trip_opens": F.coalesce("trip_opens", "start_min"), "trip_closes": F.coalesce("trip_closes", "end_min")})
+        .withColumn("trip_opens", F.coalesce("trip_opens", "start_min"))
+        .withColumn("trip_closes", F.coalesce("trip_closes", "end_min"))
         .fillna(0)
     ).withColumn("features", _features())
     training, tested = before(examples, days), examples.where(on_days(days))
@@ -64,9 +64,9 @@ def predict_lateness(visits: DataFrame, plans: DataFrame, orders: DataFrame, day
         guess = {"arrival": F.col("trip_opens") + F.col("planned_min"), "spread": F.lit(UNTRAINED_SPREAD_MIN)}
         scored = tested.withColumns(guess)
     else:
-        arrival = _regression("minute", "arrival").fit(training)
+        arrival = ridge_regression("minute", "arrival", RIDGE).fit(training)
         misses = arrival.transform(training).withColumn("miss", F.abs(F.col("minute") - F.col("arrival")))
-        scored = _regression("miss", "spread").fit(misses).transform(arrival.transform(tested))
+        scored = ridge_regression("miss", "spread", RIDGE).fit(misses).transform(arrival.transform(tested))
     # A logistic distribution's mean absolute deviation is 2 ln 2 times its scale.
     log_odds = (F.col("arrival") - F.col("end_min")) * F.log(F.lit(4.0)) / F.greatest("spread", F.lit(LEAST_SPREAD_MIN))
     return scored.select(
@@ -76,10 +76,6 @@ def predict_lateness(visits: DataFrame, plans: DataFrame, orders: DataFrame, day
     )
 
 
-def _regression(label: str, prediction: str) -> LinearRegression:
-    return LinearRegression(labelCol=label, predictionCol=prediction, regParam=RIDGE, solver="normal")
-
-
 def _features() -> Column:
     width = F.col("trip_closes") - F.col("trip_opens")
     return feature_vector(*map(F.col, ("leg_no", "km_so_far", "kg_so_far", "trip_opens")), width, width**2)

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from kerbside.days import on_days
 from kerbside.functions.clock import minutes_between
 from kerbside.functions.geodesy import haversine_m
 from kerbside.functions.travel import leg_minutes
-from kerbside.models.features import feature_vector, plausible_weight_kg
+from kerbside.models.features import feature_vector, plausible_weight_kg, ridge_regression
 from kerbside.models.holdout import before
 from kerbside.operators.routing.assembly import VISIT_ORDER
 from kerbside.operators.routing.saved_plans import ROUTE_KEY
@@ -56,7 +55,7 @@ def predict_leg_times(visits: DataFrame, days: list[date]) -> DataFrame:
     if training.count() < MIN_TRAINING_LEGS:
         scored = tested.withColumn("prediction", F.col("baseline_min"))
     else:
-        regression = LinearRegression(labelCol="actual_min", regParam=RIDGE, solver="normal")
+        regression = ridge_regression("actual_min", "prediction", RIDGE)
         error = F.abs(F.col("actual_min") - F.col("prediction"))
         weighted = regression.fit(training).transform(training).select(
             "features", "actual_min", (USUAL_ERROR_MIN / F.greatest(error, F.lit(USUAL_ERROR_MIN))).alias("trust")
@@ -70,12 +69,12 @@ def _features() -> Column:
     km = F.col("leg_m") / 1000
 
     def closeness_to(hour: int) -> Column:
-        apart = F.abs(F.pmod(F.col("start_hour") - hour + 12, F.lit(24)) - 12)
-        return F.greatest(1 - apart, F.lit(0.0))
+        return F.greatest(1 - F.abs(F.col("start_hour") - hour), F.lit(0.0))
 
     return feature_vector(
         F.col("weight_kg"),
         km,
         *(km * F.exp(-F.col("center_km") / reach) for reach in CONGESTION_RANGES_KM),
-        *(km * closeness_to(hour) for hour in range(24)),
+        km * (closeness_to(0) + closeness_to(24)),
+        *(km * closeness_to(hour) for hour in range(1, 24)),
     )

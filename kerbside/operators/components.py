@@ -1,5 +1,6 @@
 """Connected components of a graph of any size and diameter."""
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -8,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.columns import ColumnLike
+from kerbside.functions.columns import ColumnLike, as_column
 from kerbside.operators.keyed import lookup
-from kerbside.session import materialize, ship_task_code, task_count
+from kerbside.session import materialize, ship_task_code
 
-EDGES_PER_BATCH = 500_000
+EDGES_PER_BATCH = 200_000
 
 
 def connected_components(
@@ -25,27 +26,28 @@ def connected_components(
     with the length of chains. ``locality`` keeps nearby edges in one task; any value gives the same groups.
     """
     ship_task_code()
-    edges = edges.repartition(task_count(edges.sparkSession), *locality).select("src", "dst")
-    levels = []
-    while True:
+    edges = materialize(edges.select("src", "dst", F.hash(*map(as_column, locality)).alias("vicinity")))
+    levels, remaining = [], max(edges.count(), 1)
+    while remaining:
         merge = partial(_merge_batches, salt=len(levels), batch_edges=batch_edges)
+        tasks = math.ceil(remaining / batch_edges)
+        roots = edges.repartition(tasks, "vicinity").mapInArrow(merge, "node bigint, root bigint")
+        if tasks == 1:
+            levels.append(roots.withColumnRenamed("root", "component"))
+            break
         pieces = materialize(
-            edges.mapInArrow(merge, "node bigint, root bigint")
-            .groupBy("node")
-            .agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
+            roots.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         )
         levels.append(pieces.select("node", "component"))
         ties = pieces.select(F.explode("roots").alias("src"), F.col("component").alias("dst"))
-        ties = ties.where(F.col("src") != F.col("dst"))
-        remaining = ties.count()
-        if remaining == 0:
-            break
-        edges = ties.repartition(-(-remaining // batch_edges), "dst")
+        edges = ties.where(F.col("src") != F.col("dst")).withColumn("vicinity", F.col("dst"))
+        remaining = edges.count()
 
     labels = levels.pop()
     for finer in reversed(levels):
         merged = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        labels = lookup(finer, merged, ["component"]).select("node", F.coalesce("merged", "component").alias("component"))
+        labels = lookup(finer, merged, ["component"])
+        labels = labels.select("node", F.coalesce("merged", "component").alias("component"))
     return labels
 
 

@@ -1,51 +1,69 @@
 """Attaching orders to their nearest road, and finding where the map has none."""
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions import arrays
 from kerbside.functions.geodesy import with_utm
-from kerbside.functions.geometry import LENGTH_TOLERANCE_M, distance_to_segment, snap_to_zero
+from kerbside.functions.geometry import LENGTH_TOLERANCE_M, distance_to_segment, planar_distance, snap_to_zero
 from kerbside.functions.grids import snapped_cell
-from kerbside.operators.keyed import first_per_key, lookup, union_all
+from kerbside.operators.keyed import first_per_key
 from kerbside.operators.network.ways import projected_segments
-from kerbside.operators.spatial.cells import CELL, Grid
-from kerbside.session import concurrently, materialize
+from kerbside.operators.spatial.cells import CELL, SEGMENT, Grid
+from kerbside.operators.spatial.tiles import SITES_PER_TILE, Metric, cogroup_nearby
 
 MAX_ROAD_DISTANCE_M = 500.0
-POSITION = ["lat", "lon"]
 
-# The search starts with a radius that sees about this many segments and grows fourfold, at most three times.
-SEGMENTS_IN_SIGHT = 16
-RADIUS_GROWTH = 4
-MAX_WIDENINGS = 3
+# The search starts from cells this many times as wide as its reach, so few segments are listed in several.
+CELL_REACHES = 8
+
+TO_SEGMENTS = Metric(
+    x="x",
+    y="y",
+    between=lambda x1, y1, x2, y2: planar_distance(x2 - x1, y2 - y1),
+    to_site=distance_to_segment,
+    tie_m=LENGTH_TOLERANCE_M,
+)
 
 
-def nearest_road(orders: DataFrame, network: DataFrame, max_distance_m: float = MAX_ROAD_DISTANCE_M) -> DataFrame:
+def nearest_road(
+    orders: DataFrame,
+    network: DataFrame,
+    max_distance_m: float = MAX_ROAD_DISTANCE_M,
+    segments_per_tile: int = SITES_PER_TILE,
+) -> DataFrame:
     """Add ``road_id``, ``road_type`` and ``distance_m`` of the nearest road; null if none is near enough.
 
-    Roads within a millimetre of the least distance tie, and the least id wins. Each distinct position is
-    searched once. Where roads are dense most positions are settled within a small radius, and only the rest
-    are searched again more widely, so the work per position does not grow with the density of the map.
+    Roads within a millimetre of the least distance tie, and the least id wins.
     """
-    orders, segments = concurrently(
-        orders.sparkSession,
-        lambda: materialize(orders),
-        lambda: materialize(first_per_key(projected_segments(network), ["x1", "y1", "x2", "y2"], ["road_id"])),
-    )
-    unsettled = with_utm(orders.select(*POSITION).distinct())
-    found = []
-    for radius in _search_radii(segments, max_distance_m):
-        unsettled = materialize(unsettled)
-        found.append(materialize(_nearest_within(unsettled, segments, radius)))
-        unsettled = unsettled.join(found[-1], POSITION, "left_anti")
-    return lookup(orders, union_all(*found), POSITION)
+    columns = orders.columns
+
+    def search(group: pa.Table, candidates: pa.Table) -> pa.Table:
+        candidates = candidates.sort_by("road_id")
+        ends = np.stack([candidates[name].to_numpy() for name in SEGMENT])
+        metres, chosen = arrays.nearest_segments(group["x"].to_numpy(), group["y"].to_numpy(), ends, LENGTH_TOLERANCE_M)
+        too_far = metres > max_distance_m
+        roads = candidates.take(pa.array(chosen, mask=too_far))
+        return (
+            group.select(columns)
+            .append_column("road_id", roads["road_id"])
+            .append_column("road_type", roads["road_type"])
+            .append_column("distance_m", pa.array(metres, mask=too_far))
+        )
+
+    grid = Grid(CELL_REACHES * max_distance_m, CELL_REACHES * max_distance_m)
+    distinct_segments = first_per_key(projected_segments(network), SEGMENT, ["road_id"])
+    segments = grid.cover_segments(distinct_segments, max_distance_m + 2 * LENGTH_TOLERANCE_M)
+    groups = cogroup_nearby(grid.locate(with_utm(orders)), segments, TO_SEGMENTS, 1, CELL, segments_per_tile)
+    schema = f"{orders.schema.toNullable().toDDL()}, road_id bigint, road_type string, distance_m double"
+    return groups.applyInArrow(search, schema).withColumn("distance_m", snap_to_zero("distance_m"))
 
 
 def coverage_gaps(orders: DataFrame, network: DataFrame, max_distance_m: float = MAX_ROAD_DISTANCE_M) -> DataFrame:
     """The grid cells that hold orders far from every road, with the district that most of those name."""
-    attached = nearest_road(orders.select(*POSITION, "district"), network, max_distance_m)
+    attached = nearest_road(orders.select("order_id", "lat", "lon", "district"), network, max_distance_m)
     per_district = attached.groupBy(*snapped_cell(), "district").agg(
         F.count("*").alias("orders"), F.count_if(F.col("road_id").isNull()).alias("uncovered")
     )
@@ -60,32 +78,3 @@ def coverage_gaps(orders: DataFrame, network: DataFrame, max_distance_m: float =
         )
         .where(F.col("uncovered_orders") > 0)
     )
-
-
-def _search_radii(segments: DataFrame, max_distance_m: float) -> list[float]:
-    """Growing radii up to the limit, starting the smaller the more crowded a typical segment's cell is."""
-    counts = Grid(max_distance_m, max_distance_m).locate(segments, "x1", "y1").groupBy(*CELL).count()
-    crowding = counts.agg(F.sum(F.col("count") ** 2) / F.sum("count")).first()[0] or 1
-    widenings = min(max(math.ceil(math.log(crowding / SEGMENTS_IN_SIGHT, RADIUS_GROWTH**2)), 0), MAX_WIDENINGS)
-    return [max_distance_m / RADIUS_GROWTH**step for step in range(widenings, -1, -1)]
-
-
-def _nearest_within(positions: DataFrame, segments: DataFrame, radius: float) -> DataFrame:
-    grid = Grid(2 * radius, 2 * radius)
-    nearby = grid.cover_segments(segments, radius + 2 * LENGTH_TOLERANCE_M).hint("merge")
-    metres = distance_to_segment("x", "y")
-    least = (
-        grid.locate(positions)
-        .join(nearby, CELL)
-        .where(metres <= radius)
-        .groupBy(*POSITION, "x", "y")
-        .agg(F.min(metres).alias("least_m"))
-    )
-    return (
-        grid.locate(least)
-        .join(nearby, CELL)
-        .where(metres <= F.col("least_m") + LENGTH_TOLERANCE_M)
-        .groupBy(*POSITION, "least_m")
-        .agg(F.min(F.struct("road_id", "road_type")).alias("road"))
-        .select(*POSITION, "road.*", snap_to_zero("least_m").alias("distance_m"))
-    )

@@ -7,6 +7,8 @@ afterwards, by joins. Each day is tried under a few length caps, and the cheapes
 can cover wins: total metres plus 100 times the longest tour.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +31,9 @@ ATTEMPT = ["run_date", "cap"]
 CAP_FRACTIONS = (0, 1 / 8, 1 / 3, 1)
 CAP_STEP_M = 1000
 
+# Joining stops once a step leaves more than this share of the chains, which are then mostly full.
+SETTLED_SHARE = 0.9
+
 CHAIN = ["chain_id", "head_lat", "head_lon", "tail_lat", "tail_lon", "inner_m", "stops"]
 PARTS_SCHEMA = (
     "run_date date, cap bigint, drivers bigint, tiles bigint, part_id string, start bigint, direction bigint, "
@@ -59,8 +64,8 @@ def plan_balanced_routes(
     places, tours = _grow_tours(_single_stop_chains(orders.where(in_reach), drivers, max_route_m), depot, tile_size)
     chosen = number_rows(_cheapest_attempt(tours), ["run_date"], [F.desc("route_m"), "chain_id"], "tour_no")
     driven = chosen.join(drivers, ["run_date", "tour_no"]).select(*ATTEMPT, "chain_id", "driver_id", "route_m")
-    stops = lookup(places, driven, [*ATTEMPT, "chain_id"], "inner").select(
-        "run_date", F.col("part_id").alias("order_id"), "driver_id", (F.col("start") + 1).cast("int").alias("sequence"), "route_m"
+    stops = lookup(places, driven, [*ATTEMPT, "chain_id"], "inner").withColumns(
+        {"order_id": F.col("part_id"), "sequence": (F.col("start") + 1).cast("int")}
     )
     status = F.when(~in_reach, "out_of_reach").when(F.col("driver_id").isNull(), "unsolved").otherwise("routed")
     return orders.join(stops, list(ORDER_KEY), "left").select(
@@ -91,31 +96,40 @@ def _single_stop_chains(orders: DataFrame, drivers: DataFrame, max_route_m: int)
 def _grow_tours(chains: DataFrame, depot: Position, tile_size: int) -> tuple[DataFrame, DataFrame]:
     """Each order's final chain and its ``start`` in it, counted from 0; and the final chains."""
     is_lead, is_tiled = F.col("part_id") == F.col("chain_id"), F.col("tiles") > 1
-    levels = []
+    levels, previous_count = [], math.inf
     while True:
-        parts = materialize(_join_in_tiles(chains, depot, tile_size))
-        levels.append(parts)
-        before, after = parts.where(is_tiled).agg(F.count("*"), F.count_if(is_lead)).first()
-        if after >= 0.9 * before:
+        count, largest = chains.groupBy(*ATTEMPT).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+        if levels and not 0 < count < SETTLED_SHARE * previous_count:
             break
-        chains = parts.where(is_lead & is_tiled).select(*ATTEMPT, "drivers", *CHAIN)
+        tiled = _in_tiles(chains, depot, tile_size) if largest > tile_size else _in_one_tile(chains)
+        tiles = spread_groups(tiled, [*ATTEMPT, "tile"])
+        levels.append(materialize(tiles.applyInArrow(lambda tile: _join_tile(tile, depot), PARTS_SCHEMA)))
+        chains, previous_count = levels[-1].where(is_lead & is_tiled).select(*ATTEMPT, "drivers", *CHAIN), count
 
     places = levels.pop()
     tours = union_all(places, *(parts.where(~is_tiled) for parts in levels)).where(is_lead)
     for parts in reversed(levels):
-        outer = places.select(*ATTEMPT, F.col("part_id").alias("chain_id"), F.struct("chain_id", "start", "direction").alias("outer"))
-        direction = F.coalesce("outer.direction", F.lit(1))
-        places = lookup(parts, outer, [*ATTEMPT, "chain_id"]).select(
-            *ATTEMPT,
-            "part_id",
-            F.coalesce("outer.chain_id", "chain_id").alias("chain_id"),
-            (F.coalesce("outer.start", F.lit(0)) + direction * F.col("start")).alias("start"),
-            (direction * F.col("direction")).alias("direction"),
-        )
-    return places.select(*ATTEMPT, "part_id", "chain_id", "start"), materialize(tours.select(*ATTEMPT, "drivers", "chain_id", "route_m"))
+        places = _placed_in(parts, places)
+    return places.select(*ATTEMPT, "part_id", "chain_id", "start"), stage_table(tours)
+
+
+def _placed_in(parts: DataFrame, next_level: DataFrame) -> DataFrame:
+    """Where the parts lie once their chains have become parts of the next level's chains."""
+    outer = next_level.select(
+        *ATTEMPT, F.col("part_id").alias("chain_id"), F.struct("chain_id", "start", "direction").alias("outer")
+    )
+    direction = F.coalesce("outer.direction", F.lit(1))
+    return lookup(parts, outer, [*ATTEMPT, "chain_id"]).select(
+        *ATTEMPT,
+        "part_id",
+        F.coalesce("outer.chain_id", "chain_id").alias("chain_id"),
+        (F.coalesce("outer.start", F.lit(0)) + direction * F.col("start")).alias("start"),
+        (direction * F.col("direction")).alias("direction"),
+    )
 
 
 def _cheapest_attempt(tours: DataFrame) -> DataFrame:
+    """Each day's tours under the cap that costs least, among the caps that its drivers can cover."""
     attempts = tours.groupBy(*ATTEMPT, "drivers").agg(
         F.count("*").alias("tours"), (F.sum("route_m") + LONGEST_TOUR_WEIGHT * F.max("route_m")).alias("cost")
     )
@@ -123,25 +137,26 @@ def _cheapest_attempt(tours: DataFrame) -> DataFrame:
     return tours.join(best, ATTEMPT, "left_semi")
 
 
-def _join_in_tiles(chains: DataFrame, depot: Position, tile_size: int) -> DataFrame:
+def _in_tiles(chains: DataFrame, depot: Position, tile_size: int) -> DataFrame:
+    """Cut each attempt's chains into equal ``tiles`` along a space-filling curve, and add each one's ``tile``."""
     # Offsets of about a metre from the depot: the curve runs through the four quadrants around it in turn.
     curve = z_order(F.floor((F.col("head_lon") - depot.lon) * 1e5), F.floor((F.col("head_lat") - depot.lat) * 1e5))
-    placed = number_rows(chains.withColumn("curve", curve), ATTEMPT, ["curve", "chain_id"], "place", total="chains")
-    tiled = placed.withColumn("tiles", F.ceil(F.col("chains") / tile_size)).withColumn(
-        "tile", F.floor((F.col("place") - 1) / F.col("chains") * F.col("tiles"))
+    return (
+        number_rows(chains.withColumn("curve", curve), ATTEMPT, ["curve", "chain_id"], "place", total="chains")
+        .withColumn("tiles", F.ceil(F.col("chains") / tile_size))
+        .withColumn("tile", F.floor((F.col("place") - 1) / F.col("chains") * F.col("tiles")))
     )
 
-    def join(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile.sort_by("chain_id"), depot)
 
-    return spread_groups(tiled, [*ATTEMPT, "tile"]).applyInArrow(join, PARTS_SCHEMA)
+def _in_one_tile(chains: DataFrame) -> DataFrame:
+    return chains.withColumns({"tiles": F.lit(1).cast("bigint"), "tile": F.lit(0)})
 
 
 def _join_tile(tile: pa.Table, depot: Position) -> pa.Table:
     """Each chain of the tile as a part of a longer one: where its first stop lies in that, and which way it runs."""
-    lat, lon = (
-        np.column_stack([tile[f"head_{axis}"].to_numpy(), tile[f"tail_{axis}"].to_numpy()]).ravel() for axis in ("lat", "lon")
-    )
+    tile = tile.sort_by("chain_id")
+    lat = np.column_stack([tile["head_lat"].to_numpy(), tile["tail_lat"].to_numpy()]).ravel()
+    lon = np.column_stack([tile["head_lon"].to_numpy(), tile["tail_lon"].to_numpy()]).ravel()
     inner, stops = tile["inner_m"].to_numpy(), tile["stops"].to_numpy()
     tours = _tours_of_tile(tile, lat, lon, depot)
 
@@ -189,7 +204,7 @@ def _tours_of_tile(tile: pa.Table, lat: np.ndarray, lon: np.ndarray, depot: Posi
         lengths = [to_depot[tour[[0, -1]]].sum() + between[tour[:-1], tour[1:]].sum() for tour in tours]
         return len(tours) > drivers, sum(lengths) + LONGEST_TOUR_WEIGHT * max(lengths)
 
-    between_stops = arrays.metre_matrix(lat[::2], lon[::2]).astype(np.int32)
+    between_stops = arrays.metre_matrix(lat[::2], lon[::2])
     between = between_stops.repeat(2, axis=0).repeat(2, axis=1)
     plans = [join_chains(between, to_depot, inner, cap)]
     if tiles == 1:

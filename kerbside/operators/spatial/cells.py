@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import ColumnLike, as_column
+from kerbside.functions.geodesy import with_utm
+from kerbside.functions.geometry import segments
 from kerbside.settings import Box
 
 CELL = ["cell_row", "cell_column"]
+SEGMENT = ["x1", "y1", "x2", "y2"]
 
 # Everything that a northern UTM zone can sensibly hold, with the neighbouring zones to spare.
 UTM_EXTENT = Box(south=-1e6, north=1e7, west=-1e6, east=2e6)
@@ -34,14 +37,18 @@ class Grid:
         x, y = as_column(x), as_column(y)
         return self.spread_columns(self.spread_rows(centers, y - radius, y + radius), x - radius, x + radius)
 
-    def cover_segments(self, segments: DataFrame, margin: float = 0.0) -> DataFrame:
+    def cover_segments(self, pieces: DataFrame, margin: float = 0.0) -> DataFrame:
         """Repeat every segment ``x1, y1, x2, y2`` for each cell that comes within ``margin`` of it.
 
         Cells are listed row by row along the segment, so a long diagonal costs its length, not its area.
         """
+        in_rows = self.cut_into_rows(pieces, margin)
+        return self.spread_columns(in_rows, F.col("west"), F.col("east")).drop("west", "east")
+
+    def cut_into_rows(self, pieces: DataFrame, margin: float = 0.0) -> DataFrame:
+        """Repeat every segment for each row within ``margin``, with how far ``west`` and ``east`` it reaches there."""
         margin += 1e-9 * max(self.width, self.height)
-        x1, y1, x2, y2 = (F.col(name) for name in ("x1", "y1", "x2", "y2"))
-        rows = self.spread_rows(segments, F.least(y1, y2) - margin, F.greatest(y1, y2) + margin)
+        x1, y1, x2, y2 = map(F.col, SEGMENT)
 
         def x_at(y: Column, if_level: float) -> Column:
             along = F.coalesce(F.try_divide(y - y1, y2 - y1), F.lit(if_level))
@@ -49,17 +56,27 @@ class Grid:
 
         bottom = x_at(F.col("cell_row") * self.height - margin, 0.0)
         top = x_at((F.col("cell_row") + 1) * self.height + margin, 1.0)
-        return self.spread_columns(rows, F.least(bottom, top) - margin, F.greatest(bottom, top) + margin)
+        rows = self.spread_rows(pieces, F.least(y1, y2) - margin, F.greatest(y1, y2) + margin)
+        return rows.withColumns({"west": F.least(bottom, top) - margin, "east": F.greatest(bottom, top) + margin})
 
     def spread_rows(self, frame: DataFrame, south: Column, north: Column) -> DataFrame:
+        """Repeat every row of the frame for each ``cell_row`` from ``south`` to ``north``."""
         rows = _indices(south, north, self.height, self.extent.south, self.extent.north)
         return frame.withColumn("cell_row", F.explode(rows))
 
     def spread_columns(self, frame: DataFrame, west: Column, east: Column) -> DataFrame:
+        """Repeat every row of the frame for each ``cell_column`` from ``west`` to ``east``."""
         columns = _indices(west, east, self.width, self.extent.west, self.extent.east)
         return frame.withColumn("cell_column", F.explode(columns))
 
 
+def explode_segments(frame: DataFrame, line: str) -> DataFrame:
+    """Replace a column of lines in degrees by one row per segment: ``segment_no`` and its ends in UTM metres."""
+    ends = frame.select("*", F.posexplode(segments(line)).alias("segment_no", "_ends"))
+    ends = with_utm(ends, "_ends.a.lat", "_ends.a.lon", names=("x1", "y1"))
+    return with_utm(ends, "_ends.b.lat", "_ends.b.lon", names=("x2", "y2")).drop(line, "_ends")
+
+
 def z_order(column: Column, row: Column, bits: int = 24) -> Column:
     """Interleave the low bits of two indices, so that sorting by the result keeps neighbours together."""
 

@@ -14,16 +14,15 @@ from kerbside.functions.geodesy import EARTH_RADIUS_M, haversine_m
 from kerbside.operators.components import connected_components
 from kerbside.operators.keyed import lookup, union_all
 from kerbside.operators.spatial.cells import CELL, Grid, neighbour_offsets
-from kerbside.session import materialize
+from kerbside.session import materialize, stage_table
 from kerbside.settings import SERVICE_AREA, Box
 
 POSITION = ["lat", "lon"]
+CELLS_PER_BLOCK = 32
 
-# A patch of a cell is represented by its outermost points in these (north, east) directions.
-DIRECTIONS = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
+# Two patches are compared point by point if one has at most this many; otherwise both are split four by four.
 DIRECT_COMPARISON_POINTS = 64
 PATCH_SPLIT = 4
-CELLS_PER_BLOCK = 32
 
 
 def density_clusters(
@@ -34,139 +33,157 @@ def density_clusters(
     direct_points: int = DIRECT_COMPARISON_POINTS,
 ) -> DataFrame:
     """Each order's ``role`` (core, border or noise) and ``cluster_id``, the least id of the cluster's core orders."""
-    grid, reach = _clique_grid(radius_m, area)
-    orders = materialize(orders.select("order_id", *POSITION))
+    space = _Neighbourhoods(radius_m, area)
+    orders = materialize(space.grid.locate(orders.select("order_id", *POSITION), "lon", "lat"))
     positions = materialize(
-        grid.locate(
-            orders.groupBy(*POSITION).agg(F.count("*").alias("weight"), F.min("order_id").alias("least_id")),
-            "lon",
-            "lat",
-        )
+        orders.groupBy(*POSITION, *CELL).agg(F.count("*").alias("weight"), F.min("order_id").alias("least_id"))
     )
-    thin_cells = positions.groupBy(*CELL).agg(F.sum("weight").alias("held")).where(F.col("held") < min_orders)
-    lonely = materialize(
-        _neighbours(positions.join(thin_cells, CELL, "left_semi"), positions, reach, radius_m)
-        .groupBy("center")
-        .agg(F.sum("weight").alias("held"))
-        .where(F.col("held") < min_orders)
-        .select("center.*")
+    lonely = stage_table(_lonely_positions(positions, space, min_orders))
+    core = positions.join(lonely, POSITION, "left_anti")
+    clusters = stage_table(_clusters_of_cells(core, space, direct_points))
+
+    border = (
+        space.near(lonely, lookup(core, clusters, CELL, "inner"))
+        .groupBy("center.lat", "center.lon")
+        .agg(F.min("cluster_id").alias("border_of"))
     )
-    core = materialize(positions.join(lonely, POSITION, "left_anti").withColumn("node", _cell_id()))
-
-    links = _linked_cells(core, grid, reach, radius_m, direct_points)
-    blocks = [F.floor(F.col(axis) / CELLS_PER_BLOCK) for axis in CELL]
-    members = lookup(core, connected_components(links, blocks), ["node"]).select(
-        *POSITION, *CELL, "least_id", F.coalesce("component", "node").alias("component")
+    outer_role = F.when(F.col("border_of").isNull(), "noise").otherwise("border")
+    outsiders = stage_table(lonely.join(border, POSITION, "left").withColumn("role", outer_role))
+    return lookup(lookup(orders, outsiders, POSITION), clusters, CELL).select(
+        "order_id",
+        F.coalesce("role", F.lit("core")).alias("role"),
+        F.when(F.col("role").isNull(), F.col("cluster_id")).otherwise(F.col("border_of")).alias("cluster_id"),
     )
-    members = materialize(members)
-    names = members.groupBy("component").agg(F.min("least_id").alias("cluster_id"))
-    named = lookup(members, names, ["component"]).select(*POSITION, *CELL, "cluster_id")
-
-    border = _neighbours(lonely, named, reach, radius_m).groupBy("center").agg(F.min("cluster_id").alias("cluster_id"))
-    roles = union_all(
-        named.select(*POSITION, F.lit("core").alias("role"), "cluster_id"),
-        border.select("center.lat", "center.lon", F.lit("border").alias("role"), "cluster_id"),
-    )
-    return lookup(orders, roles, POSITION).select("order_id", "role", "cluster_id").fillna({"role": "noise"})
 
 
-def _clique_grid(radius_m: float, area: Box) -> tuple[Grid, int]:
-    """Cells whose diagonal is under the radius everywhere in the area, and how many cells the radius spans."""
-    cosines = [math.cos(math.radians(lat)) for lat in (area.south, area.north, min(max(0, area.south), area.north))]
-    side = 0.999 * radius_m / math.sqrt(2)
-    height = math.degrees(side / EARTH_RADIUS_M)
-    return Grid(height / max(cosines), height, area), math.ceil(1.001 * radius_m / side * max(cosines) / min(cosines))
+class _Neighbourhoods:
+    """The geometry of one radius: ``grid`` has cells whose diagonal is shorter, and it spans ``reach`` of them."""
+
+    def __init__(self, radius_m: float, area: Box):
+        nearest_equator = min(max(0, area.south), area.north)
+        cosines = [math.cos(math.radians(lat)) for lat in (area.south, area.north, nearest_equator)]
+        degrees = math.degrees(radius_m / EARTH_RADIUS_M)
+        height = 0.999 * degrees / math.sqrt(2)
+        self.radius_m = radius_m
+        self.lat_reach, self.lon_reach = 1.001 * degrees, 1.001 * degrees / min(cosines)
+        self.grid = Grid(height / max(cosines), height, area)
+        self.reach = math.ceil(self.lon_reach / self.grid.width)
+
+    def are_near(self, a: str, b: str) -> Column:
+        return haversine_m(f"{a}.lat", f"{a}.lon", f"{b}.lat", f"{b}.lon") <= self.radius_m
+
+    def near(self, centers: DataFrame, others: DataFrame) -> DataFrame:
+        """The rows of ``others`` near each ``center``. Centres lie in thin cells, so each row meets only a few."""
+        grid, lat, lon = Grid(2 * self.lon_reach, 2 * self.lat_reach, self.grid.extent), F.col("lat"), F.col("lon")
+        probes = grid.spread_rows(centers, lat - self.lat_reach, lat + self.lat_reach)
+        probes = grid.spread_columns(probes, lon - self.lon_reach, lon + self.lon_reach)
+        return (
+            grid.locate(others, "lon", "lat")
+            .join(probes.select(*CELL, F.struct(*POSITION).alias("center")).hint("shuffle_hash"), CELL)
+            .where(haversine_m("center.lat", "center.lon", lat, lon) <= self.radius_m)
+        )
+
 
+def _lonely_positions(positions: DataFrame, space: _Neighbourhoods, min_orders: int) -> DataFrame:
+    """The positions with too few orders around them to be core."""
+    too_few = F.col("held") < min_orders
+    thin_cells = positions.groupBy(*CELL).agg(F.sum("weight").alias("held")).where(too_few)
+    return (
+        space.near(lookup(positions, thin_cells, CELL, "left_semi"), positions)
+        .groupBy("center.lat", "center.lon")
+        .agg(F.sum("weight").alias("held"))
+        .where(too_few)
+        .select(*POSITION)
+    )
 
-def _cell_id() -> Column:
-    return F.shiftleft("cell_row", 32) + F.col("cell_column")
 
+def _clusters_of_cells(core: DataFrame, space: _Neighbourhoods, direct_points: int) -> DataFrame:
+    """The ``cluster_id`` of every cell that has core points.
 
-def _stepped(frame: DataFrame, offsets: Column) -> DataFrame:
-    return (
-        frame.select("*", offsets)
-        .withColumns(
-            {
-                "cell_row": F.col("cell_row") + F.col("row_step"),
-                "cell_column": F.col("cell_column") + F.col("column_step"),
-            }
-        )
-        .drop("row_step", "column_step")
+    The middle points of adjacent cells prove most links. Only cells that are still apart after that have
+    their other points compared.
+    """
+    own_number = F.shiftleft("cell_row", 32) + F.col("cell_column")
+    cells = stage_table(_patches(core, space.grid).withColumn("component", own_number))
+    cells = _merged(cells, _nearby_pairs(cells, 1).where(space.are_near("a.middle", "b.middle")))
+    apart = _nearby_pairs(cells, space.reach).where(F.col("src") != F.col("dst"))
+    cells = _merged(cells, _exact_links(apart, core, space, direct_points))
+    names = cells.groupBy("component").agg(F.min("least_id").alias("cluster_id"))
+    return lookup(cells, names, ["component"]).select(*CELL, "cluster_id")
+
+
+def _patches(points: DataFrame, grid: Grid) -> DataFrame:
+    """Per cell of any grid, a ``patch`` with its points' number, their bounding box and the one nearest the middle."""
+    north = F.col("lat") / grid.height - F.col("cell_row") - 0.5
+    east = F.col("lon") / grid.width - F.col("cell_column") - 0.5
+    patch = F.struct(
+        F.struct(*CELL).alias("key"),
+        F.count("*").alias("size"),
+        *(F.min(axis).alias(f"min_{axis}") for axis in POSITION),
+        *(F.max(axis).alias(f"max_{axis}") for axis in POSITION),
+        F.min_by(F.struct(*POSITION), north**2 + east**2).alias("middle"),
     )
+    cells = grid.locate(points, "lon", "lat").groupBy(*CELL)
+    return cells.agg(patch.alias("patch"), F.min("least_id").alias("least_id"))
 
 
-def _neighbours(centers: DataFrame, others: DataFrame, reach: int, radius_m: float) -> DataFrame:
-    """The rows of ``others`` near each ``center``. Centres lie in thin cells, so each row meets only a few."""
-    probes = _stepped(centers.select(*CELL, F.struct(*POSITION, *CELL).alias("center")), neighbour_offsets(reach, reach))
-    return others.join(probes.hint("shuffle_hash"), CELL).where(
-        haversine_m("center.lat", "center.lon", "lat", "lon") <= radius_m
+def _nearby_pairs(cells: DataFrame, reach: int) -> DataFrame:
+    """The patches ``a`` and ``b`` of cells at most ``reach`` apart, with their components ``src`` and ``dst``."""
+    origins = cells.select("*", neighbour_offsets(reach, reach, forward_only=True)).select(
+        (F.col("cell_row") + F.col("row_step")).alias("cell_row"),
+        (F.col("cell_column") + F.col("column_step")).alias("cell_column"),
+        F.col("component").alias("src"),
+        F.col("patch").alias("a"),
     )
+    targets = cells.select(*CELL, F.col("component").alias("dst"), F.col("patch").alias("b"))
+    return origins.join(targets.hint("shuffle_hash"), CELL).drop(*CELL)
+
 
+def _merged(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """The cells, with the components that the links connect made one."""
+    row, column = F.shiftright("src", 32), F.pmod("src", F.lit(2**32))
+    labels = connected_components(links, [F.floor(index / CELLS_PER_BLOCK) for index in (row, column)])
+    renamed = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    relabelled = lookup(cells, renamed, ["component"]).withColumn("component", F.coalesce("merged", "component"))
+    return stage_table(relabelled.drop("merged"))
 
-def _linked_cells(core: DataFrame, grid: Grid, reach: int, radius_m: float, direct_points: int) -> DataFrame:
-    """The pairs of cells, ``src`` and ``dst``, that have core points within the radius of each other.
 
-    Outermost points prove most links and bounding boxes rule out most of the rest. Of the pairs left open,
-    those with a small side are compared point by point, and the others are split into smaller patches.
+def _exact_links(pairs: DataFrame, core: DataFrame, space: _Neighbourhoods, direct_points: int) -> DataFrame:
+    """``src`` and ``dst`` of the pairs of patches that have core points within the radius of each other.
+
+    Bounding boxes rule most pairs out. Of the rest, those with a small side are compared point by point, and
+    the others are split into smaller patches.
     """
-    scale = 1
-    points = _in_patches(core, grid, scale)
-    patches = _summarize_patches(points)
-    pairs = _stepped(patches.select(*CELL, F.col("patch").alias("a")), neighbour_offsets(reach, reach, True)).join(
-        patches.select(*CELL, F.col("patch").alias("b")), CELL
-    )
-    links = []
+    grid, links = space.grid, []
     while True:
-        pairs = materialize(
-            pairs.where(_gap_m(F.col("a"), F.col("b")) <= 1.0001 * radius_m).select(
-                F.col("a.node").alias("src"),
-                F.col("b.node").alias("dst"),
+        pairs = stage_table(
+            pairs.where(_gap_m(F.col("a"), F.col("b")) <= 1.0001 * space.radius_m).select(
+                "src",
+                "dst",
                 F.col("a.key").alias("a_key"),
                 F.col("b.key").alias("b_key"),
-                _any_within(F.col("a.outermost"), F.col("b.outermost"), radius_m).alias("is_linked"),
+                space.are_near("a.middle", "b.middle").alias("is_linked"),
                 (F.least("a.size", "b.size") <= direct_points).alias("is_small"),
             )
         )
-        proven = pairs.where("is_linked").select("src", "dst")
-        unsettled = pairs.where(~F.col("is_linked"))
-        if scale > 1:
-            unsettled = unsettled.join(proven, ["src", "dst"], "left_anti")
-        links += [proven, _compare_points(unsettled.where("is_small"), points, radius_m)]
-        large = unsettled.where(~F.col("is_small")).select("a_key", "b_key")
+        proven = pairs.where("is_linked").select("src", "dst").distinct()
+        unsettled = pairs.join(proven, ["src", "dst"], "left_anti")
+        points = grid.locate(core, "lon", "lat").select(F.struct(*CELL), F.struct(*POSITION))
+        compared = _with_both_sides(unsettled.where("is_small"), points).where(space.are_near("a", "b"))
+        links += [proven, compared.select("src", "dst").distinct()]
+        large = unsettled.where(~F.col("is_small"))
         if large.isEmpty():
-            break
-        scale *= PATCH_SPLIT
-        points = _in_patches(core, grid, scale)
-        pairs = _split_pairs(large, _summarize_patches(points))
-    return union_all(*links).withColumns(
-        {"cell_row": F.shiftright("src", 32), "cell_column": F.pmod("src", F.lit(2**32))}
-    )
-
-
-def _in_patches(core: DataFrame, grid: Grid, scale: int) -> DataFrame:
-    """Locate the points on a grid ``scale`` times finer; a power of two, so that patches nest exactly."""
-    return Grid(grid.width / scale, grid.height / scale).locate(core.select("node", *POSITION), "lon", "lat")
-
-
-def _summarize_patches(points: DataFrame) -> DataFrame:
-    def outermost(north: int, east: int) -> Column:
-        reach = F.col("lat") * north + F.col("lon") * east
-        return F.max(F.struct(reach.alias("reach"), *POSITION)).dropFields("reach")
-
-    patch = F.struct(
-        F.struct(*CELL).alias("key"),
-        "node",
-        F.count("*").alias("size"),
-        *(bound(axis).alias(f"{bound.__name__}_{axis}") for bound in (F.min, F.max) for axis in POSITION),
-        F.array_distinct(F.array(*(outermost(*direction) for direction in DIRECTIONS))).alias("outermost"),
-    )
-    return materialize(points.groupBy("node", *CELL).agg(patch.alias("patch")))
+            return union_all(*links)
+        # Dividing by a power of two is exact, so the smaller patches nest in the larger ones.
+        grid = Grid(grid.width / PATCH_SPLIT, grid.height / PATCH_SPLIT)
+        parent = F.struct(*(F.floor(F.col(axis) / PATCH_SPLIT).alias(axis) for axis in CELL))
+        pairs = _with_both_sides(large, _patches(core, grid).select(parent, "patch"))
 
 
-def _split_pairs(pairs: DataFrame, finer_patches: DataFrame) -> DataFrame:
-    parent = F.struct(*(F.floor(F.col(axis) / PATCH_SPLIT).alias(axis) for axis in CELL))
+def _with_both_sides(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Combine the members of each pair's two patches as ``a`` and ``b``. ``members`` holds a key and a value."""
     for side in ("a", "b"):
-        pairs = pairs.join(finer_patches.select(parent.alias(f"{side}_key"), F.col("patch").alias(side)), f"{side}_key")
+        pairs = pairs.join(members.toDF(f"{side}_key", side), f"{side}_key")
     return pairs
 
 
@@ -178,17 +195,3 @@ def _gap_m(a: Column, b: Column) -> Column:
     )
     poleward = F.greatest(*(F.abs(patch[edge]) for patch in (a, b) for edge in ("min_lat", "max_lat")))
     return EARTH_RADIUS_M * F.radians(F.hypot(north, east * F.cos(F.radians(poleward))))
-
-
-def _any_within(first: Column, second: Column, radius_m: float) -> Column:
-    return F.exists(
-        first, lambda a: F.exists(second, lambda b: haversine_m(a["lat"], a["lon"], b["lat"], b["lon"]) <= radius_m)
-    )
-
-
-def _compare_points(pairs: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
-    for side in ("a", "b"):
-        members = points.select(F.struct(*CELL).alias(f"{side}_key"), F.struct(*POSITION).alias(f"{side}_point"))
-        pairs = pairs.join(members, f"{side}_key")
-    is_near = haversine_m("a_point.lat", "a_point.lon", "b_point.lat", "b_point.lon") <= radius_m
-    return pairs.where(is_near).select("src", "dst").distinct()

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geodesy import box_around, geodesic_m, line_to_utm, to_utm
-from kerbside.functions.geometry import distance_to_segment, in_box, segment_ends, snap_to_zero
+from kerbside.functions.geodesy import box_around, geodesic_m, with_utm
+from kerbside.functions.geometry import distance_to_segment, in_box, snap_to_zero
+from kerbside.operators.spatial.cells import explode_segments
 from kerbside.settings import Position
 
 
@@ -24,12 +25,10 @@ def orders_within(orders: DataFrame, center: Position, radius_m: float) -> DataF
 
 def routes_within(routes: DataFrame, center: Position, radius_m: float) -> DataFrame:
     """The routes whose line, not only their stops, passes within the radius on the UTM plane."""
-    probe = to_utm(center.lat, center.lon)
-    distances = F.transform(segment_ends("line"), lambda segment: distance_to_segment("probe.x", "probe.y", segment))
+    lines = routes.select("run_date", "driver_id", "plan_id", "route_geometry")
     return (
-        routes.withColumns({"line": line_to_utm("route_geometry"), "probe": probe})
-        # A generator's output cannot be inlined into the filter, which would project every line again.
-        .withColumn("metres", F.explode(F.array(F.array_min(distances))))
-        .where(snap_to_zero("metres") <= radius_m)
-        .select("run_date", "driver_id", "plan_id", snap_to_zero("metres").alias("distance_m"))
+        with_utm(explode_segments(lines, "route_geometry"), center.lat, center.lon)
+        .groupBy("run_date", "driver_id", "plan_id")
+        .agg(snap_to_zero(F.min(distance_to_segment("x", "y"))).alias("distance_m"))
+        .where(F.col("distance_m") <= radius_m)
     )

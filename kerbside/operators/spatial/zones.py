@@ -2,15 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.days import for_each_day
+from kerbside.functions.columns import computed_once
 from kerbside.functions.formats import parse_document, ring_from_geojson, ring_from_wkt
 from kerbside.functions.geodesy import line_to_utm
 from kerbside.functions.geometry import distance_to_segment, line_length, ring_area, segment_ends
 from kerbside.operators.keyed import broadcast_if_small, tally
-from kerbside.operators.spatial.cells import CELL, Grid
+from kerbside.operators.spatial.cells import CELL, SEGMENT, Grid
 from kerbside.settings import SERVICE_AREA, Box
 
 INSIDE, EDGE, NONE = "inside", "edge", "none"
@@ -18,22 +19,15 @@ INSIDE, EDGE, NONE = "inside", "edge", "none"
 # The relations that satisfy each spatial predicate between a zone and a point.
 PREDICATES = {"intersects": (INSIDE, EDGE), "contains": (INSIDE,), "within": (INSIDE,), "touches": (EDGE,)}
 
-# Flat cells: a point is compared only with the edges that pass its band of about 100 m.
+# The index's cells are flat bands, about 100 m high and 1 km wide.
 BAND_DEGREES = 0.001
-COLUMN_DEGREES = 0.02
+COLUMN_DEGREES = 0.01
 
 
 def import_zones(drawn: DataFrame) -> DataFrame:
     """Parse WKT or GeoJSON boundaries and measure them. A zone is valid if it is one closed ring."""
-    parsed = drawn.withColumn("document", parse_document("boundary")).select(
-        "zone_id",
-        "zone_name",
-        # A generator's output is not inlined into later filters, which would each parse the text again.
-        F.explode(F.array(F.coalesce(ring_from_wkt("boundary"), ring_from_geojson("document")))).alias("ring"),
-    )
-    is_closed = (F.array_size("ring") >= 4) & (F.get("ring", 0) == F.try_element_at("ring", F.lit(-1)))
     return (
-        parsed.select("zone_id", "zone_name", F.when(is_closed, F.col("ring")).alias("ring"))
+        _with_ring(drawn)
         .withColumn("projected", line_to_utm("ring"))
         .select(
             "zone_id",
@@ -47,14 +41,17 @@ def import_zones(drawn: DataFrame) -> DataFrame:
 
 
 def valid_zones(drawn: DataFrame) -> DataFrame:
-    return import_zones(drawn).where("valid").select("zone_id", "ring")
+    """``zone_id`` and ``ring`` of the zones that :func:`import_zones` accepts."""
+    return _with_ring(drawn).where(F.col("ring").isNotNull()).select("zone_id", "ring")
 
 
 @dataclass(frozen=True)
 class ZoneIndex:
-    """For each grid cell, the zones that may hold its points and the edges that decide whether they do.
+    """For each grid cell, the spans into which the zones divide it from west to east.
 
-    Points meet it in one equi-join and are never regrouped, so a busy place causes no hot aggregation.
+    A span either lies wholly inside its zone or lists the few edges that pass through it, so the work per
+    point does not grow with a zone's number of corners. Points meet the index in one equi-join and are never
+    regrouped, so a busy place causes no hot aggregation.
     """
 
     grid: Grid
@@ -70,59 +67,55 @@ class ZoneIndex:
     @classmethod
     def of_edges(cls, edges: DataFrame, grid: Grid, tolerance: float = 0.0) -> "ZoneIndex":
         """An index of ``zone_id, x1, y1, x2, y2``. A point within ``tolerance`` of an edge is on it."""
-        bands = (
-            grid.spread_rows(edges, F.least("y1", "y2") - tolerance, F.greatest("y1", "y2") + tolerance)
-            .groupBy("zone_id", "cell_row")
-            .agg(
-                F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
-                (F.min(F.least("x1", "x2")) - tolerance).alias("west"),
-                (F.max(F.greatest("x1", "x2")) + tolerance).alias("east"),
-            )
-        )
         cells = (
-            grid.spread_columns(bands, F.col("west"), F.col("east"))
+            grid.spread_columns(_spans(edges, grid, tolerance), F.col("west"), F.col("east"))
             .groupBy(*CELL)
-            .agg(F.collect_list(F.struct("zone_id", "edges")).alias("candidates"))
+            .agg(F.collect_list(F.struct("zone_id", "west", "east", "ends_inside", "edges")).alias("spans"))
         )
-        row_bytes = F.aggregate("candidates", F.lit(48), lambda size, zone: size + 48 * (1 + F.size(zone["edges"])))
+        row_bytes = F.aggregate("spans", F.lit(48), lambda size, span: size + 64 + 48 * F.size(span["edges"]))
         return cls(grid, broadcast_if_small(cells, row_bytes), tolerance)
 
     def locate(self, points: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
         """Add ``zones``: a ``struct<zone_id, relation>`` for each zone that the point is inside of or on."""
-        tested = F.transform(
-            "candidates",
-            lambda zone: F.struct(
-                zone["zone_id"].alias("zone_id"), self._relation(F.col(x), F.col(y), zone["edges"]).alias("relation")
-            ),
+
+        def with_relation(span: Column) -> Column:
+            relation = self._relation(F.col(x), F.col(y), span)
+            return F.struct(span["zone_id"].alias("zone_id"), relation.alias("relation"))
+
+        around = F.filter("spans", lambda span: (span["west"] <= F.col(x)) & (F.col(x) < span["east"]))
+        zones = F.filter(F.transform(around, with_relation), lambda zone: zone["relation"].isNotNull())
+        return (
+            self.grid.locate(points, x, y)
+            .join(self.cells, CELL, "left")
+            .select(*points.columns, F.coalesce(zones, F.array()).alias("zones"))
         )
-        zones = F.coalesce(F.filter(tested, lambda zone: zone["relation"].isNotNull()), F.array())
-        return self.grid.locate(points, x, y).join(self.cells, CELL, "left").select(*points.columns, zones.alias("zones"))
 
     def join(self, points: DataFrame, predicate: str = "intersects", x: str = "lon", y: str = "lat") -> DataFrame:
         """One row, with ``zone_id`` and ``relation``, per point and zone that satisfy the predicate."""
         pairs = self.locate(points, x, y).select(*points.columns, F.inline_outer("zones"))
         return pairs.where(F.col("relation").isin(*PREDICATES[predicate]))
 
-    def _relation(self, x: Column, y: Column, edges: Column) -> Column:
-        """On an edge, inside by the even-odd rule along a ray to the east, or null."""
+    def _relation(self, x: Column, y: Column, span: Column) -> Column:
+        """On an edge, inside by the even-odd rule along a ray to the span's eastern end, or null."""
 
         def side(edge: Column) -> Column:
             return (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
 
         def touches(edge: Column) -> Column:
-            in_span = x.between(
-                F.least(edge["x1"], edge["x2"]) - self.tolerance, F.greatest(edge["x1"], edge["x2"]) + self.tolerance
-            )
             if self.tolerance:
-                return in_span & (distance_to_segment(x, y, edge) <= self.tolerance)
-            in_band = y.between(F.least(edge["y1"], edge["y2"]), F.greatest(edge["y1"], edge["y2"]))
-            return in_span & in_band & (side(edge) == 0)
+                return distance_to_segment(x, y, edge) <= self.tolerance
+            return (
+                (side(edge) == 0)
+                & x.between(F.least(edge["x1"], edge["x2"]), F.greatest(edge["x1"], edge["x2"]))
+                & y.between(F.least(edge["y1"], edge["y2"]), F.greatest(edge["y1"], edge["y2"]))
+            )
 
         def crosses_ray(edge: Column) -> Column:
             rises_past = edge["y2"] > y
             return ((edge["y1"] > y) != rises_past) & ((side(edge) > 0) == rises_past)
 
-        return F.when(F.exists(edges, touches), EDGE).when(F.size(F.filter(edges, crosses_ray)) % 2 == 1, INSIDE)
+        changes_side = F.size(F.filter(span["edges"], crosses_ray)) % 2 == 1
+        return F.when(F.exists(span["edges"], touches), EDGE).when(span["ends_inside"] != changes_side, INSIDE)
 
 
 def assign_zones(orders: DataFrame, zones: DataFrame) -> DataFrame:
@@ -143,3 +136,42 @@ def zone_demand(orders: DataFrame, drivers: DataFrame, zones: DataFrame, days: D
     held = ZoneIndex.of_rings(zones).join(points).drop("lat", "lon", "relation")
     counts = tally(["run_date", "zone_id"], held, for_each_day(zones.select("zone_id"), days))
     return counts.withColumn("orders_per_driver", F.try_divide("order_count", "available_drivers"))
+
+
+def _with_ring(drawn: DataFrame) -> DataFrame:
+    """Add the boundary's ``ring``; null unless it is one closed ring of at least four positions."""
+    positions = F.coalesce(ring_from_wkt("boundary"), ring_from_geojson("document"))
+    is_closed = (F.array_size("ring") >= 4) & (F.get("ring", 0) == F.try_element_at("ring", F.lit(-1)))
+    return (
+        drawn.withColumn("document", parse_document("boundary"))
+        .withColumn("ring", computed_once(positions))
+        .withColumn("ring", F.when(is_closed, F.col("ring")))
+    )
+
+
+def _spans(edges: DataFrame, grid: Grid, tolerance: float) -> DataFrame:
+    """Divide each zone's share of a band into spans of overlapping edges, and the inner gaps between those.
+
+    No edge passes through a gap, so it is inside the zone at every height of the band if it is at the middle.
+    """
+    eastwards = Window.partitionBy("zone_id", "cell_row").orderBy("west")
+    reached = F.max("east").over(eastwards.rowsBetween(Window.unboundedPreceding, -1))
+    middle = (F.col("cell_row") + 0.5) * grid.height
+    borders = (
+        grid.cut_into_rows(edges, tolerance)
+        .withColumn("follows_gap", F.col("west") > reached)
+        .withColumn("span_no", F.count_if("follows_gap").over(eastwards))
+        .groupBy("zone_id", "cell_row", "span_no")
+        .agg(
+            F.min("west").alias("west"),
+            F.max("east").alias("east"),
+            F.collect_list(F.struct(*SEGMENT)).alias("edges"),
+            F.count_if((F.col("y1") > middle) != (F.col("y2") > middle)).alias("crossings"),
+        )
+        .withColumn("ends_inside", F.sum("crossings").over(eastwards) % 2 == 1)
+        .withColumn("next_west", F.lead("west").over(eastwards))
+    )
+    border = F.struct("west", "east", "edges")
+    gap = F.struct(F.col("east").alias("west"), F.col("next_west").alias("east"), F.array().alias("edges"))
+    spans = F.when(F.col("ends_inside"), F.array(border, gap)).otherwise(F.array(border))
+    return borders.select("zone_id", "cell_row", "ends_inside", F.inline(spans))

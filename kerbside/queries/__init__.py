@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
-A query that writes tables takes a ``lake`` (or, for live tables, a ``root``). Without one it works in a
-temporary folder on the cluster's shared storage. Next to each module, a ``_sql`` module states the same
-results as plain DuckDB SQL, which the tests compare the queries with.
+A batch query that writes tables takes a ``lake``. Without one it works in a temporary folder on the
+cluster's shared storage. Next to each module, a ``_sql`` module states the same results as plain DuckDB SQL,
+which the tests compare the queries with.
 """

@@ -4,49 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.spatial.zones import valid_zones
 from kerbside.session import scratch_folder
-from kerbside.sources.inputs import Inputs
+from kerbside.sources.inputs import TABLES, Inputs
 from kerbside.streaming import drivers, kpis, orders
 from kerbside.streaming.arrivals import replay
 
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver orders, with copies removed across batches."""
-    return orders.clean_orders(replay(Inputs(spark, data_dir).orders), scratch_folder(spark)).catch_up()
+    return orders.clean_orders(_replayed(spark, data_dir, "bronze_orders"), scratch_folder(spark)).catch_up()
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPIs, following orders and revised plans as they arrive."""
-    inputs = Inputs(spark, data_dir)
-    return kpis.daily_kpis(replay(inputs.orders), replay(inputs.plans), scratch_folder(spark)).catch_up()
+    raw_orders, plans = _replayed(spark, data_dir, "bronze_orders"), _replayed(spark, data_dir, "route_plans")
+    return kpis.daily_kpis(raw_orders, plans, scratch_folder(spark)).catch_up()
 
 
 def stream_district_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming orders per district and hour of creation."""
-    return orders.district_demand(replay(Inputs(spark, data_dir).orders), scratch_folder(spark)).catch_up()
+    return orders.district_demand(_replayed(spark, data_dir, "bronze_orders"), scratch_folder(spark)).catch_up()
 
 
 def stream_order_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's delivery state, from the order stream and the doorstep scans."""
-    inputs = Inputs(spark, data_dir)
-    return orders.order_tracking(replay(inputs.orders), replay(inputs.scans), scratch_folder(spark)).catch_up()
+    raw_orders, scans = _replayed(spark, data_dir, "bronze_orders"), _replayed(spark, data_dir, "delivery_scans")
+    return orders.order_tracking(raw_orders, scans, scratch_folder(spark)).catch_up()
 
 
 def stream_driver_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver's latest position and status."""
-    return drivers.positions(replay(Inputs(spark, data_dir).pings), scratch_folder(spark)).catch_up()
+    return drivers.positions(_replayed(spark, data_dir, "driver_pings"), scratch_folder(spark)).catch_up()
 
 
 def stream_driver_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many drivers were in each grid cell over the last 30 minutes, every 10 minutes."""
-    return drivers.density(replay(Inputs(spark, data_dir).pings), scratch_folder(spark)).catch_up()
+    return drivers.density(_replayed(spark, data_dir, "driver_pings"), scratch_folder(spark)).catch_up()
 
 
 def stream_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's shifts and the distance driven in them."""
-    return drivers.shifts(replay(Inputs(spark, data_dir).pings), scratch_folder(spark)).catch_up()
+    return drivers.shifts(_replayed(spark, data_dir, "driver_pings"), scratch_folder(spark)).catch_up()
 
 
 def stream_zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """When drivers entered and left the service zones."""
-    inputs = Inputs(spark, data_dir)
-    return drivers.zone_visits(replay(inputs.pings), valid_zones(inputs.zones), scratch_folder(spark)).catch_up()
+    pings, zones = _replayed(spark, data_dir, "driver_pings"), valid_zones(Inputs(spark, data_dir).zones)
+    return drivers.zone_visits(pings, zones, scratch_folder(spark)).catch_up()
+
+
+def _replayed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return replay(spark, Inputs(spark, data_dir).path(table), TABLES[table])

@@ -15,6 +15,7 @@ RAW_DRIVERS = (
 RAW_ROADS = (
     f"run_date date, extract_id bigint, elements array<struct<id:bigint,tags:{ROAD_TAGS},geometry:{LINE}>>"
 )
+ROAD_IDS = "run_date date, extract_id bigint, elements array<struct<id:bigint>>"
 MANIFESTS = "run_date date, manifest_id bigint, source string, record_count bigint"
 UPLOADS = "upload_id bigint, dataset string, run_date date, source string, body string"
 STORED_DRIVERS = (

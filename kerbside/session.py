@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -35,6 +36,8 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def build_session(name: str = "kerbside", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also runs in a session made elsewhere."""
@@ -68,13 +71,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-process session may fall back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_single_process(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="kerbside-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not is_single_process(spark):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="kerbside-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -91,6 +95,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames side by side."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return concurrently(spark, *(frame.checkpoint for frame in frames))
+
+
 def stage_table(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to shared storage and read it back.
 

@@ -1,32 +1,40 @@
-"""Tables stored as one folder per ``run_date``."""
+"""Tables stored as one folder per ``run_date``, and logs of daily figures."""
 
 import logging
+import uuid
+from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from kerbside.days import Days, as_days, days_in, on_days
+from kerbside.operators.keyed import first_per_key
 from kerbside.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 
 def column_names(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).names
+    """The columns of a schema that is given as DDL."""
+    return list(_parsed(schema).names)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(1).select(nulls).where(F.lit(False))
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in _parsed(schema))
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
-def day_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of day folders with evenly sized files: small days share a task and large days are split."""
-    return rows.hint("rebalance", "run_date").write.partitionBy("run_date")
+def grouped_by_day(rows: DataFrame, days: Days) -> DataFrame:
+    """Prepare shuffled rows for being written by day, so that not every task writes a small file for every day.
+
+    Small days come to share a task and large days are split. A single day needs no regrouping.
+    """
+    return rows.hint("rebalance", "run_date") if len(as_days(days)) > 1 else rows
 
 
 def day_folders(folder: Folder) -> dict[date, str]:
@@ -34,7 +42,7 @@ def day_folders(folder: Folder) -> dict[date, str]:
     return {date.fromisoformat(name.split("=")[1]): name for name in folder.find("run_date=*")}
 
 
-def warn_of_missing_days(table: str, wanted: list[date], stored) -> None:
+def warn_of_missing_days(table: str, wanted: list[date], stored: Container[date]) -> None:
     if missing := [str(day) for day in wanted if day not in stored]:
         log.warning("%s has nothing for %s", table, ", ".join(missing))
 
@@ -51,37 +59,72 @@ class DayTable:
         """The days that have a folder."""
         return sorted(day_folders(self.folder))
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The rows of the given days, or of all. A missing day is empty and logs a warning."""
-        stored = day_folders(self.folder)
+    def read(self, days: Days | None = None, schema: str | None = None) -> DataFrame:
+        """The rows of the given days, or of all. A missing day is empty and logs a warning.
+
+        A narrower ``schema`` spares parsing the nested JSON fields that it leaves out.
+        """
+        spark, schema, stored = self.folder.spark, schema or self.schema, day_folders(self.folder)
         wanted = sorted(stored) if days is None else as_days(days)
         warn_of_missing_days(self.folder.uri, wanted, stored)
         paths = [(self.folder / stored[day]).uri for day in wanted if day in stored]
         if not paths:
-            return empty_frame(self.folder.spark, self.schema)
-        schema = StructType.fromDDL(self.schema)
-        reader = self.folder.spark.read.format(self.format).option("basePath", self.folder.uri)
+            return empty_frame(spark, schema)
+        if len(paths) == len(stored):
+            paths = [self.folder.uri]
+        declared, reader = _parsed(schema), spark.read.format(self.format).option("basePath", self.folder.uri)
         if self.format == "json":
-            return cast_numbers(reader.schema(numbers_as_text(schema)).load(paths), schema)
-        return reader.schema(schema).load(paths).select(schema.names)
+            rows = reader.schema(_numbers_as_text(declared)).load(paths)
+            return rows.select([F.col(field.name).try_cast(field.dataType) for field in declared])
+        return reader.schema(declared).load(paths).select(declared.names)
 
-    def replace(self, rows: DataFrame, days: Days) -> None:
-        """Make ``rows`` the whole content of the given days. The files of other days are not touched."""
-        days = as_days(days)
+    def replace(self, rows: DataFrame, days: Days, regroup: bool = True) -> None:
+        """Make ``rows`` the whole content of the given days. The files of other days are not touched.
+
+        Rows that were read day by day and have not been shuffled since need no ``regroup``.
+        """
+        days, stored = as_days(days), day_folders(self.folder)
         rows = rows.where(on_days(days)).select(column_names(self.schema))
-        stored = day_folders(self.folder)
         # A dynamic overwrite skips the days that get no rows, so those are overwritten one by one.
         emptied = stored.keys() & days
         if emptied:
             emptied -= set(days_in(rows))
-        writer = day_writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.folder.uri, self.format, "overwrite")
+        writer = (grouped_by_day(rows, days) if regroup else rows).write.partitionBy("run_date")
+        writer.option("partitionOverwriteMode", "dynamic").save(self.folder.uri, self.format, "overwrite")
         for day in sorted(emptied):
             nothing = empty_frame(self.folder.spark, self.schema).drop("run_date")
             nothing.write.save((self.folder / stored[day]).uri, self.format, "overwrite")
 
 
-def numbers_as_text(schema: StructType) -> StructType:
+@dataclass(frozen=True)
+class DayLog:
+    """Figures with one row per day. Every job adds one small file, and a day's newest row is the current one."""
+
+    folder: Folder
+    schema: str
+
+    def append(self, rows: DataFrame) -> None:
+        entry = rows.select(*column_names(self.schema), F.current_timestamp().alias("recorded_at"))
+        entry.coalesce(1).write.parquet((self.folder / f"entry={uuid.uuid4().hex}").uri)
+
+    def history(self) -> DataFrame:
+        """Every row that was ever appended, with the time it was ``recorded_at``."""
+        spark, schema = self.folder.spark, f"{self.schema}, recorded_at timestamp"
+        if not self.folder.find("entry=*"):
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).parquet(self.folder.uri, recursiveFileLookup=True)
+
+    def read(self) -> DataFrame:
+        """Each day's newest row."""
+        return first_per_key(self.history(), ["run_date"], [F.desc("recorded_at")]).drop("recorded_at")
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
+def _numbers_as_text(schema: StructType) -> StructType:
     """Spark reads a quoted JSON number as null, so top-level numbers are read as text and then cast."""
     return StructType(
         [
@@ -89,8 +132,3 @@ def numbers_as_text(schema: StructType) -> StructType:
             for field in schema
         ]
     )
-
-
-def cast_numbers(frame: DataFrame, schema: StructType) -> DataFrame:
-    """Undo :func:`numbers_as_text`."""
-    return frame.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])

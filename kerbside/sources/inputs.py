@@ -77,5 +77,8 @@ class Inputs:
     def depots(self) -> DataFrame:
         return self._read("depots")
 
+    def path(self, table: str) -> str:
+        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(f"{str(self.folder).rstrip('/')}/{table}.parquet")
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))

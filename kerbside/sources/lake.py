@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from kerbside import schemas
 from kerbside.session import scratch_folder
-from kerbside.sources.day_table import DayTable
+from kerbside.sources.day_table import DayLog, DayTable
 from kerbside.sources.folders import Folder
 from kerbside.sources.serving_store import ServingStore
 
@@ -18,7 +18,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, str(root))
-        self.violation_counts = DayTable(self.root / "quality/violation_counts", schemas.VIOLATION_COUNTS)
+        self.violation_counts = DayLog(self.root / "quality/violation_counts", schemas.VIOLATION_COUNTS)
         self.uploaded_routes = DayTable(self.root / "uploads/routes", schemas.UPLOADED_ROUTES, "json")
         self.silver_orders = DayTable(self.root / "silver/orders", schemas.SILVER_ORDERS)
         self.silver_roads = DayTable(self.root / "silver/roads", schemas.SILVER_ROADS)
@@ -39,9 +39,9 @@ class Lake:
         """Raw ``orders``, ``drivers`` or ``roads`` exactly as they landed."""
         return DayTable(self.root / "bronze" / dataset, BRONZE_SCHEMAS[dataset], "json")
 
-    def landings(self, dataset: str) -> DayTable:
+    def landings(self, dataset: str) -> DayLog:
         """Where each landed day came from and how many records it held."""
-        return DayTable(self.root / "landings" / dataset, schemas.LANDINGS, "json")
+        return DayLog(self.root / "landings" / dataset, schemas.LANDINGS)
 
     def validated(self, dataset: str) -> DayTable:
         """Raw ``orders`` or ``drivers`` that keep their contract."""

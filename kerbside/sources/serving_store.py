@@ -8,13 +8,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 
 from kerbside import schemas
 from kerbside.days import Days, as_days, on_days
-from kerbside.sources.day_table import column_names, day_folders, day_writer, empty_frame, warn_of_missing_days
+from kerbside.sources.day_table import column_names, day_folders, empty_frame, grouped_by_day, warn_of_missing_days
 from kerbside.sources.folders import Folder
 
 TABLES = {
@@ -24,46 +23,63 @@ TABLES = {
     "daily_kpis": schemas.DAILY_KPIS,
 }
 
+# Stands in place of a day for a table that is stored in one piece.
+WHOLE = "all"
+
 
 @dataclass
 class Release:
-    """One consistent state of the serving tables: for each table, the folder of each of its parts."""
+    """One consistent state of the serving tables. ``parts`` lists the folders of each table by day."""
 
     root: Folder
     number: int
-    parts: dict[str, dict[str, str]]
+    parts: dict[str, dict[str, list[str]]]
 
     def has(self, table: str) -> bool:
         return bool(self.parts[table])
 
-    def days(self, table: str) -> list[date]:
-        return as_days(self.parts[table])
-
     def read(self, table: str, days: Days | None = None) -> DataFrame:
         """A table, or only the given days of it. A missing day is empty and logs a warning."""
         parts = self.parts[table]
-        if days is not None:
-            days = as_days(days)
-            warn_of_missing_days(f"The serving table {table}", days, self.days(table))
-            parts = {day: parts[day] for day in map(str, days) if day in parts}
-        if not parts:
-            return empty_frame(self.root.spark, TABLES[table])
-        folder = self.root / table
-        reader = self.root.spark.read.schema(f"{TABLES[table]}, load string").option("basePath", folder.uri)
-        return reader.parquet(*[(folder / part).uri for part in parts.values()]).select(column_names(TABLES[table]))
+        if days is None:
+            return self._read_parts(table, parts)
+        if WHOLE in parts:
+            return self._read_parts(table, parts).where(on_days(days))
+        warn_of_missing_days(f"The serving table {table}", as_days(days), as_days(parts))
+        return self._read_parts(table, {day: parts[day] for day in map(str, as_days(days)) if day in parts})
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Give a table that is not stored by day new content."""
+        """Give a table that is stored in one piece new content."""
         load = _new_load()
         rows.select(column_names(TABLES[table])).write.parquet((self.root / table / load).uri)
-        self.parts[table] = {"all": load}
+        self.parts[table] = {WHOLE: [load]}
+
+    def replace_days(self, table: str, rows: DataFrame, days: Days) -> DataFrame:
+        """Replace those of the given days for which there are rows, and return these rows as they read back."""
+        written = self._write_days(table, rows, days)
+        self.parts[table] |= written
+        return self._read_parts(table, written)
 
-    def replace_days(self, table: str, rows: DataFrame, days: Days) -> None:
-        """Replace those of the given days for which there are rows; the other days keep their folders."""
+    def add_to_days(self, table: str, rows: DataFrame, days: Days) -> DataFrame:
+        """Add rows to the given days without rewriting what these hold, and return the new rows as they read back."""
+        written = self._write_days(table, rows, days)
+        self.parts[table] |= {day: self.parts[table].get(day, []) + folders for day, folders in written.items()}
+        return self._read_parts(table, written)
+
+    def _write_days(self, table: str, rows: DataFrame, days: Days) -> dict[str, list[str]]:
         load = _new_load()
         folder = self.root / table / load
-        day_writer(rows.where(on_days(days)).select(column_names(TABLES[table]))).parquet(folder.uri)
-        self.parts[table] |= {str(day): f"{load}/{name}" for day, name in day_folders(folder).items()}
+        rows = rows.where(on_days(days)).select(column_names(TABLES[table]))
+        grouped_by_day(rows, days).write.partitionBy("run_date").parquet(folder.uri)
+        return {str(day): [f"{load}/{name}"] for day, name in day_folders(folder).items()}
+
+    def _read_parts(self, table: str, parts: dict[str, list[str]]) -> DataFrame:
+        if not parts:
+            return empty_frame(self.root.spark, TABLES[table])
+        folder = self.root / table
+        paths = [(folder / name).uri for names in parts.values() for name in names]
+        reader = self.root.spark.read.schema(f"{TABLES[table]}, load string").option("basePath", folder.uri)
+        return reader.parquet(*paths).select(column_names(TABLES[table]))
 
 
 @dataclass(frozen=True)
@@ -73,6 +89,7 @@ class ServingStore:
     root: Folder
 
     def current(self) -> Release:
+        """The newest published state; all tables are empty before the first load."""
         published = (self.root / "releases").find("*.json")
         if not published:
             return Release(self.root, 0, {table: {} for table in TABLES})

@@ -1,30 +1,30 @@
 """Streams of arriving Parquet files, and replaying stored tables as such streams."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbside.session import scratch_folder
-from kerbside.sources.folders import Folder
 
 REPLAY_BATCHES = 3
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that are in a folder or arrive there later."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that are in a folder or arrive there later, however old their dates are."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(path))
 
 
-def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream of exactly the table's rows, in several batches, to rebuild a live table from history.
+def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stream of exactly a stored table's rows, in several batches, to rebuild a live table from history.
 
-    Rows are dealt to the batches by a hash, so they arrive in no useful order, as after an outage.
+    A table is streamed where it lies. Only one with too few files is first copied into smaller ones.
     """
-    folder = Folder(table.sparkSession, scratch_folder(table.sparkSession)) / "arrivals"
-    dealt = table.withColumn("portion", F.pmod(F.xxhash64(*table.columns), F.lit(batches)))
-    dealt.write.partitionBy("portion").parquet(folder.uri)
-    files = len(table.sparkSession.read.schema(table.schema).parquet(folder.uri).inputFiles())
-    return file_stream(table.sparkSession, folder.uri, table.schema, -(-files // batches))
+    table = spark.read.schema(schema).parquet(str(path))
+    if len(table.inputFiles()) < batches:
+        path, rows_per_file = f"{scratch_folder(spark)}/arrivals", math.ceil(table.count() / batches)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    return file_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))

@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.grids import grid_cell
 from kerbside.operators import tracking
-from kerbside.operators.keyed import lookup, union_all
 from kerbside.operators.spatial.zones import ZoneIndex
-from kerbside.session import concurrently, materialize
 from kerbside.settings import AVAILABLE
-from kerbside.sources.day_table import column_names
 from kerbside.sources.folders import Folder
 from kerbside.streaming.distinct_counts import running_distinct_counts
 from kerbside.streaming.live_table import LiveJob, LiveTable
 
-FIXES = "ping_id bigint, driver_id string, pinged_at timestamp, lat double, lon double"
-SHIFTS = "driver_id string, shift_start timestamp, shift_end timestamp, fix_count bigint, distance_m bigint"
-ZONE_VISITS = (
-    "zone_id bigint, first_ping_id bigint, driver_id string, entered_at timestamp, last_seen_at timestamp, "
-    "left_at timestamp, fix_count bigint"
+PERIOD_FIXES = (
+    "driver_id string, period bigint, ping_id bigint, is_guest boolean, pinged_at timestamp, lat double, "
+    "lon double, labels array<bigint>"
+)
+RUN_PIECES = (
+    "driver_id string, period bigint, label bigint, piece bigint, first struct<pinged_at:timestamp,ping_id:bigint>, "
+    "last_at timestamp, closes boolean, next_at timestamp, fix_count bigint, distance_m bigint"
 )
 
 
@@ -54,53 +53,37 @@ def density(pings: DataFrame, root: str, length: str = "30 minutes", every: str
 
 def shifts(pings: DataFrame, root: str, gap_minutes: int = tracking.MAX_GAP_MINUTES) -> LiveJob:
     """Each driver's shifts with the distance driven. A late fix can lengthen a shift or join two."""
-    folder = Folder(pings.sparkSession, str(root))
-    table = LiveTable(folder / "table", SHIFTS, ("driver_id", "shift_start"))
-    names = {"first_at": "shift_start", "last_at": "shift_end"}
-    return _maintain_runs(pings, folder, table, partial(tracking.shifts, gap_minutes=gap_minutes), names, gap_minutes)
+    return _maintain_runs(pings, root, gap_minutes, tracking.label_all, tracking.as_shifts)
 
 
 def zone_visits(pings: DataFrame, zones: DataFrame, root: str, gap_minutes: int = tracking.MAX_GAP_MINUTES) -> LiveJob:
     """Each stay of a driver in a zone. A late fix can lengthen a stay, split it or join two."""
-    folder = Folder(pings.sparkSession, str(root))
-    table = LiveTable(folder / "table", ZONE_VISITS, ("zone_id", "first_ping_id"))
-    names = {"label": "zone_id", "first_at": "entered_at", "last_at": "last_seen_at", "next_at": "left_at"}
-    find_stays = partial(tracking.zone_stays, zones=ZoneIndex.of_rings(zones), gap_minutes=gap_minutes)
-    return _maintain_runs(pings, folder, table, find_stays, names, gap_minutes)
+    label = partial(tracking.label_by_zone, zones=ZoneIndex.of_rings(zones))
+    return _maintain_runs(pings, root, gap_minutes, label, tracking.as_zone_visits)
 
 
 def _maintain_runs(
     pings: DataFrame,
-    folder: Folder,
-    table: LiveTable,
-    find_runs: Callable[[DataFrame], DataFrame],
-    names: dict[str, str],
+    root: str,
     gap_minutes: int,
+    label: Callable[[DataFrame], DataFrame],
+    present: Callable[[DataFrame], DataFrame],
 ) -> LiveJob:
-    """Keep a table of runs of fixes current. ``names`` maps the columns of a run to those of the table.
+    """Keep the runs of labelled fixes current, as pieces of at most one period that are joined when read.
 
-    New fixes cannot affect a run that ended more than the gap before the driver's earliest new fix. The
-    later runs are reopened: they are found again from the stored fixes and replace their old rows.
+    A batch redoes only the periods in which a driver has a new fix. A fix that is days late therefore costs
+    no more than one on time, and no watermark is needed to keep the work small.
     """
-    fixes = LiveTable(folder / "fixes", FIXES, ("ping_id",))
-    first_at, last_at = names["first_at"], names["last_at"]
-    is_affected = F.col(last_at) >= F.col("earliest_new") - F.make_dt_interval(mins=F.lit(gap_minutes))
+    folder = Folder(pings.sparkSession, str(root))
+    fixes = LiveTable(folder / "fixes", PERIOD_FIXES, (*tracking.PERIOD_KEY, "ping_id"))
+    pieces = LiveTable(folder / "table", RUN_PIECES, tracking.PERIOD_KEY)
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        news = arrived.groupBy("driver_id").agg(F.min("pinged_at").alias("earliest_new"))
-        stored = lookup(table.read(batch, news.select("driver_id")), news, ["driver_id"], "inner")
-        reopened, _ = concurrently(
-            folder.spark, lambda: materialize(stored.where(is_affected)), lambda: fixes.upsert(arrived.distinct(), batch)
-        )
-        spans = materialize(
-            union_all(news, reopened)
-            .groupBy("driver_id", "earliest_new")
-            .agg(F.least(F.min(first_at), "earliest_new").alias("since"))
-        )
-        oldest = spans.agg(F.unix_micros(F.min("since"))).first()[0]
-        recent = fixes.read(batch + 1, where=F.col("pinged_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-        needed = lookup(recent, spans, ["driver_id"], "inner").where(F.col("pinged_at") >= F.col("since"))
-        found = find_runs(needed.select(column_names(FIXES))).withColumnsRenamed(names)
-        table.upsert(lookup(found, spans, ["driver_id"], "inner").where(is_affected), batch, replaces=reopened)
-
-    return LiveJob(tracking.usable_pings(pings).select(column_names(FIXES)), merge, table, folder / "checkpoint")
+        fixes.upsert(tracking.in_periods(label(tracking.distinct_fixes(arrived)), gap_minutes), batch)
+        touched = fixes.written_by(batch).select(*tracking.PERIOD_KEY)
+        # There are only a few periods per day, and naming them lets Parquet skip the files of the others.
+        periods = [row.period for row in touched.select("period").distinct().collect()]
+        affected = fixes.read(batch + 1, touched, F.col("period").isin(periods))
+        pieces.upsert(tracking.run_pieces(affected, gap_minutes), batch)
+
+    return LiveJob(pings, merge, pieces, folder / "checkpoint", lambda stored: present(tracking.stitch_runs(stored)))

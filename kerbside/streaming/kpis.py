@@ -1,20 +1,23 @@
 """The daily KPIs, kept current while orders and revised plans keep arriving."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.operators.keyed import tally, union_all
 from kerbside.operators.orders import usable_orders
 from kerbside.operators.reports import kpi_totals, kpis_from_totals
-from kerbside.operators.routing.saved_plans import ROUTE_KEY, latest_plans
-from kerbside.session import concurrently, materialize
-from kerbside.sources.day_table import column_names
+from kerbside.operators.routing.saved_plans import ROUTE_KEY
+from kerbside.session import concurrently
 from kerbside.sources.folders import Folder
 from kerbside.streaming.live_table import LiveJob, LiveTable
 
-FIRST_DAYS = "order_id string, run_date date"
-LATEST_PLANS = "run_date date, driver_id string, plan_id bigint, saved_at timestamp, total_distance_m bigint"
+# For each order and each driver's day: the value that counts, and the one that this replaced.
+PLAN = "struct<saved_at:timestamp,plan_id:bigint,total_distance_m:bigint>"
+FIRST_DAYS = "order_id string, counted date, replaced date"
+LATEST_PLANS = f"run_date date, driver_id string, counted {PLAN}, replaced {PLAN}"
 DAY_TOTALS = "run_date date, total_orders bigint, active_drivers bigint, measured_routes bigint, total_m bigint"
 
 
@@ -22,38 +25,38 @@ def daily_kpis(raw_orders: DataFrame, plans: DataFrame, root: str) -> LiveJob:
     """The KPIs of every day that has orders, equal to those of a batch load of everything that has arrived.
 
     An order moves to an earlier day when that day's copy arrives, and a revision replaces a plan. So each
-    batch takes back what its keys counted for so far, adds what they count for now, and rewrites only the
-    days concerned.
+    batch takes back from the days' totals what its keys counted for so far, and adds what they count for now.
     """
     folder = Folder(raw_orders.sparkSession, str(root))
     first_days = LiveTable(folder / "first_days", FIRST_DAYS, ("order_id",))
-    current_plans = LiveTable(folder / "plans", LATEST_PLANS, ROUTE_KEY)
-    day_totals = LiveTable(folder / "totals", DAY_TOTALS, ("run_date",))
-    kpis = LiveTable(folder / "table", schemas.DAILY_KPIS, ("run_date",))
+    latest_plans = LiveTable(folder / "plans", LATEST_PLANS, ROUTE_KEY)
+    totals = LiveTable(folder / "totals", DAY_TOTALS)
+    kpis = LiveTable(folder / "table", schemas.DAILY_KPIS)
 
-    def earliest_day(copies: DataFrame) -> DataFrame:
-        return copies.groupBy("order_id").agg(F.min("run_date").alias("run_date"))
+    def totals_of(value: str, batch: int) -> DataFrame:
+        orders, routes = (table.written_by(batch).dropna(subset=value) for table in (first_days, latest_plans))
+        return kpi_totals(orders.select(F.col(value).alias("run_date")), routes.select("run_date", f"{value}.*"))
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        def revise(table: LiveTable, choose) -> tuple[DataFrame, DataFrame]:
-            offered = arrived.select(column_names(table.schema)).dropna(subset=list(table.keys))
-            old = materialize(table.read(batch, offered.select(*table.keys).distinct()))
-            new = materialize(choose(union_all(old, offered)))
-            table.upsert(new, batch)
-            return old, new
-
-        (old_orders, new_orders), (old_plans, new_plans) = concurrently(
-            folder.spark, lambda: revise(first_days, earliest_day), lambda: revise(current_plans, latest_plans)
-        )
-        taken_back = kpi_totals(old_orders, old_plans)
-        taken_back = taken_back.withColumns({name: -F.col(name) for name in taken_back.columns[1:]})
-        changes = union_all(kpi_totals(new_orders, new_plans), taken_back)
-        totals = materialize(tally(["run_date"], day_totals.read(batch, changes.select("run_date")), changes))
+        plan = F.struct("saved_at", "plan_id", "total_distance_m")
         concurrently(
             folder.spark,
-            lambda: day_totals.upsert(totals, batch),
-            lambda: kpis.upsert(kpis_from_totals(totals), batch, replaces=kpis.read(batch, totals.select("run_date"))),
+            lambda: _keep_best(first_days, arrived.withColumn("counted", F.col("run_date")), F.min, batch),
+            lambda: _keep_best(latest_plans, arrived.withColumn("counted", plan), F.max, batch),
         )
+        replaced = totals_of("replaced", batch)
+        taken_back = replaced.withColumns({name: -F.col(name) for name in replaced.columns if name != "run_date"})
+        totals.upsert(tally(["run_date"], totals.read(batch), totals_of("counted", batch), taken_back), batch)
+        kpis.upsert(kpis_from_totals(totals.written_by(batch)), batch)
 
-    both = union_all(usable_orders(raw_orders).select(column_names(FIRST_DAYS)), plans.select(column_names(LATEST_PLANS)))
+    both = union_all(usable_orders(raw_orders).select("run_date", "order_id"), plans.drop("stops"))
     return LiveJob(both, merge, kpis, folder / "checkpoint")
+
+
+def _keep_best(table: LiveTable, offered: DataFrame, best: Callable[[str], Column], batch: int) -> None:
+    """Write the keys for which a better value than the ``counted`` one is offered, with the ``replaced`` value."""
+    offered = offered.select(*table.keys, "counted").dropna(subset=list(table.keys))
+    stored = table.read(batch, offered.select(*table.keys)).withColumn("replaced", F.col("counted"))
+    merged = union_all(stored, offered).groupBy(*table.keys)
+    merged = merged.agg(best("counted").alias("counted"), best("replaced").alias("replaced"))
+    table.upsert(merged.where(~F.col("counted").eqNullSafe(F.col("replaced"))), batch)

@@ -3,11 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.operators.keyed import first_per_key, union_all
 from kerbside.sources.day_table import column_names, empty_frame
 from kerbside.sources.folders import Folder
 
@@ -16,16 +15,16 @@ BATCHES_PER_SNAPSHOT = 100
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Each batch writes the rows that it changed to a folder of its own, and the newest row of a key counts.
+    """Each batch writes the rows that it changed to a folder of its own, and a key's newest rows count.
 
-    Every so many batches the whole table is written instead, so a reader never needs older folders. A
-    folder counts only once it is complete, and a repeated batch leaves a complete folder alone, which is
-    what makes a restart lose and double nothing.
+    Every so many batches the whole table is written instead, so a reader never needs older folders. A table
+    without keys is written whole by every batch. A folder counts only once it is complete, and a repeated
+    batch leaves a complete folder alone, which is what makes a restart lose and double nothing.
     """
 
     folder: Folder
     schema: str
-    keys: tuple[str, ...]
+    keys: tuple[str, ...] = ()
     batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
 
     def read(
@@ -37,39 +36,42 @@ class LiveTable:
         apply before the newest rows are chosen, so they may use only columns that never change for a key.
         """
         batches = [batch for batch in self._complete_batches() if before_batch is None or batch < before_batch]
-        base = max(filter(self._is_snapshot, batches), default=0)
-        paths = [self._batch_folder(batch) for batch in batches if batch >= base]
-        if not paths:
-            return empty_frame(self.folder.spark, self.schema)
-        reader = self.folder.spark.read.schema(f"{self.schema}, is_removed boolean, batch bigint")
-        rows = reader.option("basePath", self.folder.uri).parquet(*paths)
+        snapshot = max(filter(self._is_snapshot, batches), default=0)
+        batches = [batch for batch in batches if batch >= snapshot]
+        rows = self._read_batches(batches)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(paths) > 1:
-            rows = first_per_key(rows, self.keys, [F.desc("batch")])
-        return rows.where(~F.col("is_removed")).select(column_names(self.schema))
-
-    def upsert(self, rows: DataFrame, batch: int, replaces: DataFrame | None = None) -> None:
-        """Write a batch's rows, one per key. The rows of ``replaces`` whose key is not among them are removed."""
-        changes = rows.select(*column_names(self.schema), F.lit(False).alias("is_removed"))
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        return (self._newest(rows) if len(batches) > 1 else rows).select(column_names(self.schema))
+
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows that one batch changed."""
+        return self._read_batches([batch]).where(F.col("changed_in") == batch).select(column_names(self.schema))
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Write a batch's rows, which take the place of all earlier rows of their keys."""
+        changes = rows.select(*column_names(self.schema), F.lit(batch).cast("bigint").alias("changed_in"))
         if batch in self._complete_batches():
             # The rows are still computed, because a stateful stream commits its state while doing so.
             changes.write.save(format="noop", mode="append")
             return
-        earlier = []
-        if replaces is not None:
-            earlier.append(replaces.select(*column_names(self.schema), F.lit(True).alias("is_removed")))
-        if self._is_snapshot(batch):
-            earlier.append(self.read(batch).withColumn("is_removed", F.lit(False)))
-        if earlier:
-            versions = union_all(*(frame.withColumn("age", F.lit(age)) for age, frame in enumerate([changes, *earlier])))
-            changes = first_per_key(versions, self.keys, ["age"]).drop("age")
+        if self.keys and self._is_snapshot(batch):
+            changes = self._newest(changes.unionByName(self.read(batch).withColumn("changed_in", F.lit(batch - 1))))
         changes.write.parquet(self._batch_folder(batch), mode="overwrite")
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*reversed(self.keys)).orderBy(F.desc("changed_in")))
+        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+    def _read_batches(self, batches: list[int]) -> DataFrame:
+        spark, schema = self.folder.spark, f"{self.schema}, changed_in bigint"
+        if not batches:
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).parquet(*map(self._batch_folder, batches))
+
     def _is_snapshot(self, batch: int) -> bool:
-        return batch > 0 and batch % self.batches_per_snapshot == 0
+        return not self.keys or (batch > 0 and batch % self.batches_per_snapshot == 0)
 
     def _complete_batches(self) -> list[int]:
         return [int(path.split("/")[0].removeprefix("batch=")) for path in self.folder.find("batch=*/_SUCCESS")]
@@ -80,12 +82,13 @@ class LiveTable:
 
 @dataclass(frozen=True)
 class LiveJob:
-    """A stream, what to do with each of its batches, and the table that this keeps current."""
+    """A stream, what to do with each of its batches, the table that this keeps current, and how to present it."""
 
     stream: DataFrame
     on_batch: Callable[[DataFrame, int], None]
     table: LiveTable
     checkpoint: Folder
+    present: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def upserting(cls, updates: DataFrame, root: str, keys: tuple[str, ...]) -> "LiveJob":
@@ -100,7 +103,11 @@ class LiveJob:
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.checkpoint.uri).start()
 
+    def result(self) -> DataFrame:
+        """The result as of the last complete batch. It can be read while the job runs."""
+        return self.present(self.table.read()) if self.present else self.table.read()
+
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived and return the table."""
+        """Process everything that has arrived and return the result."""
         self.start().awaitTermination()
-        return self.table.read()
+        return self.result()

@@ -8,7 +8,6 @@ from kerbside.days import days_in, on_days
 from kerbside.operators.keyed import first_per_key, union_all
 from kerbside.operators.orders import ORDER_KEY, preferred_copy_first, usable_orders
 from kerbside.operators.reports import DELIVERED
-from kerbside.session import materialize
 from kerbside.sources.folders import Folder
 from kerbside.streaming.distinct_counts import running_distinct_counts
 from kerbside.streaming.live_table import LiveJob, LiveTable
@@ -24,8 +23,7 @@ def clean_orders(raw_orders: DataFrame, root: str) -> LiveJob:
     table = LiveTable(folder / "table", schemas.SILVER_ORDERS, ORDER_KEY)
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        arrived = materialize(arrived)
-        stored = table.read(batch, arrived.select(*ORDER_KEY).distinct(), on_days(days_in(arrived)))
+        stored = table.read(batch, arrived.select(*ORDER_KEY), on_days(days_in(arrived)))
         copies = union_all(stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True)))
         table.upsert(first_per_key(copies, ORDER_KEY, [*preferred_copy_first(), "is_new"]).where("is_new"), batch)
 
@@ -58,14 +56,22 @@ def order_tracking(raw_orders: DataFrame, scans: DataFrame, root: str) -> LiveJo
         .dropDuplicates(["scan_id"])
     )
     delivery = F.when(F.col("outcome") == DELIVERED, F.struct("scanned_at", "scan_id", "driver_id"))
-    state = F.when(F.col("delivery").isNotNull(), DELIVERED).when(F.col("scan_count") > 0, "attempted").otherwise("open")
+    undelivered = F.when(F.col("scan_count") > 0, "attempted").otherwise("open")
     states = (
         union_all(announced, scanned)
         .groupBy(*ORDER_KEY)
-        .agg(F.bool_or("is_order").alias("is_order"), F.count("scan_id").alias("scan_count"), F.min(delivery).alias("delivery"))
+        .agg(
+            F.bool_or("is_order").alias("is_order"),
+            F.count("scan_id").alias("scan_count"),
+            F.min(delivery).alias("delivery"),
+        )
         .where("is_order")
         .select(
-            *ORDER_KEY, state.alias("state"), "scan_count", F.col("delivery.scanned_at").alias("delivered_at"), "delivery.driver_id"
+            *ORDER_KEY,
+            F.when(F.col("delivery").isNotNull(), DELIVERED).otherwise(undelivered).alias("state"),
+            "scan_count",
+            F.col("delivery.scanned_at").alias("delivered_at"),
+            "delivery.driver_id",
         )
     )
     return LiveJob.upserting(states, root, ORDER_KEY)

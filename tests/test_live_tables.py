@@ -58,27 +58,37 @@ def crash_after_writing(job: LiveJob) -> None:
         replace(job, on_batch=write_and_crash).catch_up()
 
 
-def test_a_live_table_upserts_removes_and_compacts(spark, root):
+def test_a_live_table_upserts_and_compacts(spark, root):
     live = LiveTable(Folder(spark, root), "key string, value int", ("key",), batches_per_snapshot=3)
 
-    def records(**entries):
-        return frame(spark, live.schema, [{"key": key, "value": value} for key, value in entries.items()])
+    def records(*entries):
+        return frame(spark, live.schema, [{"key": key, "value": value} for key, value in entries])
 
-    live.upsert(records(a=0, b=0, c=0), 0)
-    live.upsert(records(a=1), 1, replaces=records(a=0, b=0))
-    live.upsert(records(a=99), 1)
+    live.upsert(records(("a", 0), ("a", 5), ("c", 0)), 0)
+    live.upsert(records(("a", 1)), 1)
+    live.upsert(records(("a", 99)), 1)
     write_table(Path(root) / "batch=2" / "half-written.parquet", live.schema, [{"key": "c", "value": 99}])
     assert values(live.read()) == [("a", 1), ("c", 0)]
-    assert values(live.read(before_batch=1)) == [("a", 0), ("b", 0), ("c", 0)]
+    assert values(live.read(before_batch=1)) == [("a", 0), ("a", 5), ("c", 0)]
     for batch in (2, 3, 4):
-        live.upsert(records(d=batch), batch)
+        live.upsert(records(("d", batch)), batch)
     assert values(live.read()) == [("a", 1), ("c", 0), ("d", 4)]
+    assert values(live.written_by(3)) == [("d", 3)]
     assert {Path(path).parent.name for path in live.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, root):
-    batches = []
-    writer = replay(spark.range(100)).writeStream.foreachBatch(lambda arrived, _: batches.append(arrived.collect()))
+def test_a_table_without_keys_holds_only_its_last_batch(spark, root):
+    live = LiveTable(Folder(spark, root), "id bigint")
+    for batch, size in enumerate((3, 1, 0)):
+        live.upsert(spark.range(size), batch)
+        assert live.read().count() == size
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, root, tmp_path, files):
+    spark.range(100, numPartitions=files).write.parquet(str(tmp_path / "history"))
+    batches, stream = [], replay(spark, tmp_path / "history", "id bigint")
+    writer = stream.writeStream.foreachBatch(lambda arrived, _: batches.append(arrived.collect()))
     writer.trigger(availableNow=True).start(checkpointLocation=root).awaitTermination()
     assert len(batches) == 3 and sorted(row.id for batch in batches for row in batch) == list(range(100))
 

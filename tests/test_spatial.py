@@ -10,7 +10,7 @@ import pytest
 
 from kerbside import schemas
 from kerbside.operators.routing.saved_plans import current_plans, to_serving_routes
-from kerbside.operators.spatial import clusters, density, hotspots, nearest, radius, zones
+from kerbside.operators.spatial import clusters, density, hotspots, nearest, radius, tiles, zones
 from kerbside.operators.spatial.cells import Grid
 from kerbside.queries import spatial
 from kerbside.queries.shared_sql import statement
@@ -50,7 +50,7 @@ def test_a_segment_is_listed_in_every_cell_near_it_and_few_others(spark):
 
 @pytest.mark.parametrize("sites_per_tile", [1024, 40])
 def test_nearest_drivers_equal_brute_force(spark, monkeypatch, sites_per_tile):
-    monkeypatch.setattr(nearest, "POINTS_PER_TASK", 50)
+    monkeypatch.setattr(tiles, "POINTS_PER_TASK", 50)
     draw = random.Random(5)
     orders = orders_at(scattered(draw, 400)) + [order("few", run_date=day(1)), order("none", run_date=day(2))]
     drivers = [report(f"D{draw.random()}", lat=lat, lon=lon) for lat, lon in scattered(draw, 300)[:-1]]
