@@ -142,6 +142,7 @@ def run_live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="kerbside", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with that many cores")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -191,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a command, in the given session or a new one, and return the exit status."""
     args = build_parser().parse_args(arguments)
     if args.action is None:
         for name, query in all_queries().items():

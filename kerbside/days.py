@@ -12,6 +12,7 @@ Days = Day | Iterable[Day]
 
 
 def as_day(day: Day) -> date:
+    """A date from a date, a datetime or ISO text."""
     return date.fromisoformat(day) if isinstance(day, str) else date(day.year, day.month, day.day)
 
 
@@ -44,6 +45,7 @@ def run_dates(*frames: DataFrame) -> DataFrame:
 
 
 def days_in(*frames: DataFrame) -> list[date]:
+    """The sorted days on which any of the frames has rows."""
     return sorted(row.run_date for row in run_dates(*frames).collect())
 
 

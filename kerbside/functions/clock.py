@@ -40,12 +40,15 @@ def day_time(day: ColumnLike, minutes: ColumnLike = 0) -> Column:
 
 
 def hour_of_day(instant: ColumnLike) -> Column:
+    """The hour, 0 to 23."""
     return F.pmod(F.floor(F.unix_seconds(as_column(instant)) / 3600), F.lit(24)).cast("int")
 
 
 def micros_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Whole microseconds from one instant to another; negative if that is earlier."""
     return F.unix_micros(as_column(end)) - F.unix_micros(as_column(start))
 
 
 def minutes_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Unrounded minutes from one instant to another."""
     return micros_between(start, end) / MINUTE_MICROS

@@ -31,6 +31,7 @@ def point_from_wkt(text: ColumnLike) -> Column:
 
 
 def line_from_wkt(text: ColumnLike) -> Column:
+    """The positions of a ``LINESTRING``."""
     return _wkt_positions(_wkt_body(text, rf"LINESTRING\s*{_WKT_LIST}"))
 
 
@@ -51,20 +52,24 @@ def ring_from_geojson(document: ColumnLike) -> Column:
 
 
 def point_to_wkt(lon: ColumnLike = "lon", lat: ColumnLike = "lat", decimals: int = 6) -> Column:
+    """``POINT(lon lat)`` with fixed decimals; null without a position."""
     return F.concat(F.lit("POINT("), _position_text(as_column(lon), as_column(lat), decimals), F.lit(")"))
 
 
 def line_to_wkt(line: ColumnLike, decimals: int = 6) -> Column:
+    """A line in degrees as a ``LINESTRING`` with fixed decimals."""
     positions = F.transform(as_column(line), lambda at: _position_text(at["lon"], at["lat"], decimals))
     return F.concat(F.lit("LINESTRING("), F.array_join(positions, ", "), F.lit(")"))
 
 
 def projected_ring_to_wkt(ring: ColumnLike, decimals: int = 4) -> Column:
+    """A closed ring in metres as a ``POLYGON`` with fixed decimals."""
     positions = F.transform(as_column(ring), lambda at: _position_text(at["x"], at["y"], decimals))
     return F.concat(F.lit("POLYGON(("), F.array_join(positions, ", "), F.lit("))"))
 
 
 def line_to_geojson(line: ColumnLike) -> Column:
+    """A line in degrees as a GeoJSON ``LineString``."""
     line = as_column(line)
     coordinates = F.transform(line, lambda at: F.array(at["lon"], at["lat"]))
     shape = F.struct(F.lit("LineString").alias("type"), coordinates.alias("coordinates"))

@@ -35,6 +35,7 @@ KRUEGER_TERMS = (
 
 
 def central_meridian(zone: int) -> int:
+    """The longitude of the middle of a UTM zone."""
     return zone * 6 - 183
 
 

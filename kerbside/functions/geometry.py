@@ -20,6 +20,7 @@ LENGTH_TOLERANCE_M = 0.001
 
 
 def point(lon: ColumnLike = "lon", lat: ColumnLike = "lat") -> Column:
+    """A position in degrees as ``struct<lon, lat>``."""
     return F.struct(as_column(lon).alias("lon"), as_column(lat).alias("lat"))
 
 
@@ -57,6 +58,7 @@ def segment_ends(line: ColumnLike, x: str = "x", y: str = "y") -> Column:
 
 
 def planar_distance(dx: Column, dy: Column) -> Column:
+    """The length of an offset on a plane."""
     return F.sqrt(dx**2 + dy**2)
 
 
@@ -90,6 +92,7 @@ def distance_to_segment(x: ColumnLike, y: ColumnLike, segment: Column | None = N
 
 
 def snap_to_zero(metres: ColumnLike) -> Column:
+    """A length, or zero if it is under the tolerance."""
     metres = as_column(metres)
     return F.when(metres < LENGTH_TOLERANCE_M, 0.0).otherwise(metres)
 

@@ -28,6 +28,7 @@ def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, places: int) -
 
 
 def kilometres(metres: ColumnLike, places: int) -> Column:
+    """Whole metres as kilometres, rounded half up."""
     return rounded_ratio(metres, 1000, places)
 
 

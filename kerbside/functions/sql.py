@@ -3,39 +3,52 @@
 from pyspark.sql import SparkSession
 
 from kerbside.functions import geodesy
+from kerbside.schemas import LINE
 from kerbside.settings import UTM_ZONE
 
 _POSITION = "lat DOUBLE, lon DOUBLE"
 _TWO_POSITIONS = "lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE"
+_PROJECTED_LINE = "array<struct<x:double,y:double>>"
 
 
 def register_spatial_functions(spark: SparkSession, zone: int = UTM_ZONE) -> None:
-    """Make these callable from SQL in the session, latitude always first:
+    """Make the spatial measures callable from SQL in the session. A position is always ``lat, lon``.
 
-    ``utm_easting(lat, lon)``, ``utm_northing(lat, lon)``, ``grid_cell(lat, lon)``, ``point_wkt(lat, lon)``,
-    ``snap_to_grid(degrees, size)``, and ``haversine_m``, ``utm_m`` and ``geodesic_m`` of two positions.
+    - Of a position: ``utm_easting``, ``utm_northing``, ``grid_cell`` and ``point_wkt``.
+    - Of two positions: ``haversine_m``, ``utm_m`` and ``geodesic_m``.
+    - Of a line: ``line_length_m(line)``, ``line_distance_m(line, lat, lon)`` and ``line_wkt(line)``.
+    - ``snap_to_grid(degrees, size)``.
     """
-    for signature, body in {**_projection(zone), **_distances(), **_labels()}.items():
+    for signature, body in (_projection(zone) | _distances() | _line_measures() | _labels()).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
 
 def _projection(zone: int) -> dict[str, str]:
     eccentricity, radius = f"{geodesy.ECCENTRICITY!r}D", f"{geodesy.UTM_RADIUS_M!r}D"
-    turn = f"radians(lon - {geodesy.central_meridian(zone)})"
-    isometric = f"(atanh(sin(radians(lat))) - {eccentricity} * atanh({eccentricity} * sin(radians(lat))))"
-    angles = f"atan2(sinh({isometric}), cos({turn})), atanh(sin({turn}) / cosh({isometric}))"
 
-    def series(circular: str, hyperbolic: str) -> str:
-        return " + ".join(
-            f"{weight!r}D * {circular}({2 * order} * xi) * {hyperbolic}({2 * order} * eta)"
-            for order, weight in enumerate(geodesy.KRUEGER_TERMS, start=1)
-        )
+    def angles(lat: str, lon: str) -> tuple[str, str]:
+        turn, sine = f"radians({lon} - {geodesy.central_meridian(zone)})", f"sin(radians({lat}))"
+        isometric = f"(atanh({sine}) - {eccentricity} * atanh({eccentricity} * {sine}))"
+        return f"atan2(sinh({isometric}), cos({turn}))", f"atanh(sin({turn}) / cosh({isometric}))"
 
+    def metres(xi: str, eta: str) -> tuple[str, str]:
+        east, north = eta, xi
+        for order, weight in enumerate(geodesy.KRUEGER_TERMS, start=1):
+            east += f" + {weight!r}D * cos({2 * order} * {xi}) * sinh({2 * order} * {eta})"
+            north += f" + {weight!r}D * sin({2 * order} * {xi}) * cosh({2 * order} * {eta})"
+        return f"{geodesy.FALSE_EASTING_M!r}D + {radius} * ({east})", f"{radius} * ({north})"
+
+    easting, northing = metres("xi", "eta")
+    of_position = ", ".join(angles("lat", "lon"))
+    vertex_angles = "named_struct('xi', {}, 'eta', {})".format(*angles("vertex.lat", "vertex.lon"))
+    vertex_metres = "named_struct('x', {}, 'y', {})".format(*metres("turned.xi", "turned.eta"))
     return {
-        "krueger_east(xi DOUBLE, eta DOUBLE) RETURNS DOUBLE": f"{radius} * (eta + {series('cos', 'sinh')})",
-        "krueger_north(xi DOUBLE, eta DOUBLE) RETURNS DOUBLE": f"{radius} * (xi + {series('sin', 'cosh')})",
-        f"utm_easting({_POSITION}) RETURNS DOUBLE": f"{geodesy.FALSE_EASTING_M!r}D + krueger_east({angles})",
-        f"utm_northing({_POSITION}) RETURNS DOUBLE": f"krueger_north({angles})",
+        "krueger_east(xi DOUBLE, eta DOUBLE) RETURNS DOUBLE": easting,
+        "krueger_north(xi DOUBLE, eta DOUBLE) RETURNS DOUBLE": northing,
+        f"utm_easting({_POSITION}) RETURNS DOUBLE": f"krueger_east({of_position})",
+        f"utm_northing({_POSITION}) RETURNS DOUBLE": f"krueger_north({of_position})",
+        f"utm_line(line {LINE}) RETURNS {_PROJECTED_LINE}": f"""
+            transform(transform(line, vertex -> {vertex_angles}), turned -> {vertex_metres})""",
     }
 
 
@@ -65,10 +78,28 @@ def _distances() -> dict[str, str]:
     }
 
 
+def _line_measures() -> dict[str, str]:
+    steps = "array<struct<x:double,y:double,dx:double,dy:double>>"
+    along = "least(greatest(try_divide((x - s.x) * s.dx + (y - s.y) * s.dy, s.dx * s.dx + s.dy * s.dy), 0), 1)"
+    return {
+        f"line_steps(points {_PROJECTED_LINE}) RETURNS {steps}": """
+            zip_with(points, slice(points, 2, array_size(points)), (a, b) -> named_struct(
+                'x', a.x, 'y', a.y, 'dx', coalesce(b.x - a.x, 0), 'dy', coalesce(b.y - a.y, 0)))""",
+        f"distance_to_steps(steps {steps}, x DOUBLE, y DOUBLE) RETURNS DOUBLE": f"""
+            array_min(transform(steps, s -> hypot(x - s.x - {along} * s.dx, y - s.y - {along} * s.dy)))""",
+        f"line_length_m(line {LINE}) RETURNS DOUBLE": """
+            aggregate(line_steps(utm_line(line)), 0D, (total, s) -> total + hypot(s.dx, s.dy))""",
+        f"line_distance_m(line {LINE}, {_POSITION}) RETURNS DOUBLE": """
+            distance_to_steps(line_steps(utm_line(line)), utm_easting(lat, lon), utm_northing(lat, lon))""",
+    }
+
+
 def _labels() -> dict[str, str]:
     return {
         f"grid_cell({_POSITION}) RETURNS STRING": "floor(lat * 10 + 0.5D) || '_' || floor(lon * 10 + 0.5D)",
         "snap_to_grid(degrees DOUBLE, size DOUBLE) RETURNS DOUBLE": "rint(degrees / size) * size",
         f"point_wkt({_POSITION}) RETURNS STRING": """
             CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN format_string('POINT(%.6f %.6f)', lon, lat) END""",
+        f"line_wkt(line {LINE}) RETURNS STRING": """
+            'LINESTRING(' || array_join(transform(line, v -> format_string('%.6f %.6f', v.lon, v.lat)), ', ') || ')'""",
     }

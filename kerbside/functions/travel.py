@@ -32,4 +32,5 @@ def tour_legs(line: ColumnLike, depot: Position = CITY_CENTER) -> Column:
 
 
 def array_total(values: Column) -> Column:
+    """The sum of an array of whole numbers."""
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)

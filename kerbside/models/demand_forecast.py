@@ -26,7 +26,7 @@ def forecast_district_demand(orders: DataFrame, days: list[date]) -> DataFrame:
     city = dict(history.groupBy("run_date").agg(F.sum("actual_orders")).collect())
     volumes = forecast_volume(city, days) / max(sum(city.values()), 1)
     share_of_history = F.lit(volumes)[F.array_position(F.lit(days).cast("array<date>"), F.col("run_date")) - 1]
-    districts = history.where(F.col("district").isNotNull()).groupBy("district").agg(F.sum("actual_orders").alias("past"))
+    districts = history.dropna(subset="district").groupBy("district").agg(F.sum("actual_orders").alias("past"))
     return (
         for_each_day(districts, days_frame(orders.sparkSession, days))
         .join(counts, ["run_date", "district"], "left")
@@ -41,7 +41,7 @@ def forecast_district_demand(orders: DataFrame, days: list[date]) -> DataFrame:
 
 
 def forecast_volume(history: dict[date, int], days: list[date]) -> np.ndarray:
-    """Extend daily totals by a weekday pattern and a steady growth rate, fitted to their logarithm with Huber weights."""
+    """Extend daily totals by a weekday pattern and steady growth, fitted to their logarithm with Huber weights."""
     if not history or not days:
         return np.zeros(len(days))
     past = sorted(history)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.geodesy import with_utm
 from kerbside.operators.keyed import spread_groups
 from kerbside.operators.spatial.cells import CELL, Grid
+from kerbside.schemas import empty_frame
 from kerbside.session import materialize
-from kerbside.sources.day_table import empty_frame
 
 SITES_SCHEMA = "site_id int, easting double, northing double, order_count bigint, squared_m2 double"
 

@@ -39,8 +39,7 @@ def predict_districts(orders: DataFrame, days: list[date]) -> DataFrame:
     winners = first_per_key(support, CELL, [F.desc("support"), "district"]).select(
         *CELL, F.col("district").alias("predicted_district")
     )
-    labels = broadcast_if_small(winners, 48 + F.octet_length("predicted_district"))
-    return questioned.join(labels, CELL, "left").drop(*CELL)
+    return questioned.join(broadcast_if_small(materialize(winners)), CELL, "left").drop(*CELL)
 
 
 def _cell_center(prefix: str = "") -> list[Column]:

@@ -31,7 +31,9 @@ def connected_components(
     while remaining:
         merge = partial(_merge_batches, salt=len(levels), batch_edges=batch_edges)
         tasks = math.ceil(remaining / batch_edges)
-        roots = edges.repartition(tasks, "vicinity").mapInArrow(merge, "node bigint, root bigint")
+        # The sort makes a retried task cut the same portions, so its output fits what others have already read.
+        portions = edges.repartition(tasks, "vicinity").sortWithinPartitions("vicinity", "src", "dst")
+        roots = portions.mapInArrow(merge, "node bigint, root bigint")
         if tasks == 1:
             levels.append(roots.withColumnRenamed("root", "component"))
             break

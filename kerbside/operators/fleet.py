@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import day_time
@@ -23,6 +23,7 @@ def clean_drivers(raw: DataFrame, area: Box = SERVICE_AREA) -> DataFrame:
 
 
 def available_drivers(raw: DataFrame, area: Box = SERVICE_AREA) -> DataFrame:
+    """The clean reports of the drivers who can be given a route."""
     return clean_drivers(raw, area).where(F.col("status") == AVAILABLE)
 
 
@@ -86,3 +87,21 @@ def newly_reported(fleet: DataFrame, reports: DataFrame) -> DataFrame:
     """The ids that the reports add to the fleet, each with the day on which it first appears."""
     first_days = reports.groupBy("driver_id").agg(F.min("run_date").alias("run_date"))
     return first_days.join(fleet.select("driver_id"), "driver_id", "left_anti")
+
+
+def vehicle_history(reports: DataFrame) -> DataFrame:
+    """The spells in which a driver's clean reports name the same capacity and district.
+
+    The fleet table keeps only the first of these values. A spell lasts from ``valid_from`` until the day
+    before ``valid_until``, which is null for the current one. A driver has one clean report per day at most.
+    """
+    by_day = Window.partitionBy("driver_id").orderBy("run_date")
+    terms = F.struct("capacity_kg", "district")
+    changes = reports.withColumn("is_repeat", terms.eqNullSafe(F.lag(terms).over(by_day))).where(~F.col("is_repeat"))
+    return changes.select(
+        "driver_id",
+        F.col("run_date").alias("valid_from"),
+        F.lead("run_date").over(by_day).alias("valid_until"),
+        "capacity_kg",
+        "district",
+    )

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.columns import ColumnLike
+from kerbside.functions.columns import ColumnLike, as_column
 from kerbside.session import materialize, ship_task_code, task_count
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+ROW_OVERHEAD_BYTES = 48
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], count: int = 1) -> DataFrame:
@@ -44,7 +45,7 @@ def number_rows(
         .withColumns({"_shift": rows_before - F.col("_first") + 1, "_total": F.sum("_size").over(whole_key)})
     )
     numbers = [(F.col("_serial") + F.col("_shift")).alias(name), *([F.col("_total").alias(total)] if total else [])]
-    shifts = broadcast_if_small(shifts, F.lit(128))
+    shifts = broadcast_if_small(materialize(shifts))
     return lookup(sliced, shifts, [*keys, "_slice"], "inner").select(*frame.columns, *numbers)
 
 
@@ -58,9 +59,14 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return facts.withColumn("_key", key).join(table.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: Column, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute a join's table and measure it: broadcast it up to ``limit`` bytes, shuffle it beyond."""
-    table = materialize(table)
+def broadcast_if_small(table: DataFrame, extra_bytes: ColumnLike = 0, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Measure a join's table: broadcast it up to ``limit`` bytes, and shuffle it beyond.
+
+    The table is read for this, so it should be materialized. Numbers, dates and strings are counted here;
+    ``extra_bytes`` is what a row's nested columns add.
+    """
+    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, data_type in table.dtypes if data_type == "string"]
+    row_bytes = sum(text, as_column(extra_bytes) + 8 * len(table.columns) + ROW_OVERHEAD_BYTES)
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return table.hint("broadcast" if size <= limit else "merge")
 

@@ -44,7 +44,7 @@ def road_lengths_by_zone(network: DataFrame, zones: DataFrame) -> DataFrame:
 
 def _edges_by_cell(edges: DataFrame) -> DataFrame:
     cells = CROSSING_GRID.cover_segments(edges).select(*CELL, F.struct("x1", "y1", "x2", "y2").alias("edge"))
-    return broadcast_if_small(cells, F.lit(80))
+    return broadcast_if_small(materialize(cells), extra_bytes=40)
 
 
 def _stretches(pieces: DataFrame, edge_cells: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from kerbside.functions.geodesy import to_utm, with_utm
 from kerbside.functions.geometry import in_box, planar_distance
 from kerbside.functions.grids import grid_cell
 from kerbside.operators.keyed import first_per_key
-from kerbside.schemas import GOLD_ORDERS, PSEUDONYMIZED_ORDERS, SERVING_ORDERS
+from kerbside.schemas import GOLD_ORDERS, PSEUDONYMIZED_ORDERS, SERVING_ORDERS, column_names
 from kerbside.settings import CITY_CENTER, SERVICE_AREA, Box, Position
-from kerbside.sources.day_table import column_names
 
 ORDER_KEY = ("run_date", "order_id")
 
@@ -29,6 +28,7 @@ PSEUDONYM_DIGITS = 16
 
 
 def preferred_copy_first() -> list[Column]:
+    """The sort order that puts the winning copy of an order first."""
     return [F.asc_nulls_last(name) for name in COPY_PREFERENCE]
 
 

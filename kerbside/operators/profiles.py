@@ -45,7 +45,8 @@ def top_addresses(orders: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     counts = orders.groupBy("lat", "lon").agg(F.count("*").alias("estimated_orders"))
     total = counts.agg(F.sum("estimated_orders")).scalar()
-    return counts.withColumn("total_orders", total).where(F.col("estimated_orders") / F.col("total_orders") >= min_share)
+    share = F.col("estimated_orders") / F.col("total_orders")
+    return counts.withColumn("total_orders", total).where(share >= min_share)
 
 
 def sample_points(orders: DataFrame, per_day: int = 200, seed: int = 0) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import arrays
 from kerbside.functions.geodesy import haversine_m
-from kerbside.operators.keyed import first_per_key, lookup, number_rows, spread_groups, union_all
+from kerbside.operators.keyed import broadcast_if_small, first_per_key, lookup, number_rows, spread_groups, union_all
 from kerbside.operators.orders import ORDER_KEY
 from kerbside.operators.routing.resequencing import short_tour
 from kerbside.operators.routing.savings import join_chains, nearest_first
@@ -81,8 +81,8 @@ def _single_stop_chains(orders: DataFrame, drivers: DataFrame, max_route_m: int)
         for share in CAP_FRACTIONS
     ]
     days = orders.groupBy("run_date").agg(F.array_distinct(F.array(*caps)).alias("caps"))
-    days = stage_table(days.join(drivers.groupBy("run_date").agg(F.count("*").alias("drivers")), "run_date"))
-    return orders.join(days, "run_date").select(
+    days = materialize(days.join(drivers.groupBy("run_date").agg(F.count("*").alias("drivers")), "run_date"))
+    return orders.join(broadcast_if_small(days), "run_date").select(
         "run_date",
         F.explode("caps").alias("cap"),
         "drivers",
@@ -134,7 +134,7 @@ def _cheapest_attempt(tours: DataFrame) -> DataFrame:
         F.count("*").alias("tours"), (F.sum("route_m") + LONGEST_TOUR_WEIGHT * F.max("route_m")).alias("cost")
     )
     best = first_per_key(attempts.where(F.col("tours") <= F.col("drivers")), ["run_date"], ["cost", "cap"])
-    return tours.join(best, ATTEMPT, "left_semi")
+    return lookup(tours, best, ATTEMPT, "left_semi")
 
 
 def _in_tiles(chains: DataFrame, depot: Position, tile_size: int) -> DataFrame:
@@ -157,36 +157,34 @@ def _join_tile(tile: pa.Table, depot: Position) -> pa.Table:
     tile = tile.sort_by("chain_id")
     lat = np.column_stack([tile["head_lat"].to_numpy(), tile["tail_lat"].to_numpy()]).ravel()
     lon = np.column_stack([tile["head_lon"].to_numpy(), tile["tail_lon"].to_numpy()]).ravel()
-    inner, stops = tile["inner_m"].to_numpy(), tile["stops"].to_numpy()
     tours = _tours_of_tile(tile, lat, lon, depot)
-
-    entries = np.concatenate(tours)
-    part, is_reversed = entries // 2, entries % 2
-    sizes = np.array([len(tour) for tour in tours])
-    first = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    last = first + np.repeat(sizes, sizes) - 1
-    previous_exit = np.roll(entries ^ 1, 1)
-    driven = np.cumsum(arrays.leg_metres(lat[previous_exit], lon[previous_exit], lat[entries], lon[entries]) + inner[part])
-    inner_m = driven[last] - driven[first] + inner[part[first]]
-    passed = np.cumsum(stops[part]) - stops[part]
-    head, tail = entries[first], entries[last] ^ 1
-    to_depot = arrays.leg_metres(depot.lat, depot.lon, lat, lon)
-    return pa.table(
-        {
-            **{name: tile[name] for name in (*ATTEMPT, "drivers", "tiles")},
-            "part_id": tile["chain_id"].take(part),
-            "start": passed - passed[first] + is_reversed * (stops[part] - 1),
-            "direction": 1 - 2 * is_reversed,
-            "chain_id": tile["chain_id"].take(part[first]),
-            "head_lat": lat[head],
-            "head_lon": lon[head],
-            "tail_lat": lat[tail],
-            "tail_lon": lon[tail],
-            "inner_m": inner_m,
-            "stops": passed[last] - passed[first] + stops[part[last]],
-            "route_m": to_depot[head] + inner_m + to_depot[tail],
-        }
-    )
+    return pa.concat_tables(_parts_of_tour(tile, entries, lat, lon, depot) for entries in tours).combine_chunks()
+
+
+def _parts_of_tour(tile: pa.Table, entries: np.ndarray, lat: np.ndarray, lon: np.ndarray, depot: Position) -> pa.Table:
+    """The rows of the chains that a tour enters at the given ends. The new chain is named after its first part."""
+    parts, exits, is_reversed = tile.take(entries // 2), entries ^ 1, entries % 2 == 1
+    stops, head, tail = parts["stops"].to_numpy(), entries[0], exits[-1]
+    links_m = arrays.leg_metres(lat[exits[:-1]], lon[exits[:-1]], lat[entries[1:]], lon[entries[1:]]).sum()
+    depot_m = arrays.leg_metres(depot.lat, depot.lon, lat[[head, tail]], lon[[head, tail]]).sum()
+    inner_m = parts["inner_m"].to_numpy().sum() + links_m
+    of_part = {
+        **{name: parts[name] for name in (*ATTEMPT, "drivers", "tiles")},
+        "part_id": parts["chain_id"],
+        "start": stops.cumsum() - np.where(is_reversed, 1, stops),
+        "direction": np.where(is_reversed, -1, 1),
+    }
+    of_chain = {
+        "chain_id": parts["chain_id"][0],
+        "head_lat": lat[head],
+        "head_lon": lon[head],
+        "tail_lat": lat[tail],
+        "tail_lon": lon[tail],
+        "inner_m": inner_m,
+        "stops": stops.sum(),
+        "route_m": inner_m + depot_m,
+    }
+    return pa.table(of_part | {name: pa.repeat(value, len(entries)) for name, value in of_chain.items()})
 
 
 def _tours_of_tile(tile: pa.Table, lat: np.ndarray, lon: np.ndarray, depot: Position) -> list[np.ndarray]:

@@ -45,9 +45,8 @@ def resequence(plans: DataFrame, depot: Position = CITY_CENTER) -> DataFrame:
         .mapInArrow(add_order, f"plan_id bigint, stops {STOPS}, order array<int>")
         .withColumn("old_line", make_line("stops"))
         .withColumn("new_line", reordered)
-        .withColumns(
-            {"before_m": array_total(tour_legs("old_line", depot)), "after_m": array_total(tour_legs("new_line", depot))}
-        )
+        .withColumn("before_m", array_total(tour_legs("old_line", depot)))
+        .withColumn("after_m", array_total(tour_legs("new_line", depot)))
         .select("*", F.posexplode("order").alias("position", "leg_no"))
         .select(
             "plan_id",

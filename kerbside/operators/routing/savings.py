@@ -3,38 +3,41 @@
 Chain ``c`` has the two ends ``2c`` and ``2c + 1``. A tour is listed as the ends at which it enters its chains.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 PAIRS_PER_STEP = 2048
 
 
 def join_chains(between: np.ndarray, to_depot: np.ndarray, inner: np.ndarray, cap: int) -> list[list[int]]:
-    """Link open ends in the order of the metres that this saves, wherever the tour stays within ``cap``."""
+    """Link open ends in the order of the metres that this saves, wherever the tour stays within ``cap``.
+
+    ``between`` and ``to_depot`` are the metres from the ends, and ``inner`` those along the chains.
+    """
     ends = np.arange(len(to_depot))
+    # For every end: the end it is linked to, and while it is open, its tour's other open end and length.
     link, far_end = np.full(len(ends), -1), ends ^ 1
     length = to_depot + to_depot[far_end] + np.repeat(inner, 2)
-    # Both ends of a chain that ends where it starts save the same, so it is listed once, by its first end.
-    is_loop = (between[ends, far_end] == 0) & (between == between[far_end]).all(axis=1) & (to_depot == to_depot[far_end])
-    listed = ends[~is_loop | (ends % 2 == 0)]
-    first, second = (listed[index] for index in np.triu_indices(len(listed), 1))
-    saving = to_depot[first] + to_depot[second] - between[first, second]
-    useful = np.flatnonzero((saving >= 0) & (length[first] + length[second] - saving <= cap))
-    useful = useful[np.argsort(-saving[useful], kind="stable")]
-
-    current = ends.copy()
-    for step in range(0, len(useful), PAIRS_PER_STEP):
-        pairs = useful[step : step + PAIRS_PER_STEP]
-        while len(pairs):
-            a, b = current[first[pairs]], current[second[pairs]]
-            joined = length[a] + length[b] - saving[pairs]
-            possible = np.flatnonzero((link[a] < 0) & (link[b] < 0) & (far_end[a] != b) & (joined <= cap))
+    # Both ends of a chain that ends where it starts save the same. It is listed by its first end only, which
+    # stands for the second once it is linked.
+    is_loop = np.repeat((between[::2] == between[1::2]).all(axis=1) & (to_depot[::2] == to_depot[1::2]), 2)
+    stands_for = ends.copy()
+
+    for first, second, saving in _best_pairs_first(ends[~is_loop | (ends % 2 == 0)], between, to_depot):
+        while len(first):
+            a, b = stands_for[first], stands_for[second]
+            joined = length[a] + length[b] - saving
+            [possible] = np.nonzero((link[a] < 0) & (link[b] < 0) & (far_end[a] != b) & (joined <= cap))
             if len(possible):
                 a, b, total = a[possible[0]], b[possible[0]], joined[possible[0]]
-                link[a], link[b] = b, a
                 head, tail = far_end[a], far_end[b]
-                far_end[head], far_end[tail], length[head], length[tail] = tail, head, total, total
-                current[a], current[b] = a | is_loop[a], b | is_loop[b]
-            pairs = pairs[possible[1:]]
+                link[a], link[b] = b, a
+                far_end[head], far_end[tail] = tail, head
+                length[head] = length[tail] = total
+                stands_for[a], stands_for[b] = a | is_loop[a], b | is_loop[b]
+            rest = possible[1:]
+            first, second, saving = first[rest], second[rest], saving[rest]
     return [_follow(link, int(end)) for end in ends[(link < 0) & (ends < far_end)]]
 
 
@@ -53,6 +56,17 @@ def nearest_first(between: np.ndarray, to_depot: np.ndarray, cap: int) -> list[l
     return tours
 
 
+def _best_pairs_first(ends: np.ndarray, between: np.ndarray, to_depot: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The pairs of ends whose link saves metres, with their savings, in portions and from the greatest down."""
+    savings = to_depot[ends, None] + to_depot[ends] - between[ends].take(ends, axis=1)
+    useful = np.flatnonzero(np.triu(savings >= 0, 1))
+    # One integer holds a pair's saving and its index, which makes the order total and the sort fast.
+    ranked = np.sort(useful - savings.take(useful) * savings.size)
+    for start in range(0, len(ranked), PAIRS_PER_STEP):
+        loss, pair = np.divmod(ranked[start : start + PAIRS_PER_STEP], savings.size)
+        yield ends[pair // len(ends)], ends[pair % len(ends)], -loss
+
+
 def _follow(link: np.ndarray, entry: int) -> list[int]:
     entries = []
     while entry >= 0:

@@ -20,6 +20,7 @@ HEAT_KERNEL = (1, 4, 6, 4, 1)
 
 
 def cell_counts(orders: DataFrame, size: float = DENSITY_CELL_DEGREES) -> DataFrame:
+    """Each day's ``delivery_count`` per cell that has orders."""
     return orders.groupBy("run_date", *snapped_cell(size)).agg(F.count("*").alias("delivery_count"))
 
 

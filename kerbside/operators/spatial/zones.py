@@ -12,6 +12,7 @@ from kerbside.functions.geodesy import line_to_utm
 from kerbside.functions.geometry import distance_to_segment, line_length, ring_area, segment_ends
 from kerbside.operators.keyed import broadcast_if_small, tally
 from kerbside.operators.spatial.cells import CELL, SEGMENT, Grid
+from kerbside.session import materialize
 from kerbside.settings import SERVICE_AREA, Box
 
 INSIDE, EDGE, NONE = "inside", "edge", "none"
@@ -72,8 +73,8 @@ class ZoneIndex:
             .groupBy(*CELL)
             .agg(F.collect_list(F.struct("zone_id", "west", "east", "ends_inside", "edges")).alias("spans"))
         )
-        row_bytes = F.aggregate("spans", F.lit(48), lambda size, span: size + 64 + 48 * F.size(span["edges"]))
-        return cls(grid, broadcast_if_small(cells, row_bytes), tolerance)
+        span_bytes = F.aggregate("spans", F.lit(0), lambda size, span: size + 64 + 48 * F.size(span["edges"]))
+        return cls(grid, broadcast_if_small(materialize(cells), span_bytes), tolerance)
 
     def locate(self, points: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
         """Add ``zones``: a ``struct<zone_id, relation>`` for each zone that the point is inside of or on."""

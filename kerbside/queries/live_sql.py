@@ -33,7 +33,8 @@ STREAM_DRIVER_SHIFTS = statement(
     """
     SELECT driver_id, min(pinged_at) AS shift_start, max(pinged_at) AS shift_end, count(*) AS fix_count,
            coalesce(sum(step_m), 0)::BIGINT AS distance_m
-    FROM (SELECT *, count(*) FILTER (step_m IS NULL) OVER (PARTITION BY driver_id ORDER BY fix_no) AS shift_no FROM steps)
+    FROM (SELECT *, count(*) FILTER (step_m IS NULL) OVER (PARTITION BY driver_id ORDER BY fix_no) AS shift_no
+          FROM steps)
     GROUP BY driver_id, shift_no""",
     steps=f"""
     SELECT b.*, {leg("a.lat", "a.lon", "b.lat", "b.lon")} AS step_m

@@ -1,19 +1,11 @@
 """Reference SQL for the queries of :mod:`kerbside.queries.processing`."""
 
-from kerbside.queries.shared_sql import (
-    CENTER,
-    GRID_CELL,
-    calendar_of,
-    count_on_day,
-    days_of,
-    planar,
-    statement,
-    utm,
-)
+from kerbside.queries.shared_sql import CENTER, GRID_CELL, calendar_of, count_on_day, days_of, planar, statement, utm
 
 BRONZE_INGESTION = statement(f"""
     SELECT unnest(['orders', 'drivers', 'roads']) AS dataset, run_date,
-           unnest([coalesce(order_rows, 0), {count_on_day("bronze_drivers")}, coalesce(road_elements, 0)]) AS record_count,
+           unnest([coalesce(order_rows, 0), {count_on_day("bronze_drivers")},
+                   coalesce(road_elements, 0)]) AS record_count,
            coalesce(passed, false) AS day_passed
     FROM {calendar_of("bronze_orders", "bronze_drivers", "bronze_roads", "order_manifests")} d
     LEFT JOIN day_volumes USING (run_date)""")
@@ -34,7 +26,8 @@ HOTSPOT_CENTERS = statement(
 
 SILVER_GOLD_RUN = statement(f"""
     SELECT run_date,
-           CASE WHEN drop_rate IS NULL THEN 'no_orders' WHEN drop_rate > 5 THEN 'drop_rate_failed' ELSE 'ok' END AS status,
+           CASE WHEN drop_rate IS NULL THEN 'no_orders' WHEN drop_rate > 5 THEN 'drop_rate_failed'
+                ELSE 'ok' END AS status,
            {count_on_day("bronze_orders")} AS raw_orders,
            CASE WHEN drop_rate <= 5 THEN {count_on_day("clean_orders")} ELSE 0 END AS silver_orders,
            {count_on_day("road_entries")} AS silver_roads,

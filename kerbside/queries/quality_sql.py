@@ -2,7 +2,8 @@
 
 from kerbside.queries.shared_sql import IN_AREA, count_on_day, days_of, failing, statement
 
-ORDER_CONTRACT_VIOLATIONS = statement("SELECT run_date, order_id, violations FROM checked_orders WHERE len(violations) > 0")
+ORDER_CONTRACT_VIOLATIONS = statement("""
+    SELECT run_date, order_id, violations FROM checked_orders WHERE len(violations) > 0""")
 
 _DRIVER_VIOLATIONS = failing(
     driver_id="driver_id IS NOT NULL",
@@ -44,8 +45,10 @@ GOLD_QUALITY_GATES = statement(
     FROM measures
     UNION ALL SELECT run_date, 'route_length', 'soft', longest_km, 200, longest_km < 200 FROM measures""",
     measures=f"""
-    SELECT run_date, {count_on_day("(FROM clean_orders ANTI JOIN planned_stops USING (run_date, order_id))")} AS uncovered,
-           (SELECT coalesce(max(total_distance_m), 0) / 1000 FROM current_plans t WHERE t.run_date = d.run_date) AS longest_km
+    SELECT run_date,
+           {count_on_day("(FROM clean_orders ANTI JOIN planned_stops USING (run_date, order_id))")} AS uncovered,
+           (SELECT coalesce(max(total_distance_m), 0) / 1000
+            FROM current_plans t WHERE t.run_date = d.run_date) AS longest_km
     FROM {days_of("clean_orders", "current_plans")} d""",
 )
 
@@ -85,7 +88,8 @@ ROUTING_INPUT_CHECKS = statement(f"""
     SELECT *, CASE WHEN order_count = 0 THEN 'no_orders' WHEN driver_count = 0 THEN 'no_drivers'
                    WHEN driver_count > order_count THEN 'surplus_drivers' ELSE 'ok' END AS status,
            status IN ('surplus_drivers', 'ok') AS can_plan
-    FROM (SELECT run_date, {count_on_day("clean_orders")} AS order_count, {count_on_day("available_reports")} AS driver_count,
+    FROM (SELECT run_date, {count_on_day("clean_orders")} AS order_count,
+                 {count_on_day("available_reports")} AS driver_count,
                  {count_on_day("(FROM bronze_orders WHERE order_id IS NULL OR lat IS NULL OR lon IS NULL)")}
                  AS incomplete_rows
           FROM {days_of("bronze_orders", "bronze_drivers")} d)""")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.days import run_dates
 from kerbside.operators import reports
-from kerbside.operators.fleet import final_fleet
+from kerbside.operators.fleet import clean_drivers, final_fleet, vehicle_history
 from kerbside.operators.orders import clean_orders, first_order_days, loaded_orders
-from kerbside.operators.routing import saved_plans
+from kerbside.operators.routing import execution, saved_plans
+from kerbside.operators.routing.assembly import visits
 from kerbside.operators.routing.saved_plans import current_plans
 from kerbside.operators.tracking import distinct_fixes, speed_grid
 from kerbside.sources.inputs import Inputs
@@ -49,6 +50,24 @@ def delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.punctuality(clean_orders(inputs.orders), current_plans(inputs.plans), inputs.scans)
 
 
+def plan_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders of each current plan were visited, handed over, skipped or taken out of turn."""
+    inputs = Inputs(spark, data_dir)
+    return execution.plan_adherence(current_plans(inputs.plans), inputs.scans)
+
+
+def delivery_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the driver's tracker was near enough to the door when each order was first scanned."""
+    inputs = Inputs(spark, data_dir)
+    scanned = visits(inputs.scans, clean_orders(inputs.orders))
+    return execution.audit_visit_positions(scanned, distinct_fixes(inputs.pings))
+
+
+def driver_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when and until when each driver reported each vehicle capacity and district."""
+    return vehicle_history(clean_drivers(Inputs(spark, data_dir).drivers))
+
+
 def traffic_speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driving speeds that the trackers observed, per grid cell and hour of the day."""
     return speed_grid(distinct_fixes(Inputs(spark, data_dir).pings))

@@ -1,6 +1,6 @@
 """Reference SQL for the queries of :mod:`kerbside.queries.reports`."""
 
-from kerbside.queries.shared_sql import GRID_CELL, count_on_day, days_of, half_up, haversine, label, statement
+from kerbside.queries.shared_sql import GRID_CELL, count_on_day, days_of, half_up, haversine, label, leg, statement
 
 _FLEET_DAYS = days_of("bronze_drivers", "route_plans")
 
@@ -19,7 +19,8 @@ DRIVER_ROUTE_REPORT = statement(f"""
 FLEET_UTILIZATION = statement(
     f"""
     SELECT *, total_fleet - active_drivers AS idle_drivers
-    FROM (SELECT run_date, (SELECT count(*) FROM final_fleet) AS total_fleet, {count_on_day("on_route")} AS active_drivers
+    FROM (SELECT run_date, (SELECT count(*) FROM final_fleet) AS total_fleet,
+                 {count_on_day("on_route")} AS active_drivers
           FROM {_FLEET_DAYS} d)""",
     on_route="FROM current_plans SEMI JOIN final_fleet USING (driver_id) WHERE total_distance_m IS NOT NULL",
 )
@@ -44,7 +45,8 @@ PLAN_TOTALS = statement(f"""
 DELIVERY_PUNCTUALITY = statement("""
     SELECT run_date, priority, count(*) AS order_count, count(p.order_id) AS planned, count(at_min) AS delivered,
            count(*) FILTER (at_min <= end_min AND at_min < start_min) AS early,
-           count(*) FILTER (at_min BETWEEN start_min AND end_min) AS on_time, count(*) FILTER (at_min > end_min) AS late,
+           count(*) FILTER (at_min BETWEEN start_min AND end_min) AS on_time,
+           count(*) FILTER (at_min > end_min) AS late,
            avg(at_min - end_min) FILTER (at_min > end_min) AS avg_late_min
     FROM order_terms
     LEFT JOIN planned_stops p USING (run_date, order_id)
@@ -52,10 +54,58 @@ DELIVERY_PUNCTUALITY = statement("""
                FROM delivery_scans WHERE outcome = 'delivered' GROUP BY run_date, order_id) USING (run_date, order_id)
     GROUP BY run_date, priority""")
 
+PLAN_ADHERENCE = statement(
+    """
+    SELECT run_date, driver_id, count(*) AS planned, count(*) FILTER (visitor = driver_id) AS visited,
+           count(*) FILTER (visitor <> driver_id) AS handed_over, count(*) FILTER (visitor IS NULL) AS skipped,
+           count(*) FILTER (visitor = driver_id AND overtakes) AS brought_forward
+    FROM (SELECT *, EXISTS (FROM seen e
+                            WHERE e.plan_id = s.plan_id AND e.visitor = e.driver_id AND e.place < s.place
+                              AND (e.scanned_at, e.scan_id) > (s.scanned_at, s.scan_id)) AS overtakes
+          FROM seen s)
+    GROUP BY run_date, driver_id""",
+    seen="""
+        FROM (SELECT plan_id, run_date, driver_id, s.order_id, min(place) AS place
+              FROM (SELECT *, generate_subscripts(stops, 1) AS place, unnest(stops) AS s FROM current_plans)
+              WHERE s.order_id IS NOT NULL GROUP BY ALL)
+        LEFT JOIN (SELECT run_date, order_id, driver_id AS visitor, scanned_at, scan_id FROM delivery_scans
+                   QUALIFY row_number() OVER (PARTITION BY run_date, order_id ORDER BY scanned_at, scan_id) = 1)
+        USING (run_date, order_id)""",
+)
+
+
+def _adjacent_fix(direction: str, comparison: str) -> str:
+    """Each visit's nearest fix in time on one side, within ten minutes."""
+    return f"""
+        SELECT run_date, order_id, {leg("v.lat", "v.lon", "f.lat", "f.lon")} AS metres,
+               metres <= 200 + abs(epoch(pinged_at - scanned_at)) / 60 * 130 * 1000 / 60 AS in_reach
+        FROM first_visits v JOIN ordered_fixes f USING (driver_id)
+        WHERE pinged_at {comparison} scanned_at AND abs(epoch(pinged_at - scanned_at)) <= 600
+        QUALIFY row_number() OVER (PARTITION BY run_date, order_id ORDER BY fix_no {direction}) = 1"""
+
+
+DELIVERY_POSITION_AUDIT = statement(f"""
+    SELECT run_date, order_id, driver_id, scanned_at, b.metres AS before_m, a.metres AS after_m,
+           CASE WHEN b.metres IS NULL AND a.metres IS NULL THEN 'untracked'
+                WHEN b.in_reach OR a.in_reach THEN 'plausible' ELSE 'implausible' END AS verdict
+    FROM first_visits
+    LEFT JOIN ({_adjacent_fix("DESC", "<=")}) b USING (run_date, order_id)
+    LEFT JOIN ({_adjacent_fix("ASC", ">")}) a USING (run_date, order_id)""")
+
+DRIVER_VEHICLE_HISTORY = statement("""
+    SELECT driver_id, min(run_date) AS valid_from, valid_until, capacity_kg, district
+    FROM (SELECT *, (SELECT min(run_date) FROM clean_drivers later
+                     WHERE later.driver_id = r.driver_id AND later.run_date > r.run_date
+                       AND (later.capacity_kg IS DISTINCT FROM r.capacity_kg
+                            OR later.district IS DISTINCT FROM r.district)) AS valid_until
+          FROM clean_drivers r)
+    GROUP BY driver_id, valid_until, capacity_kg, district""")
+
 TRAFFIC_SPEED_GRID = statement(f"""
     SELECT {GRID_CELL} AS grid_cell, hour(pinged_at)::INT AS hour_of_day, count(*) AS move_count,
            count(DISTINCT driver_id) AS driver_count, sum(metres) / sum(seconds) * 3.6e0 AS speed_kmh
-    FROM (SELECT a.*, {haversine("a.lat", "a.lon", "b.lat", "b.lon")} AS metres, epoch(b.pinged_at - a.pinged_at) AS seconds
+    FROM (SELECT a.*, {haversine("a.lat", "a.lon", "b.lat", "b.lon")} AS metres,
+                 epoch(b.pinged_at - a.pinged_at) AS seconds
           FROM ordered_fixes a JOIN ordered_fixes b ON a.driver_id = b.driver_id AND a.fix_no + 1 = b.fix_no)
     WHERE seconds > 0 AND seconds <= 600 AND metres / seconds * 3.6e0 BETWEEN 3 AND 130
     GROUP BY ALL""")

@@ -36,7 +36,8 @@ _DIFFERING = failing(
 ROAD_SNAPSHOT_CHANGES = statement(
     f"""
     FROM (SELECT day AS run_date, road_id, previous_date,
-                 CASE WHEN o.run_date IS NULL THEN 'added' WHEN n.run_date IS NULL THEN 'removed' ELSE 'changed' END AS change,
+                 CASE WHEN o.run_date IS NULL THEN 'added' WHEN n.run_date IS NULL THEN 'removed'
+                      ELSE 'changed' END AS change,
                  CASE WHEN change = 'changed' THEN {_DIFFERING} ELSE [] END AS changed_fields
           FROM (FROM snapshots JOIN steps ON run_date = day) n
           FULL JOIN (FROM snapshots JOIN steps ON run_date = previous_date) o USING (day, previous_date, road_id))
@@ -54,7 +55,8 @@ _NEAREST_ROADS = f"""
            CASE WHEN min(metres) < 0.001 THEN 0 ELSE min(metres) END AS distance_m
     FROM (SELECT order_id, road_id, road_type, {to_segment("p")} AS metres
           FROM (SELECT order_id, {utm("lat", "lon")} AS p FROM loaded_orders)
-          JOIN (SELECT road_id, road_type, unnest(xy[:-2]) AS a, unnest(xy[2:]) AS b FROM road_network WHERE len(xy) >= 2)
+          JOIN (SELECT road_id, road_type, unnest(xy[:-2]) AS a, unnest(xy[2:]) AS b
+                FROM road_network WHERE len(xy) >= 2)
             ON p.x BETWEEN least(a.x, b.x) - 501 AND greatest(a.x, b.x) + 501
            AND p.y BETWEEN least(a.y, b.y) - 501 AND greatest(a.y, b.y) + 501
           QUALIFY metres <= min(metres) OVER (PARTITION BY order_id) + 0.001)

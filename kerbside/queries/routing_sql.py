@@ -26,7 +26,8 @@ ROUTE_LOAD_AUDIT = statement("""
 # Every place's window bounds every other place of its plan through the least and greatest time between them.
 ROUTE_SCHEDULE = statement(
     """
-    SELECT plan_id, leg_no, order_id, start_min, end_min, feasible, CASE WHEN feasible THEN low::INT END AS earliest_min,
+    SELECT plan_id, leg_no, order_id, start_min, end_min, feasible,
+           CASE WHEN feasible THEN low::INT END AS earliest_min,
            CASE WHEN feasible THEN high::INT END AS latest_min
     FROM (SELECT *, bool_and(low <= high) OVER (PARTITION BY plan_id) AS feasible FROM bounds) WHERE NOT is_depot""",
     places="""
@@ -42,13 +43,16 @@ ROUTE_SCHEDULE = statement(
 )
 
 _PLACE_AND_NEXT = [
-    f"coalesce(stops[{place}].{axis}, {at_depot})" for place in ("i", "i + 1") for axis, at_depot in zip(("lat", "lon"), CENTER)
+    f"coalesce(stops[{place}].{axis}, {at_depot})"
+    for place in ("i", "i + 1")
+    for axis, at_depot in zip(("lat", "lon"), CENTER)
 ]
 
 ROUTE_ASSEMBLY = statement(f"""
     SELECT *, list_sum([{leg(*_PLACE_AND_NEXT)} FOR i IN range(len(stops) + 1)])::BIGINT AS total_distance_m,
            {half_up("total_distance_m", "1000", 2)} AS total_distance_km
-    FROM (SELECT run_date, driver_id, list({{order_id: order_id, lat: lat, lon: lon, sequence: n::INT}} ORDER BY n) AS stops
+    FROM (SELECT run_date, driver_id,
+                 list({{order_id: order_id, lat: lat, lon: lon, sequence: n::INT}} ORDER BY n) AS stops
           FROM (SELECT *, row_number() OVER (PARTITION BY run_date, driver_id ORDER BY scanned_at, scan_id) AS n
                 FROM first_visits)
           GROUP BY run_date, driver_id)""")

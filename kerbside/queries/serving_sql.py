@@ -18,11 +18,14 @@ _PROBE = "30.06e0", "31.24e0"
 
 SERVING_LOAD = statement(
     f"""
-    SELECT run_date, {count_on_day("clean_drivers")} AS drivers_offered, {count_on_day("newcomers")} AS drivers_inserted,
+    SELECT run_date, {count_on_day("clean_drivers")} AS drivers_offered,
+           {count_on_day("newcomers")} AS drivers_inserted,
            {count_on_day("clean_orders")} AS orders_offered, {count_on_day("loaded_orders")} AS orders_inserted,
            {count_on_day("current_plans")} AS routes_loaded
     FROM {days_of("bronze_orders", "bronze_drivers", "route_plans")} d""",
-    newcomers="SELECT min(run_date) AS run_date FROM clean_drivers ANTI JOIN stored_drivers USING (driver_id) GROUP BY driver_id",
+    newcomers="""
+        SELECT min(run_date) AS run_date
+        FROM clean_drivers ANTI JOIN stored_drivers USING (driver_id) GROUP BY driver_id""",
 )
 
 DRIVER_UPSERT = statement("FROM final_fleet")
@@ -36,7 +39,8 @@ ORDER_INSERT = statement(f"""
 ROUTE_LOAD = statement("""
     SELECT run_date, driver_id, left(sha256(run_date || ':' || driver_id), 32) AS route_id, plan_id, stop_count,
            to_json(stops)::VARCHAR AS stop_sequence,
-           CASE WHEN len(kept) >= 2 THEN [{lon: s.lon, lat: s.lat} FOR s IN kept] END AS route_geometry, total_distance_m,
+           CASE WHEN len(kept) >= 2 THEN [{lon: s.lon, lat: s.lat} FOR s IN kept] END AS route_geometry,
+           total_distance_m,
            (SELECT sum(leg_min)::BIGINT FROM plan_legs l WHERE l.plan_id = p.plan_id) AS total_duration_min
     FROM current_plans p""")
 

@@ -13,6 +13,7 @@ DRIVABLE = "regexp_matches(road_type, 'motorway|trunk|primary|secondary|resident
 
 
 def haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """Great-circle metres."""
     return (
         f"(2 * 6371000 * asin(sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2)"
         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"
@@ -20,6 +21,7 @@ def haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 
 def leg(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """Great-circle metres, truncated."""
     return f"floor({haversine(lat1, lon1, lat2, lon2)})::BIGINT"
 
 
@@ -52,13 +54,15 @@ def utm(lat: str, lon: str) -> str:
     terms = ("8.377318206244698e-4", "7.608527773572307e-7", "1.197645503329453e-9", "2.429170607201359e-12")
     turn = f"radians({lon} - 33)"
     slope = f"sinh(asinh(tan(radians({lat}))) - {e} * atanh({e} * sin(radians({lat}))))"
-    angles = f"{{xi: atan2({slope}, cos({turn})), eta: asinh(sin({turn}) / sqrt(pow({slope}, 2) + pow(cos({turn}), 2)))}}"
+    eta = f"asinh(sin({turn}) / sqrt(pow({slope}, 2) + pow(cos({turn}), 2)))"
+    angles = f"{{xi: atan2({slope}, cos({turn})), eta: {eta}}}"
     east = " + ".join(f"{term} * cos({2 * n} * u.xi) * sinh({2 * n} * u.eta)" for n, term in enumerate(terms, 1))
     north = " + ".join(f"{term} * sin({2 * n} * u.xi) * cosh({2 * n} * u.eta)" for n, term in enumerate(terms, 1))
     return let("u", angles, f"{{x: 500000 + {radius} * (u.eta + {east}), y: {radius} * (u.xi + {north})}}")
 
 
 def planar(a: str, b: str) -> str:
+    """The distance between two projected points."""
     return f"sqrt(pow(({a}).x - ({b}).x, 2) + pow(({a}).y - ({b}).y, 2))"
 
 
@@ -70,14 +74,17 @@ def to_segment(p: str) -> str:
 
 
 def projected(line: str) -> str:
+    """A list of positions in UTM metres."""
     return f"list_transform({line}, lambda v: {utm('v.lat', 'v.lon')})"
 
 
 def length(points: str) -> str:
+    """The length of a list of projected points."""
     return f"coalesce(list_sum([{planar(f'{points}[i]', f'{points}[i + 1]')} FOR i IN range(1, len({points}))]), 0)"
 
 
 def positioned(items: str) -> str:
+    """The entries of a list that have a usable position."""
     return f"coalesce(list_filter({items}, lambda s: NOT isnan(s.lat) AND NOT isnan(s.lon)), [])"
 
 
@@ -87,16 +94,19 @@ def half_up(numerator: str, denominator: str, places: int) -> str:
 
 
 def label(value: str, places: int) -> str:
+    """A number as text with fixed decimals."""
     return f"round(({value})::DECIMAL(30, 3), {places})::VARCHAR"
 
 
 def clock(text: str) -> str:
+    """Minutes after midnight of a valid clock time, else null."""
     hour, minute = (f"try_cast(split_part({text}, ':', {part}) AS INT)" for part in (1, 2))
     valid = f"regexp_full_match({text}, '[0-9]{{1,2}}:[0-9]{{1,2}}') AND {hour} < 24 AND {minute} < 60"
     return f"CASE WHEN {valid} THEN {hour} * 60 + {minute} END"
 
 
 def instant(text: str) -> str:
+    """An ISO 8601 date and time in UTC, else null."""
     local = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
     return (
         f"CASE WHEN regexp_full_match({text}, '{local}') THEN try_cast({text} AS TIMESTAMP)"
@@ -106,6 +116,7 @@ def instant(text: str) -> str:
 
 
 def snapped(degrees: str) -> str:
+    """The index of the nearest node of the density grid; ties go to even."""
     steps = f"({degrees} / 0.005e0)"
     return f"(CASE WHEN {steps} - floor({steps}) = 0.5 THEN 2 * round({steps} / 2) ELSE round({steps}) END)::INT"
 
@@ -137,10 +148,12 @@ def count_on_day(table: str) -> str:
 
 
 def days_of(*tables: str) -> str:
+    """The days on which any of the tables has rows."""
     return "(" + " UNION ".join(f"SELECT DISTINCT run_date FROM {table}" for table in tables) + ")"
 
 
 def calendar_of(*tables: str) -> str:
+    """Every day from the tables' first to their last."""
     span = "generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)"
     return f"(SELECT unnest({span})::DATE AS run_date FROM {days_of(*tables)})"
 
@@ -182,7 +195,8 @@ SUBQUERIES = {
         FROM clean_orders""",
     "day_hotspots": f"""
         SELECT *, {utm("centroid_lat", "centroid_lon")} AS center
-        FROM (SELECT run_date, district, sum(n)::BIGINT AS order_count, avg(lat) AS centroid_lat, avg(lon) AS centroid_lon
+        FROM (SELECT run_date, district, sum(n)::BIGINT AS order_count, avg(lat) AS centroid_lat,
+                     avg(lon) AS centroid_lon
               FROM (SELECT run_date, district, lat, lon, count(*) AS n FROM clean_orders GROUP BY ALL) GROUP BY ALL)""",
     "density_cells": f"""
         SELECT run_date, {snapped("lat")} AS lat_index, {snapped("lon")} AS lon_index, count(*) AS delivery_count
@@ -228,7 +242,8 @@ SUBQUERIES = {
     "current_plans": """
         FROM saved_plans WHERE driver_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY run_date, driver_id ORDER BY saved_at DESC, plan_id DESC) = 1""",
-    "planned_stops": "SELECT DISTINCT run_date, s.order_id FROM (SELECT run_date, unnest(stops) AS s FROM current_plans)",
+    "planned_stops": """
+        SELECT DISTINCT run_date, s.order_id FROM (SELECT run_date, unnest(stops) AS s FROM current_plans)""",
     "plan_nodes": f"""
         SELECT plan_id, run_date, driver_id, node::INT AS node, node > len(kept) AS is_return,
                kept[node].order_id AS order_id, coalesce(kept[node].lat, {CENTER[0]}) AS lat,
@@ -242,10 +257,12 @@ SUBQUERIES = {
         WINDOW so_far AS (PARTITION BY plan_id ORDER BY leg_no)""",
     "day_kpis": f"""
         SELECT run_date, total_orders, coalesce(drivers, 0) AS active_drivers,
-               {half_up("metres", "1000 * measured", 2)} AS avg_route_km, {half_up("metres", "1000", 2)} AS total_km_driven,
+               {half_up("metres", "1000 * measured", 2)} AS avg_route_km,
+               {half_up("metres", "1000", 2)} AS total_km_driven,
                {half_up("total_orders", "drivers", 1)} AS avg_orders_per_driver
         FROM (SELECT run_date, count(*) AS total_orders FROM loaded_orders GROUP BY ALL)
-        LEFT JOIN (SELECT run_date, count(*) AS drivers, count(total_distance_m) AS measured, sum(total_distance_m) AS metres
+        LEFT JOIN (SELECT run_date, count(*) AS drivers, count(total_distance_m) AS measured,
+                          sum(total_distance_m) AS metres
                    FROM current_plans GROUP BY ALL) USING (run_date)""",
     "first_visits": """
         SELECT o.*, driver_id, scanned_at, scan_id
@@ -267,7 +284,8 @@ SUBQUERIES = {
                           THEN (document -> '$.coordinates[0]')::DOUBLE[][] END AS corners
               FROM service_zones)""",
     "road_entries": """
-        SELECT run_date, extract_id, place, e.id AS road_id, e.tags.highway AS road_type, e.tags.maxspeed AS maxspeed_raw,
+        SELECT run_date, extract_id, place, e.id AS road_id, e.tags.highway AS road_type,
+               e.tags.maxspeed AS maxspeed_raw,
                e.tags.name AS road_name, e.tags.oneway AS is_oneway, e.geometry AS geometry_nodes,
                CASE WHEN regexp_full_match(maxspeed_raw, '[0-9]+') THEN try_cast(maxspeed_raw AS INT)
                     WHEN contains(maxspeed_raw, 'mph')
@@ -282,7 +300,8 @@ SUBQUERIES = {
         FROM (SELECT road_id, min(run_date) OVER (PARTITION BY road_id) AS first_seen, run_date AS last_seen, road_type,
                      is_oneway, speed_kmh, {positioned("geometry_nodes")} AS vertices
               FROM road_entries WHERE road_id IS NOT NULL
-              QUALIFY row_number() OVER (PARTITION BY road_id ORDER BY run_date DESC, extract_id DESC, place DESC) = 1)""",
+              QUALIFY row_number() OVER (PARTITION BY road_id
+                                         ORDER BY run_date DESC, extract_id DESC, place DESC) = 1)""",
 }
 
 

@@ -14,7 +14,11 @@ from kerbside.sources.inputs import Inputs
 
 
 def orders_near_center(
-    spark: SparkSession, data_dir: str, lat: float = CITY_CENTER.lat, lon: float = CITY_CENTER.lon, radius_m: float = 5000.0
+    spark: SparkSession,
+    data_dir: str,
+    lat: float = CITY_CENTER.lat,
+    lon: float = CITY_CENTER.lon,
+    radius_m: float = 5000.0,
 ) -> DataFrame:
     """All loaded orders within a radius of a point, nearest first."""
     return radius.orders_within(loaded_orders(Inputs(spark, data_dir).orders), Position(lat, lon), radius_m)
@@ -98,7 +102,8 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and 0.1 degree cell, the load to deliver against the available vehicle capacity."""
     inputs = Inputs(spark, data_dir)
-    return density.supply_and_demand(order_terms(clean_orders(inputs.orders)), vehicles(available_drivers(inputs.drivers)))
+    orders, fleet = order_terms(clean_orders(inputs.orders)), vehicles(available_drivers(inputs.drivers))
+    return density.supply_and_demand(orders, fleet)
 
 
 def demand_clusters(spark: SparkSession, data_dir: str, radius_m: float = 200.0, min_orders: int = 10) -> DataFrame:

@@ -33,7 +33,8 @@ NEAREST_AVAILABLE_DRIVERS = statement(f"""
           FROM clean_orders o JOIN available_reports d USING (run_date) QUALIFY driver_rank <= 5)""")
 
 NEAREST_DEPOT_ASSIGNMENT = statement(f"""
-    SELECT run_date, order_id, best.depot_id, floor(best.metres)::BIGINT AS distance_m, 2 * distance_m <= 50000 AS in_reach
+    SELECT run_date, order_id, best.depot_id, floor(best.metres)::BIGINT AS distance_m,
+           2 * distance_m <= 50000 AS in_reach
     FROM (SELECT *, (SELECT min({{metres: {haversine(*_BETWEEN_O_AND_D)}, depot_id: depot_id}}) FROM depots d) AS best
           FROM clean_orders o)""")
 
@@ -54,7 +55,8 @@ ORDER_ZONE_ASSIGNMENT = statement(
 ZONE_DAILY_DEMAND = statement(
     f"""
     SELECT run_date, zone_id, count(*) FILTER (is_order) AS order_count,
-           count(*) FILTER (priority = 'high') AS high_priority_orders, count(*) FILTER (NOT is_order) AS available_drivers,
+           count(*) FILTER (priority = 'high') AS high_priority_orders,
+           count(*) FILTER (NOT is_order) AS available_drivers,
            order_count / nullif(available_drivers, 0) AS orders_per_driver
     FROM (SELECT zone_id, unnest((SELECT list(run_date) FROM {days_of("bronze_orders", "bronze_drivers")})) AS run_date
           FROM zone_rings WHERE ring IS NOT NULL)
@@ -105,7 +107,8 @@ DISTRICT_POINT_SETS = statement("""
           FROM clean_orders GROUP BY run_date, district)""")
 
 DENSITY_GRID = statement("""
-    SELECT run_date, lat_index, lon_index, lat_index * 0.005e0 AS cell_lat, lon_index * 0.005e0 AS cell_lon, delivery_count,
+    SELECT run_date, lat_index, lon_index, lat_index * 0.005e0 AS cell_lat, lon_index * 0.005e0 AS cell_lon,
+           delivery_count,
            row_number() OVER (PARTITION BY run_date ORDER BY delivery_count DESC, lat_index, lon_index) AS day_rank
     FROM density_cells""")
 

@@ -1,11 +1,16 @@
 """Reading the JSON files that outside senders have uploaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.days import days_in
-from kerbside.plans.uploads import accept_uploads, store_uploaded_routes
+from kerbside.operators.keyed import tally, union_all
+from kerbside.plans.uploads import accept_uploads, land_uploads, store_uploaded_routes
+from kerbside.session import concurrently
 from kerbside.sources.inputs import Inputs
-from kerbside.sources.lake import Lake
+from kerbside.sources.lake import BRONZE_SCHEMAS, Lake
 from kerbside.sources.uploads import count_records
 
 
@@ -36,6 +41,19 @@ def route_files_read(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return lake.uploaded_routes.read()
 
 
+def upload_landing(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Land the uploaded orders, drivers and roads as bronze data; count each day's records and rejected files."""
+    files, lake = Inputs(spark, data_dir).uploads, lake or Lake.temporary(spark)
+    days = days_in(files)
+
+    def land(dataset: str) -> DataFrame:
+        landed = land_uploads(lake, dataset, files, days, source=str(data_dir)).drop("source")
+        rejected = lake.rejected_uploads(dataset).read().select("run_date", F.lit(1).alias("rejected_files"))
+        return union_all(landed, rejected).withColumn("dataset", F.lit(dataset))
+
+    return tally(["dataset", "run_date"], *concurrently(spark, *(partial(land, dataset) for dataset in BRONZE_SCHEMAS)))
+
+
 def _accept(spark: SparkSession, data_dir: str, dataset: str, lake: Lake | None) -> DataFrame:
     files = Inputs(spark, data_dir).uploads
     return accept_uploads(lake or Lake.temporary(spark), dataset, files, days_in(files))

@@ -31,7 +31,8 @@ UPLOAD_RECORD_COUNTS = f"""
            CASE WHEN document IS NULL THEN 'unreadable' WHEN json_type(document) = 'ARRAY' THEN 'array'
                 WHEN json_type(document, '$.elements') = 'ARRAY' THEN 'elements' ELSE 'other' END AS shape,
            (CASE shape WHEN 'array' THEN json_array_length(document)
-                       WHEN 'elements' THEN json_array_length(document, '$.elements') ELSE 0 END)::BIGINT AS record_count,
+                       WHEN 'elements' THEN json_array_length(document, '$.elements')
+                       ELSE 0 END)::BIGINT AS record_count,
            coalesce(strlen(body), 0) AS body_bytes
     FROM {_DOCUMENTS}"""
 
@@ -49,7 +50,8 @@ DRIVER_FILES_READ = _records(
 
 ROAD_FILES_READ = _records(
     "roads",
-    f"""{_number("id", "BIGINT")} AS road_id, r ->> '$.tags.highway' AS road_type, r ->> '$.tags.maxspeed' AS maxspeed_raw,
+    f"""{_number("id", "BIGINT")} AS road_id, r ->> '$.tags.highway' AS road_type,
+        r ->> '$.tags.maxspeed' AS maxspeed_raw,
         r ->> '$.tags.name' AS road_name, r ->> '$.tags.oneway' AS is_oneway,
         coalesce(list_sort(json_keys(r, '$.tags')), []) AS tag_names,
         {_list("geometry", f"{{lon: {_LON}, lat: {_LAT}}}")} AS geometry_nodes""",
@@ -60,6 +62,18 @@ _STOP = f"{{order_id: e ->> 'order_id', lat: {_LAT}, lon: {_LON}, sequence: {_nu
 
 ROUTE_FILES_READ = _records(
     "routes",
-    f"""{_text("driver_id")}, {_list("stops", _STOP)} AS stops, {_number("total_distance_m", "BIGINT")} AS total_distance_m,
+    f"""{_text("driver_id")}, {_list("stops", _STOP)} AS stops,
+        {_number("total_distance_m", "BIGINT")} AS total_distance_m,
         {_number("total_distance_km")} AS total_distance_km""",
 )
+
+UPLOAD_LANDING = f"""
+    SELECT dataset, run_date, coalesce(sum(len(entries)) FILTER (is_usable), 0)::BIGINT AS record_count,
+           count(upload_id) FILTER (is_usable IS NOT TRUE) AS rejected_files
+    FROM (SELECT DISTINCT unnest(['orders', 'drivers', 'roads']) AS dataset, run_date FROM raw_uploads)
+    LEFT JOIN (SELECT *, CASE WHEN dataset = 'roads' THEN document -> '$.elements' ELSE document END AS listed,
+                      json_extract(listed, '$[*]') AS entries,
+                      json_type(listed) = 'ARRAY'
+                      AND len([e FOR e IN entries IF json_type(e) = 'OBJECT']) = len(entries) AS is_usable
+               FROM {_DOCUMENTS}) USING (dataset, run_date)
+    GROUP BY dataset, run_date"""

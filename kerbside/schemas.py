@@ -1,5 +1,10 @@
 """The declared schema of every stored dataset, as Spark DDL. Nothing is ever inferred."""
 
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 LINE = "array<struct<lon:double,lat:double>>"
 STOPS = "array<struct<order_id:string,lat:double,lon:double,sequence:int>>"
 ROAD_TAGS = "struct<highway:string,maxspeed:string,name:string,oneway:string>"
@@ -88,3 +93,20 @@ DAILY_KPIS = (
     "run_date date, total_orders bigint, active_drivers bigint, avg_route_km double, total_km_driven double, "
     "avg_orders_per_driver double"
 )
+
+
+@cache
+def parse_schema(schema: str) -> StructType:
+    """A DDL schema as a type. The result is shared, so it must not be changed."""
+    return StructType.fromDDL(schema)
+
+
+def column_names(schema: str) -> list[str]:
+    """The columns of a DDL schema, in order."""
+    return list(parse_schema(schema).names)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in parse_schema(schema))
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

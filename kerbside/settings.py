@@ -20,9 +20,6 @@ class Box:
     west: float
     east: float
 
-    def widened(self, margin: float) -> "Box":
-        return Box(self.south - margin, self.north + margin, self.west - margin, self.east + margin)
-
 
 @dataclass(frozen=True)
 class TravelRules:

@@ -46,7 +46,8 @@ class Database:
         Each task inserts in one transaction. If an executor is lost between that commit and its report, the
         retry inserts the rows again, so the result is counted and the table rewritten if it is off.
         """
-        rows = materialize(rows.withColumn(SLICE_COLUMN, F.pmod(F.hash(key), F.lit(SLICES))).repartition(self.connections, key))
+        sliced = rows.withColumn(SLICE_COLUMN, F.pmod(F.hash(key), F.lit(SLICES)))
+        rows = materialize(sliced).coalesce(self.connections)
         settings = {"batchsize": str(INSERT_BATCH_ROWS), "truncate": "true"} | self.options
         for _ in range(WRITE_ATTEMPTS):
             rows.write.jdbc(self.url, table, "overwrite", settings)

@@ -5,30 +5,19 @@ import uuid
 from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from kerbside.days import Days, as_days, days_in, on_days
 from kerbside.operators.keyed import first_per_key
+from kerbside.schemas import column_names, empty_frame, parse_schema
 from kerbside.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 
-def column_names(schema: str) -> list[str]:
-    """The columns of a schema that is given as DDL."""
-    return list(_parsed(schema).names)
-
-
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in _parsed(schema))
-    return spark.sql(f"SELECT {nulls} WHERE false")
-
-
 def grouped_by_day(rows: DataFrame, days: Days) -> DataFrame:
     """Prepare shuffled rows for being written by day, so that not every task writes a small file for every day.
 
@@ -43,6 +32,7 @@ def day_folders(folder: Folder) -> dict[date, str]:
 
 
 def warn_of_missing_days(table: str, wanted: list[date], stored: Container[date]) -> None:
+    """Log one warning that names the wanted days that are not stored."""
     if missing := [str(day) for day in wanted if day not in stored]:
         log.warning("%s has nothing for %s", table, ", ".join(missing))
 
@@ -72,7 +62,7 @@ class DayTable:
             return empty_frame(spark, schema)
         if len(paths) == len(stored):
             paths = [self.folder.uri]
-        declared, reader = _parsed(schema), spark.read.format(self.format).option("basePath", self.folder.uri)
+        declared, reader = parse_schema(schema), spark.read.format(self.format).option("basePath", self.folder.uri)
         if self.format == "json":
             rows = reader.schema(_numbers_as_text(declared)).load(paths)
             return rows.select([F.col(field.name).try_cast(field.dataType) for field in declared])
@@ -104,6 +94,7 @@ class DayLog:
     schema: str
 
     def append(self, rows: DataFrame) -> None:
+        """Record new figures for some days."""
         entry = rows.select(*column_names(self.schema), F.current_timestamp().alias("recorded_at"))
         entry.coalesce(1).write.parquet((self.folder / f"entry={uuid.uuid4().hex}").uri)
 
@@ -119,11 +110,6 @@ class DayLog:
         return first_per_key(self.history(), ["run_date"], [F.desc("recorded_at")]).drop("recorded_at")
 
 
-@cache
-def _parsed(schema: str) -> StructType:
-    return StructType.fromDDL(schema)
-
-
 def _numbers_as_text(schema: StructType) -> StructType:
     """Spark reads a quoted JSON number as null, so top-level numbers are read as text and then cast."""
     return StructType(

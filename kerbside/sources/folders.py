@@ -33,6 +33,7 @@ class Folder:
         files.deleteOnExit(path)
 
     def read_json(self, name: str):
+        """The content of a small JSON file in this folder."""
         files, path = (self / name)._resolve()
         stream = files.open(path)
         try:

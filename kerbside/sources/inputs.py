@@ -78,6 +78,7 @@ class Inputs:
         return self._read("depots")
 
     def path(self, table: str) -> str:
+        """Where a table lies."""
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
     def _read(self, table: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from kerbside import schemas
 from kerbside.days import Days, as_days, on_days
-from kerbside.sources.day_table import column_names, day_folders, empty_frame, grouped_by_day, warn_of_missing_days
+from kerbside.schemas import column_names, empty_frame
+from kerbside.sources.day_table import day_folders, grouped_by_day, warn_of_missing_days
 from kerbside.sources.folders import Folder
 
 TABLES = {
@@ -36,6 +37,7 @@ class Release:
     parts: dict[str, dict[str, list[str]]]
 
     def has(self, table: str) -> bool:
+        """Whether a table has ever been written."""
         return bool(self.parts[table])
 
     def read(self, table: str, days: Days | None = None) -> DataFrame:
@@ -97,6 +99,7 @@ class ServingStore:
         return Release(self.root, int(newest.split(".")[0]), (self.root / "releases").read_json(newest))
 
     def read(self, table: str, days: Days | None = None) -> DataFrame:
+        """A table of the newest release, or only the given days of it."""
         return self.current().read(table, days)
 
     @contextmanager

@@ -11,9 +11,9 @@ from kerbside.days import Days, as_days
 from kerbside.functions.formats import parse_document
 from kerbside.functions.geometry import point
 from kerbside.functions.numbers import parse_double, parse_whole
-from kerbside.schemas import UPLOADS
+from kerbside.schemas import UPLOADS, empty_frame
 from kerbside.settings import AVAILABLE
-from kerbside.sources.day_table import empty_frame, warn_of_missing_days
+from kerbside.sources.day_table import warn_of_missing_days
 from kerbside.sources.folders import Folder
 
 # The declared record of each dataset. Numbers are declared as text because senders quote some of them.

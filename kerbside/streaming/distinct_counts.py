@@ -1,11 +1,26 @@
-"""Exact distinct counts on a stream, where Spark has no ``count_distinct``."""
+"""Exact deduplication and distinct counts on a stream, where Spark has no ``count_distinct``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that arrive close together, in the same task.
+
+    A stream's ``dropDuplicates`` shuffles every row to its state, so a row that is sent millions of times would
+    swamp one task. This does for it what partial aggregation does in a batch.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)
+
+
 def running_distinct_counts(stream: DataFrame, keys: Sequence[str], **counted: Column) -> DataFrame:
     """Per key, the number of distinct non-null values of each named expression.
 
@@ -13,9 +28,9 @@ def running_distinct_counts(stream: DataFrame, keys: Sequence[str], **counted: C
     spread over all tasks, where a set per key would grow in one.
     """
     values = F.array(*(value.cast("string") for value in counted.values()))
+    occurrences = stream.select(*keys, F.posexplode(values).alias("measure", "value")).dropna(subset="value")
     return (
-        stream.select(*keys, F.posexplode(values).alias("measure", "value"))
-        .where(F.col("value").isNotNull())
+        without_nearby_copies(occurrences)
         .dropDuplicates()
         .groupBy(*keys)
         .agg(*(F.count_if(F.col("measure") == index).alias(name) for index, name in enumerate(counted)))

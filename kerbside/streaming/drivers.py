@@ -26,11 +26,12 @@ RUN_PIECES = (
 
 def positions(pings: DataFrame, root: str) -> LiveJob:
     """Every driver's latest fix and status. An older fix that arrives later never replaces a newer one."""
+    fix = F.struct("ping_id", "pinged_at", "lat", "lon", "status")
     latest = (
         tracking.usable_pings(pings)
         .fillna({"status": AVAILABLE})
         .groupBy("driver_id")
-        .agg(F.max_by(F.struct("ping_id", "pinged_at", "lat", "lon", "status"), F.struct(*tracking.FIX_ORDER)).alias("fix"))
+        .agg(F.max_by(fix, F.struct(*tracking.FIX_ORDER)).alias("fix"))
     )
     return LiveJob.upserting(latest.select("driver_id", "fix.*"), root, ("driver_id",))
 

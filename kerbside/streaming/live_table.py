@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.sources.day_table import column_names, empty_frame
+from kerbside.schemas import column_names, empty_frame
 from kerbside.sources.folders import Folder
 
 BATCHES_PER_SNAPSHOT = 100

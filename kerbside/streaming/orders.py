@@ -9,7 +9,7 @@ from kerbside.operators.keyed import first_per_key, union_all
 from kerbside.operators.orders import ORDER_KEY, preferred_copy_first, usable_orders
 from kerbside.operators.reports import DELIVERED
 from kerbside.sources.folders import Folder
-from kerbside.streaming.distinct_counts import running_distinct_counts
+from kerbside.streaming.distinct_counts import running_distinct_counts, without_nearby_copies
 from kerbside.streaming.live_table import LiveJob, LiveTable
 
 
@@ -50,11 +50,8 @@ def order_tracking(raw_orders: DataFrame, scans: DataFrame, root: str) -> LiveJo
     Both streams feed one aggregation rather than a join, so the state of an order has a fixed size.
     """
     announced = usable_orders(raw_orders).select(*ORDER_KEY, F.lit(True).alias("is_order"))
-    scanned = (
-        scans.where(F.col("order_id").isNotNull())
-        .select(*ORDER_KEY, "scan_id", "scanned_at", "driver_id", "outcome")
-        .dropDuplicates(["scan_id"])
-    )
+    identified = scans.dropna(subset="order_id").select(*ORDER_KEY, "scan_id", "scanned_at", "driver_id", "outcome")
+    scanned = without_nearby_copies(identified).dropDuplicates(["scan_id"])
     delivery = F.when(F.col("outcome") == DELIVERED, F.struct("scanned_at", "scan_id", "driver_id"))
     undelivered = F.when(F.col("scan_count") > 0, "attempted").otherwise("open")
     states = (

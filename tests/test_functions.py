@@ -81,6 +81,24 @@ def test_sql_functions_agree_with_the_column_expressions(spark, pairs):
         assert in_sql == pytest.approx(in_python, abs=1e-7), call
 
 
+def test_sql_functions_on_lines(spark):
+    register_spatial_functions(spark)
+    lines = [line((31.1, 30.06), (31.4, 30.06), (31.4, 30.06), (31.4, 30.2)), line((31.24, 30.07)), None]
+    probe, projected = geodesy.to_utm(30.07, 31.24), geodesy.line_to_utm("value")
+    to_segments = F.transform(
+        geometry.segment_ends(projected), lambda segment: geometry.distance_to_segment(probe["x"], probe["y"], segment)
+    )
+
+    def in_sql(call: str) -> list:
+        return evaluate(spark, lambda _: F.expr(call), LINE, lines)
+
+    [length] = evaluate(spark, lambda _: geometry.line_length(projected), LINE, lines[:1])
+    [distance] = evaluate(spark, lambda _: F.array_min(to_segments), LINE, lines[:1])
+    assert in_sql("line_length_m(value)") == pytest.approx([length, 0, None])
+    assert in_sql("line_distance_m(value, 30.07, 31.24)") == pytest.approx([distance, 0, None], abs=1e-6)
+    assert in_sql("line_wkt(value)") == evaluate(spark, formats.line_to_wkt, LINE, lines)
+
+
 def test_box_around_holds_the_whole_circle():
     box = geodesy.box_around(Position(30.0, 31.0), 5000)
     for edge in ((box.south, 31.0), (box.north, 31.0), (30.0, box.west), (30.0, box.east)):

@@ -60,7 +60,7 @@ def test_a_hot_key_is_split_even_when_the_table_was_just_grouped(spark, skewed):
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_within_its_limit(skewed, limit, join):
-    table = keyed.broadcast_if_small(skewed.select("key").distinct(), F.lit(16), limit)
+    table = keyed.broadcast_if_small(skewed.select("key").distinct(), limit=limit)
     assert join in final_plan(skewed.join(table, "key"))
 
 
