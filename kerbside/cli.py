@@ -15,11 +15,12 @@ from kerbside.operators.spatial.zones import valid_zones
 from kerbside.plans import bronze, gold, routes, serving, silver
 from kerbside.plans.analyst_sql import run_sql, serving_tables
 from kerbside.plans.daily import DailyRun
+from kerbside.plans.dashboard import PAGES, Dashboard
 from kerbside.plans.database_export import export_tables, summarize_export
 from kerbside.plans.uploads import land_uploads
 from kerbside.queries.catalog import all_queries
 from kerbside.session import build_session, local_session
-from kerbside.settings import CITY_CENTER, GATE_LIMITS, Position
+from kerbside.settings import CITY_CENTER, GATE_LIMITS, TRAVEL_RULES, GateLimits, Position, TravelRules
 from kerbside.sources.database import Database
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.lake import BRONZE_SCHEMAS, Lake
@@ -45,7 +46,9 @@ LIVE_JOBS = {
 
 def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the days from the input tables all the way to the serving tables."""
-    run = DailyRun(Lake(spark, args.lake), Inputs(spark, args.inputs), args.days, args.run_id, args.depot)
+    lake, inputs = Lake(spark, args.lake), Inputs(spark, args.inputs)
+    limits = GateLimits(min_road_elements=args.min_roads, max_drop_percent=args.max_drop)
+    run = DailyRun(lake, inputs, args.days, args.run_id, args.depot, limits, args.travel)
     log.info("Starting the run %s; pass that as --run-id to resume it", run.run_id)
     _deliver(run.run().summary().orderBy("run_date"), args)
     _fail_on(run.failed_days(), "volume or drop rate")
@@ -53,8 +56,8 @@ def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the days' orders, drivers and roads from the input tables and check their volumes."""
-    inputs = Inputs(spark, args.inputs)
-    volumes = bronze.ingest(Lake(spark, args.lake), args.days, inputs.feeds, inputs.manifests, args.inputs)
+    inputs, limits = Inputs(spark, args.inputs), GateLimits(min_road_elements=args.min_roads)
+    volumes = bronze.ingest(Lake(spark, args.lake), args.days, inputs.feeds, inputs.manifests, args.inputs, limits)
     _deliver(volumes.orderBy("run_date"), args)
     gates.enforce("volume", volumes)
 
@@ -91,7 +94,7 @@ def run_process(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_plan_routes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Plan the gold orders on the landed drivers."""
     lake = Lake(spark, args.lake)
-    routes.build_routes(lake, args.days, lake.bronze("drivers").read(args.days), args.depot)
+    routes.build_routes(lake, args.days, lake.bronze("drivers").read(args.days), args.depot, args.travel)
 
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +120,11 @@ def run_export(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(summarize_export(database), args)
 
 
+def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Get the data of a dashboard page from the serving tables."""
+    _deliver(PAGES[args.page](Dashboard(Lake(spark, args.lake).serving.current(), args.days)), args)
+
+
 def run_statement(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the serving tables."""
     _deliver(run_sql(spark, serving_tables(Lake(spark, args.lake).serving), args.statement, dict(args.set)), args)
@@ -138,7 +146,9 @@ def run_live(spark: SparkSession, args: argparse.Namespace) -> None:
             return valid_zones(spark.read.schema(schemas.ZONES).parquet(args.zones))
         return file_stream(spark, getattr(args, name), STREAMS[name])
 
-    define(*map(source, needs), args.root).start(args.every).awaitTermination()
+    job = define(*map(source, needs), args.root)
+    job.start(args.every).awaitTermination()
+    _deliver(job.result(), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -151,6 +161,9 @@ def build_parser() -> argparse.ArgumentParser:
         "inputs": {"required": True, "help": "the folder of the input tables"},
         "days": {"required": True, "type": _days, "help": "such as 2025-03-03,2025-03-10..2025-03-16"},
         "depot": {"type": _position, "default": CITY_CENTER, "metavar": "LAT,LON"},
+        "travel": {"type": _travel_rules, "default": TRAVEL_RULES, "metavar": "KMH,SERVICE_MIN,MAX_WAIT_MIN"},
+        "min-roads": {"type": int, "default": GATE_LIMITS.min_road_elements, "help": "a day needs more than this"},
+        "max-drop": {"type": float, "default": GATE_LIMITS.max_drop_percent, "metavar": "PERCENT"},
         "set": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"},
         "output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     }
@@ -162,26 +175,27 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", **shared[option])
         return sub
 
-    command("daily", run_daily, "lake", "inputs", "days", "depot", "output").add_argument("--run-id")
-    command("ingest", run_ingest, "lake", "inputs", "days", "output")
+    daily = command("daily", run_daily, "lake", "inputs", "days", "min-roads", "max-drop", "depot", "travel", "output")
+    daily.add_argument("--run-id", help="resume the run that was started under this id")
+    command("ingest", run_ingest, "lake", "inputs", "days", "min-roads", "output")
     land_files = command("land-files", run_land_files, "lake", "days", "output")
     land_files.add_argument("dataset", choices=BRONZE_SCHEMAS)
     land_files.add_argument("folder")
-    clean = command("clean-orders", run_clean_orders, "lake", "days")
-    clean.add_argument("--max-drop", type=float, default=GATE_LIMITS.max_drop_percent, metavar="PERCENT")
+    command("clean-orders", run_clean_orders, "lake", "days", "max-drop")
     command("clean-roads", run_clean_roads, "lake", "days")
     command("gold", run_gold, "lake", "days")
     command("process", run_process, "lake", "days", "output")
-    command("plan-routes", run_plan_routes, "lake", "days", "depot")
+    command("plan-routes", run_plan_routes, "lake", "days", "depot", "travel")
     command("load", run_load, "lake", "days", "depot", "output")
     backfill = command("backfill", run_backfill, "lake")
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
     command("withdraw", run_withdraw, "lake", "days")
     command("export", run_export, "lake", "output").add_argument("url", help="a JDBC URL")
+    command("report", run_report, "lake", "days", "output").add_argument("page", choices=PAGES)
     command("sql", run_statement, "lake", "set", "output").add_argument("statement")
     command("query", run_query, "inputs", "set", "output").add_argument("name", choices=all_queries(), metavar="NAME")
-    live = command("live", run_live)
+    live = command("live", run_live, "output")
     live.add_argument("job", choices=LIVE_JOBS)
     live.add_argument("--root", required=True, help="the folder of the job's table and checkpoint")
     live.add_argument("--every", help="an interval such as '1 minute'; without it the job stops when caught up")
@@ -229,6 +243,10 @@ def _position(text: str) -> Position:
     return Position(*map(float, text.split(",")))
 
 
+def _travel_rules(text: str) -> TravelRules:
+    return TravelRules(*map(int, text.split(",")))
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """A value is read as JSON if it can be, so that numbers are numbers; otherwise it is text."""
     name, value = text.split("=", 1)

@@ -12,6 +12,7 @@ from kerbside.sources.lake import Lake
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared", numbered=False)),
         # An awkward zone on purpose: no result may depend on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -52,6 +52,12 @@ def rows(result: DataFrame) -> list[dict]:
     return [{name: _naive(value) for name, value in row.items()} for row in result.toArrow().to_pylist()]
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def by(result: DataFrame | list[dict], *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     records = rows(result) if isinstance(result, DataFrame) else result

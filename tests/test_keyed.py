@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.operators import keyed
 from kerbside.operators.components import connected_components
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows
-
-
-def final_plan(result) -> str:
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_same_rows, final_plan, frame, rows
 
 
 @contextmanager

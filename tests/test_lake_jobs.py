@@ -62,6 +62,14 @@ def test_only_the_given_days_are_replaced(spark, lake, layer):
     assert all(f"run_date={DAY}" in path for path in table.read(DAY).inputFiles())
 
 
+def test_every_landing_is_kept_on_record_and_the_last_one_counts(spark, lake):
+    for source, records in (("first", [order(), order()]), ("second", [order()])):
+        bronze.land_and_record(lake, "orders", frame(spark, schemas.RAW_ORDERS, records), DAY, source)
+    assert by(lake.landings("orders").history(), "source", "record_count").keys() == {("first", 2), ("second", 1)}
+    assert rows(lake.landings("orders").read()) == [{"run_date": DAY, "source": "second", "record_count": 1}]
+    assert lake.landings("drivers").read().count() == 0
+
+
 def test_a_missing_day_is_empty_and_warns(lake, caplog):
     assert lake.silver_orders.read("2025-03-12").count() == 0
     assert "has nothing for 2025-03-12" in caplog.text
@@ -171,6 +179,8 @@ def test_command_line_runs_the_stages_one_by_one(spark, inputs, lake, tmp_path,
     statement = "SELECT total_orders + :extra AS answer FROM daily_kpis"
     assert run("sql", statement, "--set", "extra=4", "--output", str(tmp_path / "answer")) == 0
     assert spark.read.parquet(str(tmp_path / "answer")).first().answer == 7
+    assert run("report", "route-map", "--days", str(DAY), "--output", str(tmp_path / "markers")) == 0
+    assert spark.read.parquet(str(tmp_path / "markers")).count() == 3
     assert main(["query", "orders_near_center", "--inputs", inputs.folder, "--set", "radius_m=3500"], spark) == 0
     assert main(["list"]) == 0
     shown = capsys.readouterr().out

@@ -17,6 +17,7 @@ from kerbside.queries import live_sql
 from kerbside.sources.folders import Folder
 from kerbside.streaming import drivers, kpis, orders
 from kerbside.streaming.arrivals import file_stream, replay
+from kerbside.streaming.distinct_counts import without_nearby_copies
 from kerbside.streaming.live_table import LiveJob, LiveTable
 from tests.support import DAY, assert_same_rows, at, day, frame, order, ping, plan, rows, scan, table, write_table, zone
 
@@ -93,6 +94,12 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, root, tmp_pa
     assert len(batches) == 3 and sorted(row.id for batch in batches for row in batch) == list(range(100))
 
 
+def test_a_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
+    flood = spark.range(50_000, numPartitions=2).selectExpr("nullif(id % 2, 0) AS value")
+    remaining = [row["value"] for row in rows(without_nearby_copies(flood))]
+    assert set(remaining) == {1, None} and len(remaining) < 20
+
+
 def test_a_better_copy_replaces_the_stored_order_and_a_worse_one_does_not(inbox, root):
     arrivals = inbox(schemas.RAW_ORDERS)
     for created_at, winner in ((None, None), ("2025-03-03T06:00:00", at(360)), ("2025-03-03T07:00:00", at(360))):

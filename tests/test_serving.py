@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from kerbside import schemas
 from kerbside.days import days_frame
 from kerbside.operators import reports
-from kerbside.operators.fleet import clean_drivers, final_fleet, upsert_fleet
+from kerbside.operators.fleet import clean_drivers, final_fleet, upsert_fleet, vehicle_history
 from kerbside.operators.orders import clean_orders
 from kerbside.operators.routing.saved_plans import current_plans, to_serving_routes, unassigned_orders, with_stops
 from kerbside.plans import serving
 from kerbside.plans.analyst_sql import run_sql, serving_tables
+from kerbside.plans.dashboard import PAGES, Dashboard
 from kerbside.plans.database_export import export_tables, summarize_export
 from kerbside.sources.database import Database
 from tests.support import DAY, NAN, at, by, day, frame, order, plan, report, rows, stop
@@ -120,6 +121,35 @@ def test_fleet_reports_keep_idle_drivers(spark):
     assert use == [(DAY, 3, 1, 2), (day(1), 3, 1, 2), (day(2), 3, 0, 3)]
 
 
+def test_dashboard_pages_show_the_chosen_day_of_one_release(lake):
+    orders = [order("A"), order("B"), order("C", district=None), order("D", run_date=day(1))]
+    plans = [plan(1, [stop("0123456789")], total_distance_m=1250), plan(2, [], driver_id="D2", run_date=day(1))]
+    load(lake, [DAY, day(1)], [report(), report("D2")], orders, plans)
+    dashboard = Dashboard(lake.serving.current(), DAY)
+    load(lake, DAY, [report("D3")], [order("E")], [plan(3, [])])
+
+    pages = {name: rows(page(dashboard)) for name, page in PAGES.items()}
+    assert {row["run_date"] for page in pages.values() for row in page} == {DAY}
+    assert by(pages["overview"], "total_orders", "avg_route_label").keys() == {(3, "1.3")}
+    assert by(pages["route-map"], "stop_label").keys() == {"Stop 1 — Order 01234567"}
+    assert by(pages["order-points"], "order_id").keys() == {"A", "B", "C"}
+    assert sum(cell["intensity"] for cell in pages["heat-map"]) == 3
+    assert by(pages["districts"], "day_rank", "district").keys() == {(1, "North"), (2, None)}
+    assert by(pages["drivers"], "driver_id", "route_km").keys() == {("D1", 1.25), ("D2", None)}
+    assert by(pages["fleet"], "total_fleet", "active_drivers").keys() == {(2, 1)}
+
+
+def test_a_spell_ends_only_when_the_vehicle_or_district_changes(spark):
+    capacities = {0: None, 1: None, 4: 30.0, 9: 30.0, 10: None}
+    reported = [report(run_date=day(offset), capacity_kg=kg, district=None) for offset, kg in capacities.items()]
+    history = vehicle_history(clean_drivers(frame(spark, schemas.RAW_DRIVERS, reported * 2)))
+    assert by(history, "valid_from", "valid_until", "capacity_kg").keys() == {
+        (day(0), day(4), None),
+        (day(4), day(10), 30.0),
+        (day(10), None, None),
+    }
+
+
 def test_unassigned_orders_look_only_at_later_current_plans(spark):
     orders = clean_orders(frame(spark, schemas.RAW_ORDERS, [order(name) for name in ("served", "draft", "later")]))
     plans = [plan(1, [stop("draft")]), plan(2, [stop("served", None, None), stop(None)])]
