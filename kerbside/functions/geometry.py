@@ -100,24 +100,23 @@ def snap_to_zero(metres: ColumnLike) -> Column:
 def line_meets_box(line: ColumnLike, box: Box) -> Column:
     """Whether a line in degrees touches the box, even with no vertex in it. A lone vertex is a point."""
 
-    def crosses(edge: Column) -> Column:
-        x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
+    def overlaps(west: Column, east: Column, south: Column, north: Column) -> Column:
+        return (west <= box.east) & (east >= box.west) & (south <= box.north) & (north >= box.south)
+
+    def crosses(ends: Column) -> Column:
+        x1, y1, x2, y2 = ends["a"]["lon"], ends["a"]["lat"], ends["b"]["lon"], ends["b"]["lat"]
         corner_sides = [
             (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
             for x in (box.west, box.east)
             for y in (box.south, box.north)
         ]
-        return (
-            (F.least(x1, x2) <= box.east)
-            & (F.greatest(x1, x2) >= box.west)
-            & (F.least(y1, y2) <= box.north)
-            & (F.greatest(y1, y2) >= box.south)
-            & (F.least(*corner_sides) <= 0)
-            & (F.greatest(*corner_sides) >= 0)
-        )
+        parts_corners = (F.least(*corner_sides) <= 0) & (F.greatest(*corner_sides) >= 0)
+        return overlaps(F.least(x1, x2), F.greatest(x1, x2), F.least(y1, y2), F.greatest(y1, y2)) & parts_corners
 
-    has_vertex_inside = F.exists(as_column(line), lambda vertex: in_box(box, vertex["lat"], vertex["lon"]))
-    return has_vertex_inside | F.exists(segment_ends(line, "lon", "lat"), crosses)
+    line = as_column(line)
+    lons, lats = line["lon"], line["lat"]
+    comes_near = overlaps(F.array_min(lons), F.array_max(lons), F.array_min(lats), F.array_max(lats))
+    return F.when(comes_near, (F.array_size(line) == 1) | F.exists(segments(line), crosses)).otherwise(False)
 
 
 def buffer_ring(x: ColumnLike, y: ColumnLike, radius: float, corners: int = BUFFER_CORNERS) -> Column:

@@ -1,7 +1,7 @@
 """Connected components of a graph of any size and diameter."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,22 +17,23 @@ EDGES_PER_BATCH = 200_000
 
 
 def connected_components(
-    edges: DataFrame, locality: Sequence[ColumnLike] = ("dst",), batch_edges: int = EDGES_PER_BATCH
+    edges: DataFrame, locality: ColumnLike = "dst", batch_edges: int = EDGES_PER_BATCH
 ) -> DataFrame:
     """``node`` and ``component``, an arbitrary one of its nodes, for the bigint edges ``src`` and ``dst``.
 
     Each task merges what its own edges connect. Nodes that several tasks saw tie those pieces together,
     which gives a much smaller graph to treat in the same way. The number of steps therefore does not grow
-    with the length of chains. ``locality`` keeps nearby edges in one task; any value gives the same groups.
+    with the length of chains. Tasks get equal ranges of ``locality``, which should keep nearby edges together;
+    any value gives the same groups.
     """
     ship_task_code()
-    edges = materialize(edges.select("src", "dst", F.hash(*map(as_column, locality)).alias("vicinity")))
+    edges = materialize(edges.select(as_column(locality).alias("locality"), "src", "dst"))
     levels, remaining = [], max(edges.count(), 1)
     while remaining:
         merge = partial(_merge_batches, salt=len(levels), batch_edges=batch_edges)
         tasks = math.ceil(remaining / batch_edges)
         # The sort makes a retried task cut the same portions, so its output fits what others have already read.
-        portions = edges.repartition(tasks, "vicinity").sortWithinPartitions("vicinity", "src", "dst")
+        portions = edges.repartitionByRange(tasks, *edges.columns).sortWithinPartitions(*edges.columns)
         roots = portions.mapInArrow(merge, "node bigint, root bigint")
         if tasks == 1:
             levels.append(roots.withColumnRenamed("root", "component"))
@@ -42,7 +43,7 @@ def connected_components(
         )
         levels.append(pieces.select("node", "component"))
         ties = pieces.select(F.explode("roots").alias("src"), F.col("component").alias("dst"))
-        edges = ties.where(F.col("src") != F.col("dst")).withColumn("vicinity", F.col("dst"))
+        edges = ties.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("locality"), "src", "dst")
         remaining = edges.count()
 
     labels = levels.pop()

@@ -1,16 +1,18 @@
 """Summaries of demand that need only a fixed amount of memory per group: sketches and a sample."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import quotient
-from kerbside.operators.keyed import number_rows
+from kerbside.operators.keyed import first_per_key, lookup
 
 # 2**14 registers give a standard error of 0.8%; the quantile ranks are off by at most 1 in 10,000.
 SKETCH_PRECISION = 14
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50_km": 0.5, "p90_km": 0.9, "p99_km": 0.99}
 
+STRATUM = ["run_date", "district"]
+
 
 def distinct_addresses(orders: DataFrame) -> DataFrame:
     """Estimated distinct positions per day, per district and overall, from one pass of HyperLogLog sketches."""
@@ -52,15 +54,31 @@ def top_addresses(orders: DataFrame, min_share: float = 0.002) -> DataFrame:
 def sample_points(orders: DataFrame, per_day: int = 200, seed: int = 0) -> DataFrame:
     """A repeatable sample of each day's orders in which every district keeps its share.
 
-    It is systematic: the day's orders are lined up by district, shuffled within each by a hash, and drawn
-    at equal steps from a hashed start. Every order has the same chance, and a district is off by at most one.
+    Each district fills its quota with its orders of the least hashes. No task passes on more than ``per_day``
+    orders of a district, so only a small part of a large table is shuffled.
     """
-    points = orders.select("order_id", "run_date", "lat", "lon", "district")
-    shuffled = ["district", F.xxhash64("order_id", F.lit(seed)), "order_id"]
-    size, drawn = F.col("size"), F.least("size", F.lit(per_day))
-    reached = F.col("place") * drawn + F.pmod(F.xxhash64("run_date", F.lit(seed)), size)
+    by_lot = [F.xxhash64("order_id", "run_date", F.lit(seed)), "order_id"]
+    candidates = first_per_key(orders.select("order_id", "lat", "lon", *STRATUM), STRATUM, by_lot, per_day)
+    ranked = candidates.withColumn("place", F.row_number().over(Window.partitionBy(*STRATUM).orderBy(*by_lot)))
     return (
-        number_rows(points, ["run_date"], shuffled, "place", total="size")
-        .where(quotient(reached, size) > quotient(reached - drawn, size))
-        .select("order_id", "run_date", "lat", "lon", (size / drawn).alias("weight"))
+        lookup(ranked, _quotas(orders, per_day, seed), STRATUM, "inner")
+        .where(F.col("place") <= F.col("quota"))
+        .select("order_id", "run_date", "lat", "lon", "weight")
     )
+
+
+def _quotas(orders: DataFrame, per_day: int, seed: int) -> DataFrame:
+    """Each district's ``quota`` of its day's sample, and the ``weight`` of a drawn order.
+
+    The day's orders are lined up by district and marked at equal steps from a hashed start. Every order thus
+    has the same chance, and a district's quota is off its exact share by less than one.
+    """
+    day = Window.partitionBy("run_date")
+    total, through_district = F.sum("count").over(day), F.sum("count").over(day.orderBy("district"))
+    drawn, start = F.least(total, F.lit(per_day)), F.pmod(F.xxhash64("run_date", F.lit(seed)), total)
+
+    def marks(orders_passed: Column) -> Column:
+        return quotient(orders_passed * drawn + start, total)
+
+    quota = marks(through_district) - marks(through_district - F.col("count"))
+    return orders.groupBy(*STRATUM).count().select(*STRATUM, quota.alias("quota"), (total / drawn).alias("weight"))

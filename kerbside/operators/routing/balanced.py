@@ -20,7 +20,7 @@ from kerbside.operators.keyed import broadcast_if_small, first_per_key, lookup,
 from kerbside.operators.orders import ORDER_KEY
 from kerbside.operators.routing.resequencing import short_tour
 from kerbside.operators.routing.savings import join_chains, nearest_first
-from kerbside.operators.spatial.cells import z_order
+from kerbside.operators.spatial.cells import metre_steps, z_order
 from kerbside.session import concurrently, materialize, stage_table
 from kerbside.settings import CITY_CENTER, LONGEST_TOUR_WEIGHT, MAX_ROUTE_M, Position
 
@@ -139,8 +139,8 @@ def _cheapest_attempt(tours: DataFrame) -> DataFrame:
 
 def _in_tiles(chains: DataFrame, depot: Position, tile_size: int) -> DataFrame:
     """Cut each attempt's chains into equal ``tiles`` along a space-filling curve, and add each one's ``tile``."""
-    # Offsets of about a metre from the depot: the curve runs through the four quadrants around it in turn.
-    curve = z_order(F.floor((F.col("head_lon") - depot.lon) * 1e5), F.floor((F.col("head_lat") - depot.lat) * 1e5))
+    # Measured from the depot, the curve runs through the four quadrants around it in turn.
+    curve = z_order(metre_steps(F.col("head_lon") - depot.lon), metre_steps(F.col("head_lat") - depot.lat))
     return (
         number_rows(chains.withColumn("curve", curve), ATTEMPT, ["curve", "chain_id"], "place", total="chains")
         .withColumn("tiles", F.ceil(F.col("chains") / tile_size))

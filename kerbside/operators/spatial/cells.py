@@ -77,6 +77,11 @@ def explode_segments(frame: DataFrame, line: str) -> DataFrame:
     return with_utm(ends, "_ends.b.lat", "_ends.b.lon", names=("x2", "y2")).drop(line, "_ends")
 
 
+def metre_steps(degrees: ColumnLike) -> Column:
+    """Degrees as a whole number of steps of about a metre, for :func:`z_order`."""
+    return F.floor(as_column(degrees) * 1e5)
+
+
 def z_order(column: Column, row: Column, bits: int = 24) -> Column:
     """Interleave the low bits of two indices, so that sorting by the result keeps neighbours together."""
 

@@ -18,7 +18,6 @@ from kerbside.session import materialize, stage_table
 from kerbside.settings import SERVICE_AREA, Box
 
 POSITION = ["lat", "lon"]
-CELLS_PER_BLOCK = 32
 
 # Two patches are compared point by point if one has at most this many; otherwise both are split four by four.
 DIRECT_COMPARISON_POINTS = 64
@@ -141,9 +140,7 @@ def _nearby_pairs(cells: DataFrame, reach: int) -> DataFrame:
 
 def _merged(cells: DataFrame, links: DataFrame) -> DataFrame:
     """The cells, with the components that the links connect made one."""
-    row, column = F.shiftright("src", 32), F.pmod("src", F.lit(2**32))
-    labels = connected_components(links, [F.floor(index / CELLS_PER_BLOCK) for index in (row, column)])
-    renamed = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    renamed = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
     relabelled = lookup(cells, renamed, ["component"]).withColumn("component", F.coalesce("merged", "component"))
     return stage_table(relabelled.drop("merged"))
 

@@ -4,7 +4,7 @@ After the first aggregation a day has at most one row per cell of the service ar
 size) however many orders it has, which is what makes the windows per day here safe.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.grids import DENSITY_CELL_DEGREES, grid_cell, snapped_cell
@@ -67,7 +67,7 @@ def hotspot_regions(orders: DataFrame, size: float = DENSITY_CELL_DEGREES, times
         .join(hot.select(*DAY_CELL, F.col("node").alias("dst")), DAY_CELL)
     )
     return (
-        hot.join(connected_components(touching, ["run_date"]), "node", "left")
+        hot.join(connected_components(touching), "node", "left")
         .groupBy("run_date", F.coalesce("component", "node").alias("region"))
         .agg(
             F.min_by("lat_index", "node").alias("lat_index"),
@@ -92,7 +92,7 @@ def supply_and_demand(orders: DataFrame, vehicles: DataFrame) -> DataFrame:
     ).withColumn("shortfall", F.greatest(F.col("demand") - F.col("capacity"), F.lit(0)))
 
 
-def _stepped_cell() -> list:
+def _stepped_cell() -> list[Column]:
     return [
         (F.col("lat_index") + F.col("row_step")).alias("lat_index"),
         (F.col("lon_index") + F.col("column_step")).alias("lon_index"),

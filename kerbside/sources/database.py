@@ -1,5 +1,6 @@
 """A relational database, reached over JDBC."""
 
+import math
 import uuid
 from dataclasses import dataclass, field
 
@@ -43,10 +44,13 @@ class Database:
     def replace_table(self, table: str, rows: DataFrame, key: str) -> None:
         """Replace a table's rows. It is truncated where the database can, which keeps its indexes and grants.
 
+        NaN and infinity become null, because most databases have no such numbers.
+
         Each task inserts in one transaction. If an executor is lost between that commit and its report, the
         retry inserts the rows again, so the result is counted and the table rewritten if it is off.
         """
-        sliced = rows.withColumn(SLICE_COLUMN, F.pmod(F.hash(key), F.lit(SLICES)))
+        finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+        sliced = rows.withColumns(finite | {SLICE_COLUMN: F.pmod(F.hash(key), F.lit(SLICES))})
         rows = materialize(sliced).coalesce(self.connections)
         settings = {"batchsize": str(INSERT_BATCH_ROWS), "truncate": "true"} | self.options
         for _ in range(WRITE_ATTEMPTS):

@@ -27,4 +27,4 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BA
         path, rows_per_file = f"{scratch_folder(spark)}/arrivals", math.ceil(table.count() / batches)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(schema).parquet(path)
-    return file_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+    return file_stream(spark, path, schema, max(1, round(len(table.inputFiles()) / batches)))

@@ -1,24 +1,29 @@
 """The planners keep every rule, reach known optima, and beat simple nearest-first planning."""
 
 import random
+from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside import schemas
+from kerbside.functions.clock import day_time
+from kerbside.models.holdout import last_days
+from kerbside.operators.network.graph import driving_edges
 from kerbside.operators.network.travel_model import fit_travel_model
 from kerbside.operators.network.ways import current_network
 from kerbside.operators.routing.balanced import plan_balanced_routes
 from kerbside.operators.routing.capacitated import plan_routes
 from kerbside.operators.routing.problems import order_terms
 from kerbside.operators.routing.traffic_aware import plan_with_traffic
-from kerbside.operators.tracking import distinct_fixes
+from kerbside.operators.tracking import distinct_fixes, moves
 from kerbside.queries import routing
 from kerbside.queries.shared_sql import statement
 from kerbside.settings import Box, Position
 from kerbside.sources.inputs import Inputs
-from tests.brute_force import CENTER, haversine, leg_m, place
+from tests.brute_force import CENTER, haversine, leg_m, place, shortest_paths
 from tests.plan_rules import Quality, check_balanced_day, check_problem, grouped, trips_of
 from tests.support import NAN, by, day, extract, frame, order, ping, report, rows, way, window
 
@@ -187,6 +192,27 @@ def test_without_roads_or_pings_travel_is_straight_and_flat(spark):
         fit_travel_model(*nothing, area=Box(20, 40, 20, 40))
 
 
+def test_the_travel_model_is_close_to_true_paths_and_to_moves_that_it_has_not_seen(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
+    network, fixes = current_network(inputs.roads), distinct_fixes(inputs.pings)
+    is_held_out = F.col("pinged_at") >= day_time(F.lit(last_days(inputs.orders)[0]))
+    model = fit_travel_model(network, fixes.where(~is_held_out))
+
+    steps, errors = defaultdict(list), []
+    for edge in rows(driving_edges(network)):
+        steps[place(edge["origin"])].append((place(edge["target"]), edge["metres"]))
+    for start in random.Random(29).sample(sorted(steps), 15):
+        paths = {end: metres for end, metres in shortest_paths(steps, start).items() if metres > 0}
+        estimates = model.road_metres(*np.array([start, *paths]).T)[0, 1:]
+        errors += np.abs(estimates / list(paths.values()) - 1).tolist()
+    assert np.median(errors) < 0.05
+
+    seen = moves(fixes.where(is_held_out)).toPandas()
+    paces = model.hourly_paces(seen.lat.to_numpy(), seen.lon.to_numpy())[seen.hour_of_day, seen.index]
+    learned, flat = (np.abs(seen.metres * pace - seen.seconds / 60).mean() for pace in (paces, 0.06 / 40))
+    assert learned < 0.7 * flat
+
+
 def test_traffic_aware_planning_on_the_sample_tables(spark, data_dir, terms, drivers):
     inputs, fleets = Inputs(spark, data_dir), grouped(drivers, "run_date")
     model = fit_travel_model(current_network(inputs.roads), distinct_fixes(inputs.pings))

@@ -169,7 +169,7 @@ def test_sql_parameters_are_values_and_never_code(spark, lake):
 def test_database_copy_keeps_long_text_and_can_be_repeated(spark, lake):
     district = "مدينة 🚚" * 10_000
     plans = [plan(1, [stop("A"), stop("B", 30.1234567)]), plan(2, [], driver_id="D2")]
-    load(lake, DAY, [report()], [order("A", district=district), order("B", district=None)], plans)
+    load(lake, DAY, [report()], [order("A", district=district), order("B", district=None, weight_kg=NAN)], plans)
     database = Database.from_session(spark)
     for _ in range(2):
         export_tables(database, serving_tables(lake.serving))
