@@ -1,4 +1,4 @@
-"""A keyed Parquet table that a stream keeps current, at a cost that follows the changes rather than the table."""
+"""A keyed Parquet table that a stream keeps current by writing only what changes."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,9 +17,9 @@ BATCHES_PER_SNAPSHOT = 100
 class LiveTable:
     """Each batch writes the rows that it changed to a folder of its own, and a key's newest rows count.
 
-    Every so many batches the whole table is written instead, so a reader never needs older folders. A table
-    without keys is written whole by every batch. A folder counts only once it is complete, and a repeated
-    batch leaves a complete folder alone, which is what makes a restart lose and double nothing.
+    Every so many batches a new generation begins with a snapshot of the whole table, so a reader never needs
+    older folders. A table without keys is written whole by every batch. A folder counts only once it is complete,
+    and a repeated batch leaves a complete folder alone, which is what makes a restart lose and double nothing.
     """
 
     folder: Folder
@@ -74,10 +74,13 @@ class LiveTable:
         return not self.keys or (batch > 0 and batch % self.batches_per_snapshot == 0)
 
     def _complete_batches(self) -> list[int]:
-        return [int(path.split("/")[0].removeprefix("batch=")) for path in self.folder.find("batch=*/_SUCCESS")]
+        """Those of the last two generations, since the snapshot that begins the last one may be unfinished."""
+        generations = self.folder.find("generation=*")[-2:]
+        marks = [mark for name in generations for mark in (self.folder / name).find("batch=*/_SUCCESS")]
+        return [int(mark.split("/")[0].removeprefix("batch=")) for mark in marks]
 
     def _batch_folder(self, batch: int) -> str:
-        return (self.folder / f"batch={batch}").uri
+        return (self.folder / f"generation={batch // self.batches_per_snapshot:08d}/batch={batch}").uri
 
 
 @dataclass(frozen=True)

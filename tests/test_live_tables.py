@@ -68,7 +68,8 @@ def test_a_live_table_upserts_and_compacts(spark, root):
     live.upsert(records(("a", 0), ("a", 5), ("c", 0)), 0)
     live.upsert(records(("a", 1)), 1)
     live.upsert(records(("a", 99)), 1)
-    write_table(Path(root) / "batch=2" / "half-written.parquet", live.schema, [{"key": "c", "value": 99}])
+    for unfinished in ("generation=00000000/batch=2", "generation=00000001/batch=3"):
+        write_table(Path(root) / unfinished / "half-written.parquet", live.schema, [{"key": "e", "value": 99}])
     assert values(live.read()) == [("a", 1), ("c", 0)]
     assert values(live.read(before_batch=1)) == [("a", 0), ("a", 5), ("c", 0)]
     for batch in (2, 3, 4):
