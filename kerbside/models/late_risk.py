@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from kerbside.days import on_days
 from kerbside.functions.clock import day_time, minutes_between
+from kerbside.functions.numbers import is_number
 from kerbside.models.features import feature_vector, ridge_regression
 from kerbside.models.holdout import before
-from kerbside.operators.keyed import first_per_key
+from kerbside.operators.keyed import first_per_key, never_broadcast, union_all
 from kerbside.operators.orders import ORDER_KEY
 from kerbside.operators.routing.legs import along_plan, explode_legs, with_order_terms
 from kerbside.operators.routing.problems import with_demand_and_window
-from kerbside.operators.routing.saved_plans import planned_orders
 from kerbside.session import materialize
 from kerbside.settings import DEFAULT_WEIGHT_KG, LOAD_UNITS_PER_KG, MAX_WEIGHT_KG
 
@@ -24,7 +24,10 @@ UNTRAINED_SPREAD_MIN = 60.0
 
 
 def plan_features(plans: DataFrame, orders: DataFrame) -> DataFrame:
-    """What is known of each planned stop before the trip: the work ahead of it and its trip's windows."""
+    """What is known of each planned order before the trip: the work ahead of it and its trip's windows.
+
+    All of it is null for an order whose stop has no position.
+    """
     trip, so_far = Window.partitionBy("plan_id"), along_plan()
     has_window = ~F.col("is_return") & (F.col("start_min") <= F.col("end_min"))
     load_kg = F.when(F.col("demand") < MAX_WEIGHT_KG * LOAD_UNITS_PER_KG, F.col("demand") / LOAD_UNITS_PER_KG)
@@ -40,7 +43,9 @@ def plan_features(plans: DataFrame, orders: DataFrame) -> DataFrame:
         F.min_by("start_min", width).over(trip).alias("trip_opens"),
         F.min_by("end_min", width).over(trip).alias("trip_closes"),
     )
-    return first_per_key(stops.where(F.col("order_id").isNotNull()), ORDER_KEY, ["planned_min", "plan_id"])
+    unplaced = plans.select("run_date", F.inline("stops")).where(~(is_number("lat") & is_number("lon")))
+    planned = union_all(stops, unplaced.select(*ORDER_KEY)).where(F.col("order_id").isNotNull())
+    return first_per_key(planned, ORDER_KEY, [F.asc_nulls_last("planned_min"), "plan_id"])
 
 
 def predict_lateness(visits: DataFrame, plans: DataFrame, orders: DataFrame, days: list[date]) -> DataFrame:
@@ -53,8 +58,7 @@ def predict_lateness(visits: DataFrame, plans: DataFrame, orders: DataFrame, day
     examples = materialize(
         with_demand_and_window(visits)
         .select(*ORDER_KEY, "start_min", "end_min", minutes_between(day_time("run_date"), "scanned_at").alias("minute"))
-        .join(planned_orders(plans), list(ORDER_KEY), "left_semi")
-        .join(plan_features(plans, orders), list(ORDER_KEY), "left")
+        .join(never_broadcast(plan_features(plans, orders)), list(ORDER_KEY))
         .withColumn("trip_opens", F.coalesce("trip_opens", "start_min"))
         .withColumn("trip_closes", F.coalesce("trip_closes", "end_min"))
         .fillna(0)

@@ -68,7 +68,15 @@ def broadcast_if_small(table: DataFrame, extra_bytes: ColumnLike = 0, limit: int
     text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, data_type in table.dtypes if data_type == "string"]
     row_bytes = sum(text, as_column(extra_bytes) + 8 * len(table.columns) + ROW_OVERHEAD_BYTES)
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return table.hint("broadcast" if size <= limit else "merge")
+    return F.broadcast(table) if size <= limit else never_broadcast(table)
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join's table as one that grows with the data.
+
+    Spark would otherwise decide by an estimate from compressed files, which is far too low after an ``explode``.
+    """
+    return table.hint("merge")
 
 
 def spread_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import arrays
 from kerbside.functions.geodesy import haversine_m
-from kerbside.operators.keyed import broadcast_if_small, first_per_key, lookup, number_rows, spread_groups, union_all
+from kerbside.operators.keyed import (
+    broadcast_if_small,
+    first_per_key,
+    lookup,
+    never_broadcast,
+    number_rows,
+    spread_groups,
+    union_all,
+)
 from kerbside.operators.orders import ORDER_KEY
 from kerbside.operators.routing.resequencing import short_tour
 from kerbside.operators.routing.savings import join_chains, nearest_first
@@ -68,7 +76,7 @@ def plan_balanced_routes(
         {"order_id": F.col("part_id"), "sequence": (F.col("start") + 1).cast("int")}
     )
     status = F.when(~in_reach, "out_of_reach").when(F.col("driver_id").isNull(), "unsolved").otherwise("routed")
-    return orders.join(stops, list(ORDER_KEY), "left").select(
+    return orders.join(never_broadcast(stops), list(ORDER_KEY), "left").select(
         *ORDER_KEY, status.alias("status"), "driver_id", "sequence", "route_m"
     )
 

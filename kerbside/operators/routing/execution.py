@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import minutes_between
 from kerbside.functions.geodesy import haversine_m
-from kerbside.operators.keyed import lookup, union_all
+from kerbside.operators.keyed import lookup, never_broadcast, union_all
 from kerbside.operators.orders import ORDER_KEY
 from kerbside.operators.routing.assembly import VISIT_ORDER, first_scans
 from kerbside.operators.routing.saved_plans import ROUTE_KEY
@@ -27,7 +27,7 @@ def plan_adherence(routes: DataFrame, scans: DataFrame) -> DataFrame:
     is_own = F.col("by") == F.col("driver_id")
     so_far = Window.partitionBy(*ROUTE_KEY).orderBy("position")
     return (
-        lookup(stops, seen, ORDER_KEY)
+        lookup(stops, never_broadcast(seen), ORDER_KEY)
         .withColumn("latest_so_far", F.max(F.when(is_own, F.col("at"))).over(so_far))
         .groupBy(*ROUTE_KEY)
         .agg(

@@ -8,7 +8,7 @@ from kerbside.functions.geodesy import line_to_utm
 from kerbside.functions.geometry import line_length, make_line, positioned
 from kerbside.functions.numbers import kilometres
 from kerbside.functions.travel import array_total, leg_minutes, tour_legs
-from kerbside.operators.keyed import first_per_key
+from kerbside.operators.keyed import first_per_key, never_broadcast
 from kerbside.operators.orders import ORDER_KEY
 from kerbside.schemas import STOPS
 from kerbside.settings import CITY_CENTER, LONGEST_TOUR_WEIGHT, TRAVEL_RULES, Position, TravelRules
@@ -72,7 +72,7 @@ def planned_orders(routes: DataFrame) -> DataFrame:
 def flag_planned(orders: DataFrame, routes: DataFrame) -> DataFrame:
     """Add ``is_planned``: whether a route of the order's own day stops for it."""
     planned = planned_orders(routes).withColumn("is_planned", F.lit(True))
-    return orders.join(planned, list(ORDER_KEY), "left").fillna({"is_planned": False})
+    return orders.join(never_broadcast(planned), list(ORDER_KEY), "left").fillna({"is_planned": False})
 
 
 def unassigned_orders(orders: DataFrame, routes: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ DATABASE_URL_SETTING = "spark.kerbside.database.url"
 INSERT_BATCH_ROWS = 500
 WRITE_ATTEMPTS = 3
 
+# The embedded database inserts one batch at a time, so more connections would only wait for each other.
+EMBEDDED_CONNECTIONS = 3
+
 # Every table gets a column with a hash of its key, by which Spark can split it for reading.
 SLICE_COLUMN = "key_slice"
 SLICES = 1024
@@ -39,7 +42,8 @@ class Database:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that every executor can reach")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:kerbside_{uuid.uuid4().hex};create=true")
+        url = f"jdbc:derby:memory:kerbside_{uuid.uuid4().hex};create=true"
+        return cls(spark, url, connections=EMBEDDED_CONNECTIONS)
 
     def replace_table(self, table: str, rows: DataFrame, key: str) -> None:
         """Replace a table's rows. It is truncated where the database can, which keeps its indexes and grants.
