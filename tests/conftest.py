@@ -1,11 +1,11 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from kerbside.session import local_session
 from kerbside.sources.lake import Lake
+from tests.support import open_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +35,5 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def sql(data_dir):
     """Runs DuckDB SQL over the sample tables and returns the rows as dictionaries."""
-    with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
+    with open_tables(data_dir) as connection:
         yield lambda statement: connection.sql(statement).to_arrow_table().to_pylist()

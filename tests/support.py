@@ -4,6 +4,7 @@ import math
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -47,6 +48,14 @@ def write_inputs(folder: Path, **records: list[dict]) -> str:
     return str(folder)
 
 
+def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view of every table in a folder."""
+    connection = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
+    return connection
+
+
 def rows(result: DataFrame) -> list[dict]:
     """The rows as plain dictionaries, with times as naive UTC."""
     return [{name: _naive(value) for name, value in row.items()} for row in result.toArrow().to_pylist()]
