@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import ColumnLike, as_column
-from kerbside.llm.texts import chunkwise
+from kerbside.llm.texts import ROW_BYTES, chunkwise
 from kerbside.session import ship_task_code
 from kerbside.sources.inputs import Inputs
 
@@ -36,9 +36,15 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One ``label`` for each ``doc_id``: the mean of those that are 0 or 1. All others are ignored."""
+    rows = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("label").cast("double").alias("label"))
+    return rows.dropna().where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
+
+
 def portions(docs: DataFrame, portion_bytes: int) -> int:
     """Into how many portions of ``portion_bytes`` the texts divide; one at least. This reads them."""
-    size = docs.agg(F.sum(F.octet_length(whole_text()) + 16)).first()[0]
+    size = docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0]
     return math.ceil((size or 1) / portion_bytes)
 
 

@@ -1,11 +1,17 @@
 """The corpus operators applied to the tables of an input folder, with large outputs reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm import quality, toxicity
 from kerbside.llm.bpe import ByteBpe
 from kerbside.llm.corpus import read_table, vocabulary_file
+from kerbside.llm.folds import QUALITY_FOLDS, TOXICITY_FOLDS
 from kerbside.llm.mixing import mix_sources
+from kerbside.llm.near_dedup import near_duplicate_groups
+from kerbside.llm.neighbours import build_index, search_index
+from kerbside.llm.pii.candidates import CERTAIN_KINDS
+from kerbside.llm.pii.redaction import find_personal_data
 from kerbside.llm.repetition import judge_repetition
 from kerbside.llm.substring_dedup import remove_repeated_passages
 from kerbside.llm.token_files import read_token_files, write_token_files
@@ -48,3 +54,46 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's repetition measures, and whether the rules keep it."""
     return judge_repetition(read_table(spark, folder, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The ``k`` nearest of all embeddings, for each whose id is a multiple of ``query_every``."""
+    vectors = read_table(spark, folder, "embeddings")
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic. A quarter of the labels is held out for evaluation."""
+    labels = TOXICITY_FOLDS.training_labels(read_table(spark, folder, "labels"))
+    scores = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels)
+    return TOXICITY_FOLDS.report(scores, toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good. A third of the labels is held out for evaluation."""
+    labels = QUALITY_FOLDS.training_labels(read_table(spark, folder, "labels"))
+    scores = quality.score_quality(read_table(spark, folder, "documents"), labels)
+    return QUALITY_FOLDS.report(scores, quality.THRESHOLD)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those certain by their format."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *map(count, CERTAIN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from kerbside.llm.ragged import lists, offsets_of, ranges, totals
 
 CHUNK_BYTES = 2 * 2**20
-ROW_BYTES = 16
+# What a row counts besides its text, so that a chunk of tiny texts is bounded too.
+ROW_BYTES = 128
 
 # The increment and the two multipliers of SplitMix64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
