@@ -1,3 +1,5 @@
+"""Fixtures for every test folder. They are defined once, because a process can have only one Spark session."""
+
 import os
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from tests.support import open_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared", numbered=False)),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # An awkward zone on purpose: no result may depend on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -28,8 +30,15 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(sample_tables) -> str:
+    return str(sample_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -23,9 +23,9 @@ def test_a_cluster_must_name_its_shared_folder_and_its_database(cluster):
         Database.from_session(cluster)
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path_factory):
+def test_intermediate_results_go_to_the_configured_folder(spark):
     places = [*session.stage_table(spark.range(3)).inputFiles(), spark.sparkContext.getCheckpointDir()]
-    assert all(str(tmp_path_factory.getbasetemp() / "shared") in place for place in places)
+    assert all(spark.conf.get(session.CHECKPOINT_SETTING) in place for place in places)
 
 
 @pytest.mark.parametrize("keep", [session.materialize, session.stage_table])
