@@ -120,7 +120,7 @@ def fit_quality_model(
     values = examples.select(F.posexplode("statistics"))
     moments = sorted(values.groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).collect())
     if not moments:
-        log.warning("No document has a quality label, so all get a score of 0.5")
+        log.warning("No document has a quality label, so every text gets a score of 0.5")
         unscaled = FourierMap.draw(np.zeros(STATISTICS), np.ones(STATISTICS), features, seed)
         return QualityModel(unscaled, np.zeros(features), np.zeros(1), np.full(1, 0.5))
     _, means, deviations = np.array(moments).T
