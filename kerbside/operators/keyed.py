@@ -11,6 +11,8 @@ from kerbside.session import materialize, ship_task_code, task_count
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 48
+WINDOW_ROWS = 200_000
+FILTER_WORDS = 2**22
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], count: int = 1) -> DataFrame:
@@ -24,20 +26,29 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnL
 
 
 def number_rows(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], name: str, total: str | None = None
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnLike],
+    name: str,
+    total: str | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1, like ``row_number``, without sending a whole key to one task.
 
     The rows are range-sorted into slices. A row's number is its place in its slice plus the sizes of the
     key's earlier slices, and only those sizes go through a window. ``order`` must leave no ties. If
-    ``total`` is given, a column of that name holds the key's number of rows.
+    ``total`` is given, a column of that name holds the key's number of rows. If the ``largest`` number of
+    rows of a key is known to be small, a plain window gives the same numbers in fewer jobs.
     """
+    whole_key = Window.partitionBy(*keys)
+    if largest is not None and largest <= WINDOW_ROWS:
+        numbered = frame.withColumn(name, F.row_number().over(whole_key.orderBy(*order)).cast("bigint"))
+        return numbered.withColumn(total, F.count("*").over(whole_key)) if total else numbered
     sliced = materialize(
         frame.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    whole_key = Window.partitionBy(*keys)
     rows_before = F.sum("_size").over(whole_key.orderBy("_slice")) - F.col("_size")
     shifts = (
         sliced.groupBy(*keys, "_slice")
@@ -59,6 +70,22 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return facts.withColumn("_key", key).join(table.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """The rows that agree with a row of ``wanted`` in its columns, and a few others, found without shuffling them.
+
+    ``wanted`` is reduced to a blocked Bloom filter of at most ``words`` numbers, which is broadcast. By default
+    that lets 1 in 100 other rows pass at 20 million wanted keys, and more beyond. It never loses a match.
+    """
+    digest = F.xxhash64(*wanted.columns)
+    word = F.pmod(digest, F.lit(words))
+    one, marks = F.lit(1).cast("bigint"), F.lit(0)
+    for shift in (40, 46, 52, 58):
+        marks = marks.bitwiseOR(F.call_function("shiftleft", one, F.shiftright(digest, shift).cast("int")))
+    filter_words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_bits"))
+    is_marked = F.col("_bits").bitwiseAND(marks) == marks
+    return rows.join(F.broadcast(filter_words), (word == F.col("_word")) & is_marked, "left_semi")
+
+
 def broadcast_if_small(table: DataFrame, extra_bytes: ColumnLike = 0, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure a join's table: broadcast it up to ``limit`` bytes, and shuffle it beyond.
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kerbside.sources.folders import Folder
 
@@ -22,7 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -113,6 +112,13 @@ def stage_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stage_and_measure(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """:func:`stage_table`, and the named aggregates of the rows, taken from the write without another job."""
+    observation = Observation()
+    staged = stage_table(frame.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return staged, observation.get
+
+
 def ship_task_code() -> None:
     """Send this library's task-side functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
