@@ -1,12 +1,19 @@
 """Checks that a plan keeps every rule, and simple planners to measure its quality against."""
 
+import random
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
 
+from kerbside import schemas
 from tests.brute_force import CENTER, haversine, leg_m, leg_min, place, tour_m
+from tests.support import by, frame, order, window
+
+WINDOWS = [("9:0", "21:0"), ("9:0", "11:0"), ("12:0", "14:0"), ("17:30", "21:0"), ("21:0", "9:0"), ("0:0", "0:4")]
+remembered_leg_min = cache(leg_min)
 
 
 @dataclass
@@ -28,6 +35,32 @@ class Quality:
         return (self.minutes / self.served) / (self.simple_minutes / self.simple_served)
 
 
+def tables(spark, orders, drivers):
+    return frame(spark, schemas.RAW_ORDERS, orders), frame(spark, schemas.RAW_DRIVERS, drivers)
+
+
+def with_terms(plan, terms: list[dict]) -> list[dict]:
+    """The plan's rows, of which there must be one per order, together with their orders' terms."""
+    stops, orders = by(plan, "run_date", "order_id"), by(terms, "run_date", "order_id")
+    assert stops.keys() == orders.keys()
+    return [orders[key] | stop for key, stop in stops.items()]
+
+
+def capacities(drivers: list[dict]) -> dict[str, int]:
+    return {row["driver_id"]: int(row["capacity_kg"] * 10) for row in drivers if (row["capacity_kg"] or 0) > 0}
+
+
+def busy_day(count: int) -> list[dict]:
+    """Orders with all kinds of weights and windows, a third of them at one address."""
+    draw, orders = random.Random(19), []
+    for number in range(count):
+        lat, lon = (30.1, 31.3) if number % 3 == 0 else (draw.gauss(30.05, 0.07), draw.gauss(31.25, 0.07))
+        times = draw.choices(WINDOWS, (30, 6, 6, 6, 1, 1))[0]
+        weight = draw.choices((draw.uniform(0.5, 12), 0.0, None, 90.0, 1e300), (40, 1, 1, 1, 1))[0]
+        orders.append(order(f"{number:04d}", lat=lat, lon=lon, weight_kg=weight, **window(*times)))
+    return orders
+
+
 def grouped(records: list[dict], *keys: str) -> dict[tuple, list[dict]]:
     found = defaultdict(list)
     for record in records:
@@ -74,6 +107,30 @@ def check_problem(stops: list[dict], capacities: dict[str, int], quality: Qualit
     _plan_nearest_first(stops, capacities, quality, depot)
 
 
+def trip_minutes(trip: list[dict], capacity: int, depot=CENTER) -> int | None:
+    """The minutes of all legs; None if the load is too heavy or there is no timetable."""
+    if sum(stop["demand"] for stop in trip) > capacity:
+        return None
+    here, earliest, latest, total = depot, 0, 1440, 0
+    for stop in [*trip, {"lat": depot[0], "lon": depot[1], "start_min": 0, "end_min": 1440}] if trip else ():
+        minutes = remembered_leg_min(here, here := place(stop))
+        earliest, latest = max(earliest + minutes, stop["start_min"]), min(latest + minutes + 30, stop["end_min"])
+        total += minutes
+        if earliest > latest:
+            return None
+    return total
+
+
+def check_nothing_fits(stops: list[dict], capacities: dict[str, int], depot=CENTER) -> None:
+    """No dropped order can be put anywhere into any trip."""
+    dropped = [stop for stop in stops if stop["driver_id"] is None]
+    for driver_id, trip in trips_of(stops).items():
+        room = capacities[driver_id] - sum(stop["demand"] for stop in trip)
+        for stop in (stop for stop in dropped if stop["demand"] <= room):
+            for gap in range(len(trip) + 1):
+                assert trip_minutes([*trip[:gap], stop, *trip[gap:]], capacities[driver_id], depot) is None
+
+
 def check_balanced_day(stops: list[dict], drivers: set[str], limit: int = 50_000) -> float | None:
     """Check one day. Returns its cost over that of nearest-first, if that serves all reachable orders."""
     reachable = [stop for stop in stops if 2 * leg_m(CENTER, place(stop)) <= limit]
