@@ -5,31 +5,28 @@ task joins the chains of one tile, and the longer chains are tiled and joined ag
 across tile borders. Only a chain's two ends and its length are passed on; the orders learn their places
 afterwards, by joins. Each day is tried under a few length caps, and the cheapest plan that its drivers
 can cover wins: total metres plus 100 times the longest tour.
+
+Tours joined from several tiles have detours at the seams. If a day has too many tours for that reason, they are
+cut into short pieces, and bundles of neighbouring tours are rejoined for as long as that helps. Every decision is
+made for one day and cap alone, from a few figures of each, whose number the calendar bounds.
 """
 
 import math
+from collections.abc import Iterable
+from datetime import date
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions import arrays
 from kerbside.functions.geodesy import haversine_m
-from kerbside.operators.keyed import (
-    broadcast_if_small,
-    first_per_key,
-    lookup,
-    never_broadcast,
-    number_rows,
-    spread_groups,
-    union_all,
-)
+from kerbside.functions.numbers import quotient
+from kerbside.operators.keyed import lookup, never_broadcast, number_rows, spread_groups, union_all
 from kerbside.operators.orders import ORDER_KEY
-from kerbside.operators.routing.resequencing import short_tour
-from kerbside.operators.routing.savings import join_chains, nearest_first
+from kerbside.operators.routing.chain_tasks import Chains
 from kerbside.operators.spatial.cells import metre_steps, z_order
-from kerbside.session import concurrently, materialize, stage_table
+from kerbside.session import materialize_all, stage_table
 from kerbside.settings import CITY_CENTER, LONGEST_TOUR_WEIGHT, MAX_ROUTE_M, Position
 
 CHAINS_PER_TILE = 1000
@@ -39,17 +36,34 @@ ATTEMPT = ["run_date", "cap"]
 CAP_FRACTIONS = (0, 1 / 8, 1 / 3, 1)
 CAP_STEP_M = 1000
 
-# Joining stops once a step leaves more than this share of the chains, which are then mostly full.
+# An attempt stops joining once a step leaves more than this share of its chains, which are then mostly full.
 SETTLED_SHARE = 0.9
 
+# Rejoining goes on while a round saves this share of the metres, or a tour.
+LEAST_SAVING = 0.005
+TOURS_PER_BUNDLE = 8
+PIECES_PER_BUNDLE = 1400
+
 CHAIN = ["chain_id", "head_lat", "head_lon", "tail_lat", "tail_lon", "inner_m", "stops"]
 PARTS_SCHEMA = (
-    "run_date date, cap bigint, drivers bigint, tiles bigint, part_id string, start bigint, direction bigint, "
-    "chain_id string, head_lat double, head_lon double, tail_lat double, tail_lon double, inner_m bigint, "
-    "stops bigint, route_m bigint"
+    "run_date date, cap bigint, part_id string, start bigint, direction bigint, chain_id string, head_lat double, "
+    "head_lon double, tail_lat double, tail_lon double, inner_m bigint, stops bigint, route_m bigint"
 )
 
 
+class Attempt(NamedTuple):
+    """A day under one cap, and how far it has come. Its present ``chains`` are the tours of ``level``."""
+
+    run_date: date
+    cap: int
+    drivers: int
+    orders: int
+    chains: int
+    level: int = -1
+    total_m: int = 0
+    longest_m: int = 0
+
+
 def plan_balanced_routes(
     orders: DataFrame,
     drivers: DataFrame,
@@ -59,20 +73,37 @@ def plan_balanced_routes(
 ) -> DataFrame:
     """One row per order with its ``status``, and its driver, sequence and tour length if it is ``routed``.
 
-    An order whose own round trip is too long is ``out_of_reach``. If a day's drivers cannot cover all its
-    other orders, these are all ``unsolved``, and the other days go on.
+    An order whose own round trip is too long is ``out_of_reach``. If no plan is found in which a day's drivers
+    cover all its other orders, these are all ``unsolved``, and the other days go on.
     """
     round_trip = 2 * F.floor(haversine_m(depot.lat, depot.lon, "lat", "lon"))
-    orders, drivers = concurrently(
-        orders.sparkSession,
-        lambda: materialize(orders.select(*ORDER_KEY, "lat", "lon", round_trip.alias("round_trip_m"))),
-        lambda: number_rows(drivers.select("run_date", "driver_id"), ["run_date"], ["driver_id"], "tour_no"),
+    orders, drivers = materialize_all(
+        orders.select(*ORDER_KEY, "lat", "lon", round_trip.alias("round_trip_m")),
+        drivers.select("run_date", "driver_id"),
     )
     in_reach = F.col("round_trip_m") <= max_route_m
-    places, tours = _grow_tours(_single_stop_chains(orders.where(in_reach), drivers, max_route_m), depot, tile_size)
-    chosen = number_rows(_cheapest_attempt(tours), ["run_date"], [F.desc("route_m"), "chain_id"], "tour_no")
-    driven = chosen.join(drivers, ["run_date", "tour_no"]).select(*ATTEMPT, "chain_id", "driver_id", "route_m")
-    stops = lookup(places, driven, [*ATTEMPT, "chain_id"], "inner").withColumns(
+    reachable = orders.where(in_reach)
+    levels, attempts = _grow_tours(reachable, _first_attempts(reachable, drivers, max_route_m), depot, tile_size)
+
+    def merit(attempt: Attempt) -> tuple:
+        is_short = attempt.chains > attempt.drivers
+        cost = attempt.total_m + LONGEST_TOUR_WEIGHT * attempt.longest_m
+        return is_short, -attempt.cap if is_short else cost, attempt.cap
+
+    best = {attempt.run_date: attempt for attempt in sorted(attempts, key=merit, reverse=True)}.values()
+    solved = [attempt for attempt in best if attempt.chains <= attempt.drivers]
+    places = _places(levels, solved)
+    if seamed := [attempt for attempt in best if attempt.chains > attempt.drivers and attempt.orders > tile_size]:
+        places = union_all(places, *_rejoin_tours(_places(levels, seamed), reachable, seamed, depot))
+
+    most = max((attempt.drivers for attempt in best), default=0)
+    places = stage_table(places)
+    tours = places.where(F.col("start") == 0).select("run_date", "chain_id", "route_m")
+    tours = number_rows(tours, ["run_date"], [F.desc("route_m"), "chain_id"], "tour_no", largest=most)
+    drivers = drivers.where(F.col("run_date").isin([attempt.run_date for attempt in best]))
+    drivers = number_rows(drivers, ["run_date"], ["driver_id"], "tour_no", largest=most)
+    driven = tours.join(drivers, ["run_date", "tour_no"])
+    stops = lookup(places, driven.drop("route_m"), ["run_date", "chain_id"], "inner").withColumns(
         {"order_id": F.col("part_id"), "sequence": (F.col("start") + 1).cast("int")}
     )
     status = F.when(~in_reach, "out_of_reach").when(F.col("driver_id").isNull(), "unsolved").otherwise("routed")
@@ -81,51 +112,95 @@ def plan_balanced_routes(
     )
 
 
-def _single_stop_chains(orders: DataFrame, drivers: DataFrame, max_route_m: int) -> DataFrame:
-    """Every order as a chain, once for each cap that its day is tried under."""
-    farthest = F.max("round_trip_m")
-    caps = [
-        F.least(F.ceil((farthest + (max_route_m - farthest) * share) / CAP_STEP_M) * CAP_STEP_M, F.lit(max_route_m))
-        for share in CAP_FRACTIONS
+def _first_attempts(orders: DataFrame, drivers: DataFrame, max_route_m: int) -> list[Attempt]:
+    days = union_all(orders, drivers).groupBy("run_date")
+    sizes = days.agg(F.count("driver_id"), F.count("order_id"), F.max("round_trip_m"))
+    return [
+        Attempt(day, cap, fleet, count, count)
+        for day, fleet, count, farthest in sizes.collect()
+        if fleet and count
+        for cap in {
+            min(math.ceil((farthest + (max_route_m - farthest) * share) / CAP_STEP_M) * CAP_STEP_M, int(max_route_m))
+            for share in CAP_FRACTIONS
+        }
     ]
-    days = orders.groupBy("run_date").agg(F.array_distinct(F.array(*caps)).alias("caps"))
-    days = materialize(days.join(drivers.groupBy("run_date").agg(F.count("*").alias("drivers")), "run_date"))
-    return orders.join(broadcast_if_small(days), "run_date").select(
+
+
+def _of_attempts(rows: DataFrame, attempts: Iterable[Attempt]) -> DataFrame:
+    """The rows of these attempts, with their figures. Rows without a ``cap`` come once for each of their day's."""
+    listed = ", ".join("(DATE '{}', {}, {}, {}, {})".format(*attempt) for attempt in attempts)
+    fields = "run_date: date, cap: bigint, drivers: bigint, orders: bigint, chains: bigint"
+    figures = rows.sparkSession.sql(f"SELECT inline(CAST(array({listed}) AS array<struct<{fields}>>))")
+    return rows.join(F.broadcast(figures), [key for key in ATTEMPT if key in rows.columns])
+
+
+def _is_one_of(attempts: Iterable[Attempt]) -> Column:
+    return F.concat_ws(" ", *ATTEMPT).isin([f"{attempt.run_date} {attempt.cap}" for attempt in attempts])
+
+
+def _is_lead() -> Column:
+    return F.col("part_id") == F.col("chain_id")
+
+
+def _measured(parts: DataFrame, attempts: list[Attempt]) -> list[Attempt]:
+    """The attempts after the step that gave ``parts``."""
+    sums = parts.where(_is_lead()).groupBy(*ATTEMPT).agg(F.count("*"), F.sum("route_m"), F.max("route_m"))
+    found = {row[:2]: dict(zip(("chains", "total_m", "longest_m"), row[2:])) for row in sums.collect()}
+    return [attempt._replace(level=attempt.level + 1, **found[attempt[:2]]) for attempt in attempts]
+
+
+def _grow_tours(
+    orders: DataFrame, growing: list[Attempt], depot: Position, tile_size: int
+) -> tuple[list[DataFrame], list[Attempt]]:
+    """The parts of every level, and the finished attempts."""
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return Chains(tile, depot).joined()
+
+    chains = orders.select(
         "run_date",
-        F.explode("caps").alias("cap"),
-        "drivers",
         F.col("order_id").alias("chain_id"),
         *(F.col(axis).alias(f"{end}_{axis}") for end in ("head", "tail") for axis in ("lat", "lon")),
         F.lit(0).cast("bigint").alias("inner_m"),
         F.lit(1).cast("bigint").alias("stops"),
     )
+    levels, finished = [], []
+    while growing or not levels:
+        largest = max((attempt.chains for attempt in growing), default=0)
+        tiles = spread_groups(_in_tiles(_of_attempts(chains, growing), depot, tile_size, largest), [*ATTEMPT, "tile"])
+        levels.append(stage_table(tiles.applyInArrow(join_tile, PARTS_SCHEMA)))
+        steps, growing = zip(growing, _measured(levels[-1], growing)), []
+        for before, after in steps:
+            has_seams = before.chains > tile_size and after.chains < SETTLED_SHARE * before.chains
+            (growing if has_seams else finished).append(after)
+        chains = levels[-1].where(_is_lead()).select(*ATTEMPT, *CHAIN)
+    return levels, finished
+
+
+def _in_tiles(chains: DataFrame, depot: Position, tile_size: int, largest: int) -> DataFrame:
+    """Cut each attempt's chains into equal ``tiles`` along a space-filling curve, and add each one's ``tile``."""
+    chains = chains.withColumn("tiles", F.ceil(F.col("chains") / tile_size))
+    if largest <= tile_size:
+        return chains.withColumn("tile", F.lit(0))
+    # Measured from the depot, the curve runs through the four quadrants around it in turn.
+    curve = z_order(metre_steps(F.col("head_lon") - depot.lon), metre_steps(F.col("head_lat") - depot.lat))
+    ranked = number_rows(chains.withColumn("curve", curve), ATTEMPT, ["curve", "chain_id"], "place", largest=largest)
+    return ranked.withColumn("tile", F.floor((F.col("place") - 1) / F.col("chains") * F.col("tiles")))
 
 
-def _grow_tours(chains: DataFrame, depot: Position, tile_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each order's final chain and its ``start`` in it, counted from 0; and the final chains."""
-    is_lead, is_tiled = F.col("part_id") == F.col("chain_id"), F.col("tiles") > 1
-    levels, previous_count = [], math.inf
-    while True:
-        count, largest = chains.groupBy(*ATTEMPT).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
-        if levels and not 0 < count < SETTLED_SHARE * previous_count:
-            break
-        tiled = _in_tiles(chains, depot, tile_size) if largest > tile_size else _in_one_tile(chains)
-        tiles = spread_groups(tiled, [*ATTEMPT, "tile"])
-        levels.append(materialize(tiles.applyInArrow(lambda tile: _join_tile(tile, depot), PARTS_SCHEMA)))
-        chains, previous_count = levels[-1].where(is_lead & is_tiled).select(*ATTEMPT, "drivers", *CHAIN), count
-
-    places = levels.pop()
-    tours = union_all(places, *(parts.where(~is_tiled) for parts in levels)).where(is_lead)
-    for parts in reversed(levels):
+def _places(levels: list[DataFrame], attempts: list[Attempt]) -> DataFrame:
+    """Each order of these attempts as a part of its final tour, with its ``start`` in that counted from 0."""
+    used = levels[: max((attempt.level for attempt in attempts), default=0) + 1]
+    places, *finer = (parts.where(_is_one_of(attempts)) for parts in reversed(used))
+    for parts in finer:
         places = _placed_in(parts, places)
-    return places.select(*ATTEMPT, "part_id", "chain_id", "start"), stage_table(tours)
+    return places.select(*ATTEMPT, "part_id", "chain_id", "start", "route_m")
 
 
 def _placed_in(parts: DataFrame, next_level: DataFrame) -> DataFrame:
     """Where the parts lie once their chains have become parts of the next level's chains."""
-    outer = next_level.select(
-        *ATTEMPT, F.col("part_id").alias("chain_id"), F.struct("chain_id", "start", "direction").alias("outer")
-    )
+    place = F.struct("chain_id", "start", "direction", "route_m")
+    outer = next_level.select(*ATTEMPT, F.col("part_id").alias("chain_id"), place.alias("outer"))
     direction = F.coalesce("outer.direction", F.lit(1))
     return lookup(parts, outer, [*ATTEMPT, "chain_id"]).select(
         *ATTEMPT,
@@ -133,86 +208,60 @@ def _placed_in(parts: DataFrame, next_level: DataFrame) -> DataFrame:
         F.coalesce("outer.chain_id", "chain_id").alias("chain_id"),
         (F.coalesce("outer.start", F.lit(0)) + direction * F.col("start")).alias("start"),
         (direction * F.col("direction")).alias("direction"),
+        F.coalesce("outer.route_m", "route_m").alias("route_m"),
     )
 
 
-def _cheapest_attempt(tours: DataFrame) -> DataFrame:
-    """Each day's tours under the cap that costs least, among the caps that its drivers can cover."""
-    attempts = tours.groupBy(*ATTEMPT, "drivers").agg(
-        F.count("*").alias("tours"), (F.sum("route_m") + LONGEST_TOUR_WEIGHT * F.max("route_m")).alias("cost")
-    )
-    best = first_per_key(attempts.where(F.col("tours") <= F.col("drivers")), ["run_date"], ["cost", "cap"])
-    return lookup(tours, best, ATTEMPT, "left_semi")
+def _rejoin_tours(places: DataFrame, orders: DataFrame, attempts: list[Attempt], depot: Position) -> list[DataFrame]:
+    """The places of those attempts whose tours can be rejoined into few enough for their drivers."""
 
+    def rejoin_bundle(bundle: pa.Table) -> pa.Table:
+        return Chains(bundle, depot).rejoined()
 
-def _in_tiles(chains: DataFrame, depot: Position, tile_size: int) -> DataFrame:
-    """Cut each attempt's chains into equal ``tiles`` along a space-filling curve, and add each one's ``tile``."""
-    # Measured from the depot, the curve runs through the four quadrants around it in turn.
-    curve = z_order(metre_steps(F.col("head_lon") - depot.lon), metre_steps(F.col("head_lat") - depot.lat))
-    return (
-        number_rows(chains.withColumn("curve", curve), ATTEMPT, ["curve", "chain_id"], "place", total="chains")
-        .withColumn("tiles", F.ceil(F.col("chains") / tile_size))
-        .withColumn("tile", F.floor((F.col("place") - 1) / F.col("chains") * F.col("tiles")))
-    )
+    positions, solved = never_broadcast(orders.select("run_date", F.col("order_id").alias("part_id"), "lat", "lon")), []
+    while attempts:
+        parts, pieces = _in_pieces(places.join(positions, ["run_date", "part_id"]), attempts, depot, len(solved) % 2)
+        rejoined = stage_table(spread_groups(pieces, [*ATTEMPT, "tile"]).applyInArrow(rejoin_bundle, PARTS_SCHEMA))
+        places = stage_table(_placed_in(parts, rejoined).drop("direction"))
+        steps = list(zip(attempts, _measured(rejoined, attempts)))
+        solved.append(places.where(_is_one_of(after for _, after in steps if after.chains <= after.drivers)))
+        attempts = [
+            after
+            for before, after in steps
+            if after.drivers < after.chains
+            and (after.chains < before.chains or after.total_m < (1 - LEAST_SAVING) * before.total_m)
+        ]
+    return solved
 
 
-def _in_one_tile(chains: DataFrame) -> DataFrame:
-    return chains.withColumns({"tiles": F.lit(1).cast("bigint"), "tile": F.lit(0)})
-
-
-def _join_tile(tile: pa.Table, depot: Position) -> pa.Table:
-    """Each chain of the tile as a part of a longer one: where its first stop lies in that, and which way it runs."""
-    tile = tile.sort_by("chain_id")
-    lat = np.column_stack([tile["head_lat"].to_numpy(), tile["tail_lat"].to_numpy()]).ravel()
-    lon = np.column_stack([tile["head_lon"].to_numpy(), tile["tail_lon"].to_numpy()]).ravel()
-    tours = _tours_of_tile(tile, lat, lon, depot)
-    return pa.concat_tables(_parts_of_tour(tile, entries, lat, lon, depot) for entries in tours).combine_chunks()
-
-
-def _parts_of_tour(tile: pa.Table, entries: np.ndarray, lat: np.ndarray, lon: np.ndarray, depot: Position) -> pa.Table:
-    """The rows of the chains that a tour enters at the given ends. The new chain is named after its first part."""
-    parts, exits, is_reversed = tile.take(entries // 2), entries ^ 1, entries % 2 == 1
-    stops, head, tail = parts["stops"].to_numpy(), entries[0], exits[-1]
-    links_m = arrays.leg_metres(lat[exits[:-1]], lon[exits[:-1]], lat[entries[1:]], lon[entries[1:]]).sum()
-    depot_m = arrays.leg_metres(depot.lat, depot.lon, lat[[head, tail]], lon[[head, tail]]).sum()
-    inner_m = parts["inner_m"].to_numpy().sum() + links_m
-    of_part = {
-        **{name: parts[name] for name in (*ATTEMPT, "drivers", "tiles")},
-        "part_id": parts["chain_id"],
-        "start": stops.cumsum() - np.where(is_reversed, 1, stops),
-        "direction": np.where(is_reversed, -1, 1),
-    }
-    of_chain = {
-        "chain_id": parts["chain_id"][0],
-        "head_lat": lat[head],
-        "head_lon": lon[head],
-        "tail_lat": lat[tail],
-        "tail_lon": lon[tail],
-        "inner_m": inner_m,
-        "stops": stops.sum(),
-        "route_m": inner_m + depot_m,
-    }
-    return pa.table(of_part | {name: pa.repeat(value, len(entries)) for name, value in of_chain.items()})
-
-
-def _tours_of_tile(tile: pa.Table, lat: np.ndarray, lon: np.ndarray, depot: Position) -> list[np.ndarray]:
-    """Join by savings. Tours of single stops are then reordered, and a whole day also tries nearest-first."""
-    cap, drivers, tiles = (tile[name][0].as_py() for name in ("cap", "drivers", "tiles"))
-    inner, to_depot = tile["inner_m"].to_numpy(), arrays.leg_metres(depot.lat, depot.lon, lat, lon)
-    if tile["stops"].to_numpy().max() > 1:
-        return [np.array(tour) for tour in join_chains(arrays.metre_matrix(lat, lon), to_depot, inner, cap)]
-
-    def shortened(entries: list[int]) -> np.ndarray:
-        order = short_tour(np.append(depot.lat, lat[entries]), np.append(depot.lon, lon[entries]))
-        return np.array(entries)[np.array(order) - 1]
-
-    def merit(tours: list[np.ndarray]) -> tuple[bool, int]:
-        lengths = [to_depot[tour[[0, -1]]].sum() + between[tour[:-1], tour[1:]].sum() for tour in tours]
-        return len(tours) > drivers, sum(lengths) + LONGEST_TOUR_WEIGHT * max(lengths)
-
-    between_stops = arrays.metre_matrix(lat[::2], lon[::2])
-    between = between_stops.repeat(2, axis=0).repeat(2, axis=1)
-    plans = [join_chains(between, to_depot, inner, cap)]
-    if tiles == 1:
-        plans.append([[2 * stop for stop in tour] for tour in nearest_first(between_stops, to_depot[::2], cap)])
-    return min(([shortened(tour) for tour in plan] for plan in plans), key=merit)
+def _in_pieces(stops: DataFrame, attempts: list[Attempt], depot: Position, turn: int) -> tuple[DataFrame, DataFrame]:
+    """The stops as parts of short pieces of their tours, and those pieces as chains whose ``tile`` is their bundle.
+
+    Tours are bundled by bearing. An odd ``turn`` moves the borders by half a bundle.
+    """
+    tour_key, stops = [*ATTEMPT, "tour_id"], stage_table(stops.where(_is_one_of(attempts)))
+    stops = stops.withColumnRenamed("chain_id", "tour_id")
+    bearing = F.atan2(F.max("lat") + F.min("lat") - 2 * depot.lat, F.max("lon") + F.min("lon") - 2 * depot.lon)
+    tours = stops.groupBy(*tour_key).agg(bearing.alias("bearing"), F.count("*").alias("size"))
+    largest = max(attempt.chains for attempt in attempts)
+    tours = number_rows(_of_attempts(tours, attempts), ATTEMPT, ["bearing", "tour_id"], "place", largest=largest)
+    tiles = F.ceil(F.least(F.col("orders") / PIECES_PER_BUNDLE, F.col("chains") / TOURS_PER_BUNDLE))
+    tile = F.floor((F.col("place") - 1) / F.col("chains") * tiles + turn / 2) % tiles
+    size = F.sum("size").over(Window.partitionBy(*ATTEMPT, "tile"))
+    # A piece of several stops counts twice, as it has two ends.
+    stride = F.when(size <= PIECES_PER_BUNDLE, 1).otherwise(F.ceil(2 * size / PIECES_PER_BUNDLE))
+    bundled = tours.withColumns({"tiles": tiles, "tile": tile}).withColumn("stride", stride)
+    bundled = bundled.select(*tour_key, "tiles", "tile", "stride", quotient("drivers", "tiles").alias("drivers"))
+
+    piece = Window.partitionBy(*tour_key, quotient("start", "stride")).orderBy("start")
+    leg = F.floor(haversine_m(F.lag("lat").over(piece), F.lag("lon").over(piece), "lat", "lon"))
+    stops = lookup(stops, bundled, tour_key).withColumns({"chain_id": F.first("part_id").over(piece), "leg_m": leg})
+    stops = stage_table(stops)
+    pieces = stops.groupBy(*tour_key, "tiles", "tile", "drivers", "chain_id").agg(
+        *(F.min_by(axis, "start").alias(f"head_{axis}") for axis in ("lat", "lon")),
+        *(F.max_by(axis, "start").alias(f"tail_{axis}") for axis in ("lat", "lon")),
+        F.sum(F.when(F.col("start") % F.col("stride") > 0, F.col("leg_m")).otherwise(0)).alias("inner_m"),
+        F.count("*").alias("stops"),
+        F.min("start").alias("start"),
+    )
+    return stops.withColumns({"start": F.col("start") % F.col("stride"), "direction": F.lit(1)}), pieces

@@ -1,6 +1,6 @@
 """Shortening tours by reordering their stops."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import permutations
 
 import numpy as np
@@ -20,6 +20,9 @@ EXHAUSTIVE_STOPS = 7
 MATRIX_STOPS = 1500
 MOVES_PER_BLOCK = 4096
 
+# So short that no move can afford to give it up.
+TIED_LEG_M = -(10**8)
+
 _ALL_TOURS = {
     count: np.array([(0, *order, 0) for order in permutations(range(1, count + 1))], np.int8)
     for count in range(1, EXHAUSTIVE_STOPS + 1)
@@ -59,15 +62,18 @@ def resequence(plans: DataFrame, depot: Position = CITY_CENTER) -> DataFrame:
     )
 
 
-def short_tour(lat: np.ndarray, lon: np.ndarray) -> list[int]:
+def short_tour(lat: np.ndarray, lon: np.ndarray, tied: Sequence[int] = ()) -> list[int]:
     """An order of the places 1..n for a tour from and to place 0, never longer than the given one.
 
     It is the shortest for a few stops. For more, no reversal of a stretch and no move of one stop shortens it.
+    Each of the ``tied`` places stays a neighbour of the place after it.
     """
     count = len(lat) - 1
     if count <= 2:
         return list(range(1, count + 1))
-    matrix = arrays.metre_matrix(lat, lon) if count <= MATRIX_STOPS else None
+    matrix = arrays.metre_matrix(lat, lon) if count <= MATRIX_STOPS or len(tied) else None
+    for place in tied:
+        matrix[place, place + 1] = matrix[place + 1, place] = TIED_LEG_M
     if count <= EXHAUSTIVE_STOPS:
         tours = _ALL_TOURS[count]
         lengths = matrix.take(tours[:, :-1] * len(lat) + tours[:, 1:]).sum(axis=1)

@@ -41,21 +41,6 @@ def join_chains(between: np.ndarray, to_depot: np.ndarray, inner: np.ndarray, ca
     return [_follow(link, int(end)) for end in ends[(link < 0) & (ends < far_end)]]
 
 
-def nearest_first(between: np.ndarray, to_depot: np.ndarray, cap: int) -> list[list[int]]:
-    """Tours over single stops, each extended by the nearest open stop from which it can still return."""
-    waiting, tours = np.ones(len(to_depot), bool), []
-    while waiting.any():
-        tour, driven, legs = [], 0, to_depot
-        while len(reachable := np.flatnonzero(waiting & (driven + legs + to_depot <= cap))):
-            stop = int(reachable[legs[reachable].argmin()])
-            waiting[stop], driven, legs = False, driven + legs[stop], between[stop]
-            tour.append(stop)
-        if not tour:
-            raise ValueError("A stop's own round trip is longer than the cap")
-        tours.append(tour)
-    return tours
-
-
 def _best_pairs_first(ends: np.ndarray, between: np.ndarray, to_depot: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The pairs of ends whose link saves metres, with their savings, in portions and from the greatest down."""
     savings = to_depot[ends, None] + to_depot[ends] - between[ends].take(ends, axis=1)
