@@ -10,19 +10,21 @@ from kerbside.functions.numbers import DECIMAL_NUMBER, parse_double
 _WKT_POSITION = rf"\A\s*({DECIMAL_NUMBER})\s+({DECIMAL_NUMBER})\s*\z"
 _WKT_LIST = r"\(([^()]*)\)"
 _END_MARK = "kerbside:end-of-document"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def read_json(text: ColumnLike, data_type: str) -> Column:
+    """JSON text as a declared type. A value declared as a string is given as its JSON text if it is anything else."""
+    return F.from_json(as_column(text), data_type, STRICT_JSON)
 
 
 def parse_document(text: ColumnLike) -> Column:
-    """One complete JSON value as a variant; null if the text is cut off or anything follows the value.
+    """The text if it is one complete JSON value of any size; null if it is cut off or anything follows the value.
 
     Spark's parser stops after the first value, so the text is parsed inside an array with an end mark.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')))
-    parsed = F.array(F.try_variant_get(wrapped, "$", "array<variant>"))
-    complete = F.filter(
-        parsed, lambda parts: (F.array_size(parts) == 2) & (F.get(parts, 1).try_cast("string") == _END_MARK)
-    )
-    return F.get(F.get(complete, 0), 0)
+    parts = read_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')), "array<string>")
+    return F.when(F.slice(parts, 2, 2) == F.array(F.lit(_END_MARK)), as_column(text))
 
 
 def point_from_wkt(text: ColumnLike) -> Column:
@@ -93,9 +95,8 @@ def _wkt_positions(body: Column) -> Column:
 
 
 def _geojson_coordinates(document: ColumnLike, kind: str, data_type: str) -> Column:
-    document = as_column(document)
-    is_kind = F.try_variant_get(document, "$.type", "string") == kind
-    return F.when(is_kind, F.try_variant_get(document, "$.coordinates", data_type))
+    shape = read_json(document, f"struct<type:string,coordinates:{data_type}>")
+    return F.when(shape["type"] == kind, shape["coordinates"])
 
 
 def _geojson_positions(pairs: Column) -> Column:

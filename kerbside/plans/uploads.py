@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.days import Days, on_days
+from kerbside.days import Days, days_in, on_days
 from kerbside.functions.numbers import quotient
 from kerbside.operators.keyed import number_rows
 from kerbside.plans.bronze import land_and_record
@@ -11,6 +11,7 @@ from kerbside.sources import uploads
 from kerbside.sources.lake import Lake
 
 WAYS_PER_EXTRACT = 1000
+EXTRACTS_PER_DAY = 10**10
 READERS = {
     "orders": uploads.read_orders,
     "drivers": uploads.read_drivers,
@@ -32,8 +33,14 @@ def store_uploaded_routes(lake: Lake, files: DataFrame, days: Days) -> None:
 
 
 def land_uploads(lake: Lake, dataset: str, files: DataFrame, days: Days, source: str) -> DataFrame:
-    """Make the usable ``orders``, ``drivers`` or ``roads`` files the days' bronze data, and count what landed."""
-    records = accept_uploads(lake, dataset, files, days).withColumnRenamed("home_district", "district")
+    """Make the usable ``orders``, ``drivers`` or ``roads`` files the days' bronze data, and count what landed.
+
+    Values land as they were sent. A day without any file keeps what it has.
+    """
+    days = days_in(files.where(on_days(days) & (F.col("dataset") == dataset)))
+    records = accept_uploads(lake, dataset, files, days)
+    if dataset == "drivers":
+        records = uploads.read_reports(files)
     return land_and_record(lake, dataset, _to_extracts(records) if dataset == "roads" else records, days, source)
 
 
@@ -45,8 +52,9 @@ def _to_extracts(ways: DataFrame) -> DataFrame:
         F.struct(*(F.col(column).alias(tag) for column, tag in tags.items())).alias("tags"),
         F.col("geometry_nodes").alias("geometry"),
     )
+    extract_id = F.unix_date("run_date").cast("bigint") * EXTRACTS_PER_DAY + quotient("place", WAYS_PER_EXTRACT)
     return (
         number_rows(ways, ["run_date"], ["upload_id", "record_no"], "place")
-        .groupBy("run_date", quotient("place", WAYS_PER_EXTRACT).alias("extract_id"))
+        .groupBy("run_date", extract_id.alias("extract_id"))
         .agg(F.sort_array(F.collect_list(F.struct("place", element.alias("element"))))["element"].alias("elements"))
     )

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.days import days_in
+from kerbside.days import days_frame, days_in
 from kerbside.operators.keyed import tally, union_all
 from kerbside.plans.uploads import accept_uploads, land_uploads, store_uploaded_routes
 from kerbside.session import concurrently
@@ -49,7 +49,7 @@ def upload_landing(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     def land(dataset: str) -> DataFrame:
         landed = land_uploads(lake, dataset, files, days, source=str(data_dir)).drop("source")
         rejected = lake.rejected_uploads(dataset).read().select("run_date", F.lit(1).alias("rejected_files"))
-        return union_all(landed, rejected).withColumn("dataset", F.lit(dataset))
+        return union_all(landed, rejected, days_frame(spark, days)).withColumn("dataset", F.lit(dataset))
 
     return tally(["dataset", "run_date"], *concurrently(spark, *(partial(land, dataset) for dataset in BRONZE_SCHEMAS)))
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.days import Days, as_days
-from kerbside.functions.formats import parse_document
+from kerbside.functions.columns import ColumnLike
+from kerbside.functions.formats import parse_document, read_json
 from kerbside.functions.geometry import point
 from kerbside.functions.numbers import parse_double, parse_whole
 from kerbside.schemas import UPLOADS, empty_frame
@@ -53,8 +54,8 @@ def count_records(uploads: DataFrame) -> DataFrame:
     """Each file's shape (``array``, ``elements``, ``other`` or ``unreadable``), records and bytes."""
     sized = uploads.withColumn("document", parse_document("body")).withColumns(
         {
-            "entries": F.array_size(F.try_variant_get("document", "$", "array<struct<>>")),
-            "elements": F.array_size(F.try_variant_get("document", "$.elements", "array<struct<>>")),
+            "entries": F.array_size(_entries("document", "string")),
+            "elements": F.array_size(_elements("document", "string")),
         }
     )
     shape = (
@@ -87,29 +88,34 @@ def read_orders(uploads: DataFrame) -> DataFrame:
     return _records(uploads, "orders").withColumns({name: parse_double(name) for name in ("lat", "lon", "weight_kg")})
 
 
+def read_reports(uploads: DataFrame) -> DataFrame:
+    """One typed row per entry of every usable driver file, as it was sent."""
+    numbers = {name: parse_double(name) for name in ("lat", "lon", "capacity_kg")}
+    return _records(uploads, "drivers").withColumns(numbers)
+
+
 def read_drivers(uploads: DataFrame) -> DataFrame:
-    """One typed row per entry of every usable driver file; a missing status means available."""
-    return (
-        _records(uploads, "drivers")
-        .withColumns({name: parse_double(name) for name in ("lat", "lon", "capacity_kg")})
-        .fillna({"status": AVAILABLE})
-        .withColumnRenamed("district", "home_district")
-    )
+    """:func:`read_reports` as the loader needs them: a missing status means available."""
+    return read_reports(uploads).fillna({"status": AVAILABLE}).withColumnRenamed("district", "home_district")
 
 
 def read_roads(uploads: DataFrame) -> DataFrame:
     """One row per element of every usable road document, with the names of all its tags."""
-    tags = F.col("tags")
+
+    def tag(name: str) -> Column:
+        """The last value, as for any other repeated key."""
+        return F.try_element_at(F.filter(F.map_entries("tags"), lambda entry: entry["key"] == name), F.lit(-1))["value"]
+
     return _records(uploads, "roads").select(
         "upload_id",
         "record_no",
         "run_date",
         parse_whole("id").alias("road_id"),
-        tags["highway"].alias("road_type"),
-        tags["maxspeed"].alias("maxspeed_raw"),
-        tags["name"].alias("road_name"),
-        tags["oneway"].alias("is_oneway"),
-        F.coalesce(F.sort_array(F.map_keys(tags)), F.array()).alias("tag_names"),
+        tag("highway").alias("road_type"),
+        tag("maxspeed").alias("maxspeed_raw"),
+        tag("name").alias("road_name"),
+        tag("oneway").alias("is_oneway"),
+        F.coalesce(F.sort_array(F.array_distinct(F.map_keys("tags"))), F.array()).alias("tag_names"),
         F.transform("geometry", _typed_vertex).alias("geometry_nodes"),
     )
 
@@ -125,10 +131,18 @@ def read_routes(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _entries(document: ColumnLike, entry: str) -> Column:
+    """The entries of a document that is an array. Spark alone would take a lone object for an array of one."""
+    return F.when(F.col("body").rlike(r"\A\s*+\["), read_json(document, f"array<{entry}>"))
+
+
+def _elements(document: ColumnLike, entry: str) -> Column:
+    return read_json(document, f"struct<elements:array<{entry}>>")["elements"]
+
+
 def _record_list(dataset: str) -> Column:
     """The body's records; null unless the whole body is valid and every entry is an object."""
-    path = "$.elements" if dataset == "roads" else "$"
-    entries = F.try_variant_get(parse_document("body"), path, f"array<{RECORDS[dataset]}>")
+    entries = (_elements if dataset == "roads" else _entries)(parse_document("body"), RECORDS[dataset])
     # Filtering a one-element array tests the entries without parsing the body a second time.
     return F.get(F.filter(F.array(entries), lambda records: F.forall(records, F.isnotnull)), 0)
 

@@ -2,7 +2,10 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from kerbside import schemas
+from kerbside.cli import main
 from kerbside.plans import silver
 from kerbside.plans.uploads import accept_uploads, land_uploads, store_uploaded_routes
 from kerbside.sources import uploads
@@ -33,6 +36,42 @@ def test_numbers_may_be_quoted_and_text_is_unescaped(spark):
     ]
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    sent = files(spark, "orders", '[{"order_id":"A","lat":1,"lat":30.1,"note":1,"note":2},{"order_id":"B"}]')
+    assert by(uploads.count_records(sent), "shape", "record_count").keys() == {("array", 2)}
+    assert by(uploads.read_orders(sent), "order_id", "lat").keys() == {("A", 30.1), ("B", None)}
+    [road] = rows(uploads.read_roads(files(spark, "roads", '{"elements":[{"tags":{"name":"old","name":"new"}}]}')))
+    assert (road["road_name"], road["tag_names"]) == ("new", ["name"])
+
+
+def test_a_document_of_150_megabytes_is_counted_and_read(spark):
+    element = json.dumps(way(1, [(31.2, 30.0)], name="x" * 15_000))
+    body = F.concat(F.lit('{"elements":['), F.repeat(F.lit(f"{element},"), F.col("id").cast("int")), F.lit("{}]}"))
+    columns = {"upload_id": F.col("id"), "dataset": F.lit("roads"), "run_date": F.lit(DAY), "source": F.lit("sender")}
+    sent = spark.range(10_000, 10_001, numPartitions=1).withColumns(columns | {"body": body})
+    [counted] = rows(uploads.count_records(sent))
+    assert counted["record_count"] == 10_001 and counted["body_bytes"] > 150e6
+    assert uploads.read_roads(sent).where("road_id = 1").count() == 10_000
+
+
+def test_a_field_of_the_wrong_shape_is_null_and_spoils_nothing_else(spark):
+    body = '{"elements":[{"id":1,"tags":[],"geometry":5},{"id":2,"geometry":[{"lon":1,"lat":2}]}]}'
+    read = rows(uploads.read_roads(files(spark, "roads", body, '{"elements":[{"id":3},4]}')))
+    assert [(row["road_id"], row["geometry_nodes"]) for row in read] == [(1, None), (2, [{"lon": 1.0, "lat": 2.0}])]
+    routes = rows(uploads.read_routes(files(spark, "routes", '[{"driver_id":"D1","stops":{}},{"driver_id":"D2"}]')))
+    assert [(row["driver_id"], row["stops"]) for row in routes] == [("D1", None), ("D2", None)]
+
+
+def test_landing_keeps_raw_values_gives_unique_ids_and_erases_nothing_for_a_missing_folder(spark, lake, tmp_path):
+    land_uploads(lake, "drivers", files(spark, "drivers", '[{"driver_id": "D1", "status": null}]'), DAY, "sender")
+    options = "--lake", lake.root.uri, "--days", str(DAY)
+    assert main(["land-files", "drivers", str(tmp_path / "mistyped"), *options], spark) == 0
+    assert by(lake.bronze("drivers").read(), "driver_id", "status").keys() == {("D1", None)}
+    roads = files(spark, "roads", '{"elements": [{"id": 1}]}')
+    land_uploads(lake, "roads", roads.union(roads.withColumn("run_date", F.lit(day(1)))), [DAY, day(1)], "sender")
+    assert len(by(lake.bronze("roads").read(), "extract_id")) == 2
+
+
 def test_unusable_files_are_set_aside_whole(spark, lake):
     bodies = ('[{"driver_id": "D1", "status": null}]', '[{"driver_id": "D2"}, 5]', '{"driver_id": "D3"}', "[{},{", "[]")
     accepted = rows(accept_uploads(lake, "drivers", files(spark, "drivers", *bodies), DAY))
