@@ -12,11 +12,10 @@ from kerbside import schemas
 from kerbside.days import as_days, day_range
 from kerbside.operators import gates
 from kerbside.operators.spatial.zones import valid_zones
-from kerbside.plans import bronze, gold, routes, serving, silver
+from kerbside.plans import bronze, database_load, gold, routes, serving, silver
 from kerbside.plans.analyst_sql import run_sql, serving_tables
 from kerbside.plans.daily import DailyRun
 from kerbside.plans.dashboard import PAGES, Dashboard
-from kerbside.plans.database_export import export_tables, summarize_export
 from kerbside.plans.uploads import land_uploads
 from kerbside.queries.catalog import all_queries
 from kerbside.session import build_session, local_session
@@ -99,7 +98,8 @@ def run_plan_routes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the lake's drivers, orders and planned routes into the serving tables."""
-    _deliver(serving.load_from_lake(Lake(spark, args.lake), args.days, args.depot).orderBy("run_date"), args)
+    counts = serving.load_from_lake(Lake(spark, args.lake), args.days, args.depot, args.travel)
+    _deliver(counts.orderBy("run_date"), args)
 
 
 def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,10 +114,13 @@ def run_withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the serving tables to a relational database."""
-    database = Database(spark, args.url)
-    export_tables(database, serving_tables(Lake(spark, args.lake).serving))
-    _deliver(summarize_export(database), args)
+    """Merge the days' drivers, orders and routes into a keyed relational database, and refresh its KPIs."""
+    database, lake = Database(spark, args.url), Lake(spark, args.lake)
+    no_fleet = schemas.empty_frame(spark, schemas.STORED_DRIVERS)
+    database_load.create_tables(database, Inputs(spark, args.inputs).stored_drivers if args.inputs else no_fleet)
+    settings = {"depot": args.depot, "rules": args.travel, "planned_days": serving.days_planned(lake)}
+    database_load.load_database(database, lake, args.days, *serving.offered_by_lake(lake, args.days), **settings)
+    _deliver(database_load.summarize_days(database, lake, args.days).orderBy("run_date"), args)
 
 
 def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,7 +135,13 @@ def run_statement(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over the input tables."""
-    _deliver(all_queries()[args.name](spark, args.inputs, **dict(args.set)), args)
+    query = all_queries()[args.name]
+    defaults = {"strict": True} if "strict" in inspect.signature(query).parameters else {}
+    try:
+        _deliver(query(spark, args.inputs, **defaults | dict(args.set)), args)
+    except gates.GateFailure as failure:
+        _deliver(failure.report, args)
+        raise
 
 
 def run_live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -186,12 +195,14 @@ def build_parser() -> argparse.ArgumentParser:
     command("gold", run_gold, "lake", "days")
     command("process", run_process, "lake", "days", "output")
     command("plan-routes", run_plan_routes, "lake", "days", "depot", "travel")
-    command("load", run_load, "lake", "days", "depot", "output")
+    command("load", run_load, "lake", "days", "depot", "travel", "output")
     backfill = command("backfill", run_backfill, "lake")
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
     command("withdraw", run_withdraw, "lake", "days")
-    command("export", run_export, "lake", "output").add_argument("url", help="a JDBC URL")
+    export = command("export", run_export, "lake", "days", "depot", "travel", "output")
+    export.add_argument("url", help="a JDBC URL")
+    export.add_argument("--inputs", help="the folder whose stored_drivers a new database starts with")
     command("report", run_report, "lake", "days", "output").add_argument("page", choices=PAGES)
     command("sql", run_statement, "lake", "set", "output").add_argument("statement")
     command("query", run_query, "inputs", "set", "output").add_argument("name", choices=all_queries(), metavar="NAME")

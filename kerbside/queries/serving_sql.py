@@ -6,6 +6,7 @@ from kerbside.queries.shared_sql import (
     count_on_day,
     days_of,
     geodesic,
+    half_up,
     haversine,
     length,
     planar,
@@ -28,6 +29,28 @@ SERVING_LOAD = statement(
         FROM clean_drivers ANTI JOIN stored_drivers USING (driver_id) GROUP BY driver_id""",
 )
 
+DATABASE_DAILY_LOAD = statement(
+    f"""
+    SELECT run_date, orders_rejected, routes_rejected, drivers_last_updated, order_count, route_count,
+           CASE WHEN route_count > 0 THEN run_date::TIMESTAMP END AS routes_created_at,
+           CASE WHEN order_count > 0 THEN {half_up("metres", "1000", 2)} END AS total_km_driven,
+           CASE WHEN order_count > 0 THEN {half_up("order_count", "route_count", 1)} END AS avg_orders_per_driver
+    FROM (SELECT run_date, {count_on_day("clean_orders")} - {count_on_day("accepted_orders")} AS orders_rejected,
+                 {count_on_day("current_plans")} - {count_on_day("accepted_plans")} AS routes_rejected,
+                 (SELECT count(*) FROM final_fleet WHERE last_updated_at = d.run_date) AS drivers_last_updated,
+                 {count_on_day("inserted_orders")} AS order_count, {count_on_day("accepted_plans")} AS route_count,
+                 (SELECT sum(total_distance_m) FROM accepted_plans p WHERE p.run_date = d.run_date) AS metres
+          FROM {days_of("bronze_orders", "bronze_drivers", "route_plans")} d)""",
+    accepted_orders="""
+        FROM clean_orders
+        WHERE coalesce(priority IN ('high', 'medium', 'low'), true) AND coalesce(length(district) <= 50, true)""",
+    inserted_orders="SELECT min(run_date) AS run_date FROM accepted_orders GROUP BY order_id",
+    accepted_plans="""
+        FROM current_plans p
+        WHERE driver_id IN (SELECT driver_id FROM stored_drivers)
+           OR EXISTS (FROM clean_drivers c WHERE c.driver_id = p.driver_id AND c.run_date <= p.run_date)""",
+)
+
 DRIVER_UPSERT = statement("FROM final_fleet")
 
 ORDER_INSERT = statement(f"""

@@ -44,6 +44,7 @@ DEPOTS = "depot_id bigint, depot_name string, lat double, lon double"
 
 LANDINGS = "run_date date, source string, record_count bigint"
 REJECTED_UPLOADS = "run_date date, upload_id bigint, source string, reason string, body string"
+REJECTED_LOADS = "run_date date, table_name string, reason string, record string"
 QUARANTINED_ORDERS = f"{RAW_ORDERS}, violations array<string>"
 QUARANTINED_DRIVERS = f"{RAW_DRIVERS}, violations array<string>"
 VIOLATION_COUNTS = (

@@ -1,13 +1,19 @@
 """A relational database, reached over JDBC."""
 
+import logging
 import math
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.session import is_single_process, materialize
+from kerbside.session import is_single_process, stage_and_measure
+
+log = logging.getLogger(__name__)
 
 DATABASE_URL_SETTING = "spark.kerbside.database.url"
 INSERT_BATCH_ROWS = 500
@@ -45,24 +51,74 @@ class Database:
         url = f"jdbc:derby:memory:kerbside_{uuid.uuid4().hex};create=true"
         return cls(spark, url, connections=EMBEDDED_CONNECTIONS)
 
-    def replace_table(self, table: str, rows: DataFrame, key: str) -> None:
+    @classmethod
+    @contextmanager
+    def opened(cls, spark: SparkSession, url: str | None = None) -> Iterator["Database"]:
+        """The database at ``url``, or else :meth:`from_session`. An embedded one made here is dropped afterwards."""
+        is_given = url or spark.conf.get(DATABASE_URL_SETTING, None)
+        database = cls(spark, url) if url else cls.from_session(spark)
+        try:
+            yield database
+        finally:
+            if not is_given:
+                # The embedded database reports even a successful drop as an error.
+                with suppress(Py4JJavaError):
+                    cls(spark, database.url.replace(";create=true", ";drop=true"))._connect()
+
+    @property
+    def text_type(self) -> str:
+        """The column type for text of any length."""
+        return "CLOB" if self.url.startswith(("jdbc:derby", "jdbc:db2", "jdbc:h2")) else "TEXT"
+
+    def replace_table(self, table: str, rows: DataFrame, key: str, **options: str) -> None:
         """Replace a table's rows. It is truncated where the database can, which keeps its indexes and grants.
 
-        NaN and infinity become null, because most databases have no such numbers.
+        NaN and infinity become null, because most databases have no such numbers. A warning says how many did.
 
         Each task inserts in one transaction. If an executor is lost between that commit and its report, the
         retry inserts the rows again, so the result is counted and the table rewritten if it is off.
         """
         finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-        sliced = rows.withColumns(finite | {SLICE_COLUMN: F.pmod(F.hash(key), F.lit(SLICES))})
-        rows = materialize(sliced).coalesce(self.connections)
-        settings = {"batchsize": str(INSERT_BATCH_ROWS), "truncate": "true"} | self.options
+        lost = sum((F.count(name) - F.count(value) for name, value in finite.items()), F.count_if(F.lit(False)))
+        rows, found = stage_and_measure(rows, rows=F.count("*"), lost=lost)
+        if found["lost"]:
+            log.warning("%d numbers for the table %s are not finite and become null", found["lost"], table)
+        rows = rows.withColumns(finite | {SLICE_COLUMN: F.pmod(F.hash(key), F.lit(SLICES))}).coalesce(self.connections)
+        settings = {"batchsize": str(INSERT_BATCH_ROWS), "truncate": "true"} | options | self.options
         for _ in range(WRITE_ATTEMPTS):
             rows.write.jdbc(self.url, table, "overwrite", settings)
-            if self.query(f"SELECT COUNT(*) AS stored FROM {table}").first()[0] == rows.count():
+            if self.query(f"SELECT COUNT(*) AS stored FROM {table}").first()[0] == found["rows"]:
                 return
         raise RuntimeError(f"The table {table} does not hold the rows that were written to it")
 
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds ``rows`` during the block. Their first column is a short key."""
+        table, key = f"staged_{uuid.uuid4().hex}", rows.columns[0]
+        try:
+            self.replace_table(table, rows, key, createTableColumnTypes=f"{key} VARCHAR(64)")
+            yield table
+        finally:
+            try:
+                self.transact([f"DROP TABLE {table}"])
+            except Py4JJavaError:
+                log.warning("The staging table %s could not be dropped", table)
+
+    def transact(self, statements: Iterable[str]) -> None:
+        """Let the database run the statements, all of them or none."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def has_schema(self, name: str) -> bool:
+        with closing(self._connect()) as connection, closing(connection.getMetaData().getSchemas()) as found:
+            return any(found.getString(1).lower() == name for _ in iter(found.next, False))
+
     def read_table(self, table: str) -> DataFrame:
         """Read a table that :meth:`replace_table` wrote, in parallel."""
         settings = {"fetchsize": str(INSERT_BATCH_ROWS)} | self.options
@@ -71,3 +127,8 @@ class Database:
     def query(self, statement: str) -> DataFrame:
         """The result of a statement that the database itself runs."""
         return self.spark.read.load(format="jdbc", url=self.url, query=statement, **self.options)
+
+    def _connect(self):
+        properties = self.spark._jvm.java.util.Properties()
+        properties.update(self.options)
+        return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)

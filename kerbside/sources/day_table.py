@@ -6,11 +6,11 @@ from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from kerbside.days import Days, as_days, days_in, on_days
+from kerbside.days import Days, as_days, on_days
 from kerbside.operators.keyed import first_per_key
 from kerbside.schemas import column_names, empty_frame, parse_schema
 from kerbside.sources.folders import Folder
@@ -75,13 +75,13 @@ class DayTable:
         """
         days, stored = as_days(days), day_folders(self.folder)
         rows = rows.where(on_days(days)).select(column_names(self.schema))
+        rows, written = grouped_by_day(rows, days) if regroup else rows, Observation()
+        if replaced := stored.keys() & days:
+            rows = rows.observe(written, F.collect_set(F.col("run_date").cast("string")).alias("days"))
+        writer = rows.write.partitionBy("run_date").option("partitionOverwriteMode", "dynamic")
+        writer.save(self.folder.uri, self.format, "overwrite")
         # A dynamic overwrite skips the days that get no rows, so those are overwritten one by one.
-        emptied = stored.keys() & days
-        if emptied:
-            emptied -= set(days_in(rows))
-        writer = (grouped_by_day(rows, days) if regroup else rows).write.partitionBy("run_date")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.folder.uri, self.format, "overwrite")
-        for day in sorted(emptied):
+        for day in sorted(replaced and replaced - set(as_days(written.get["days"]))):
             nothing = empty_frame(self.folder.spark, self.schema).drop("run_date")
             nothing.write.save((self.folder / stored[day]).uri, self.format, "overwrite")
 

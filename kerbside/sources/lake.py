@@ -28,6 +28,7 @@ class Lake:
         self.assignments = DayTable(self.root / "gold/assignments", schemas.ASSIGNMENTS)
         self.routes = DayTable(self.root / "gold/routes", schemas.ROUTES, "json")
         self.route_lines = DayTable(self.root / "exports/route_lines", schemas.ROUTE_LINES)
+        self.rejected_loads = DayTable(self.root / "quarantine/database", schemas.REJECTED_LOADS)
         self.serving = ServingStore(self.root / "serving")
 
     @classmethod

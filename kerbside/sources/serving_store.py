@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from kerbside import schemas
-from kerbside.days import Days, as_days, on_days
+from kerbside.days import Days, as_day, as_days, on_days
 from kerbside.schemas import column_names, empty_frame
 from kerbside.sources.day_table import day_folders, grouped_by_day, warn_of_missing_days
 from kerbside.sources.folders import Folder
@@ -56,10 +56,11 @@ class Release:
         rows.select(column_names(TABLES[table])).write.parquet((self.root / table / load).uri)
         self.parts[table] = {WHOLE: [load]}
 
-    def replace_days(self, table: str, rows: DataFrame, days: Days) -> DataFrame:
-        """Replace those of the given days for which there are rows, and return these rows as they read back."""
-        written = self._write_days(table, rows, days)
-        self.parts[table] |= written
+    def replace_days(self, table: str, rows: DataFrame, days: Days, even_if_empty: Days = ()) -> DataFrame:
+        """Replace those of the given days that have rows or are ``even_if_empty``, and return the rows as read back."""
+        written, cleared = self._write_days(table, rows, days), set(as_days(even_if_empty)) & set(as_days(days))
+        kept = {day: folders for day, folders in self.parts[table].items() if as_day(day) not in cleared}
+        self.parts[table] = kept | written
         return self._read_parts(table, written)
 
     def add_to_days(self, table: str, rows: DataFrame, days: Days) -> DataFrame:

@@ -9,9 +9,11 @@ import pytest
 from kerbside import schemas
 from kerbside.cli import main
 from kerbside.operators.orders import to_gold_orders
-from kerbside.plans import bronze, gold, silver
+from kerbside.plans import bronze, gold, routes, serving, silver
 from kerbside.plans.daily import DailyRun
 from kerbside.queries import processing, processing_sql
+from kerbside.settings import TravelRules
+from kerbside.sources.database import Database
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.lake import Lake
 from tests.brute_force import place, tour_m
@@ -169,6 +171,16 @@ def test_a_stopped_run_resumes_and_a_new_run_duplicates_nothing(inputs, lake, mo
     assert sorted(map(tuple, DailyRun(lake, inputs, FOUR_DAYS).run().summary().collect())) == expected
 
 
+def test_a_day_planned_again_without_drivers_loses_its_routes(spark, inputs, lake):
+    DailyRun(lake, inputs, DAY, rules=TravelRules(speed_kmh=1000, service_min=100)).run()
+    assert [route["total_duration_min"] for route in rows(lake.serving.read("routes"))] == [400]
+    routes.build_routes(lake, DAY, frame(spark, schemas.RAW_DRIVERS, [report(status="offline")]))
+    serving.load_from_lake(lake, DAY)
+    assert lake.serving.read("routes").isEmpty()
+    [kpis] = rows(lake.serving.read("daily_kpis"))
+    assert (kpis["total_orders"], kpis["active_drivers"], kpis["total_km_driven"]) == (3, 0, None)
+
+
 def test_command_line_runs_the_stages_one_by_one(spark, inputs, lake, tmp_path, capsys):
     def run(command: str, *options: str) -> int:
         return main([command, "--lake", lake.root.uri, *options], spark)
@@ -182,6 +194,10 @@ def test_command_line_runs_the_stages_one_by_one(spark, inputs, lake, tmp_path,
     assert run("report", "route-map", "--days", str(DAY), "--output", str(tmp_path / "markers")) == 0
     assert spark.read.parquet(str(tmp_path / "markers")).count() == 3
     assert main(["query", "orders_near_center", "--inputs", inputs.folder, "--set", "radius_m=3500"], spark) == 0
+    assert main(["query", "bronze_volume_gate", "--inputs", inputs.folder], spark) == 1
+    with Database.opened(spark) as database:
+        assert run("export", database.url, "--days", str(DAY)) == 0
+        assert database.query("SELECT * FROM kerbside.daily_kpis").first()[:3] == (DAY, 3, 1)
     assert main(["list"]) == 0
     shown = capsys.readouterr().out
     assert " 3-2|" in shown and " 3-1|" not in shown and "daily_kpis: Refresh" in shown

@@ -1,6 +1,9 @@
 """The serving tables: merge rules, all-or-nothing loads, SQL access, reports and the database copy."""
 
+from datetime import UTC
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from kerbside.operators import reports
 from kerbside.operators.fleet import clean_drivers, final_fleet, upsert_fleet, vehicle_history
 from kerbside.operators.orders import clean_orders
 from kerbside.operators.routing.saved_plans import current_plans, to_serving_routes, unassigned_orders, with_stops
-from kerbside.plans import serving
+from kerbside.plans import database_load, serving
 from kerbside.plans.analyst_sql import run_sql, serving_tables
 from kerbside.plans.dashboard import PAGES, Dashboard
 from kerbside.plans.database_export import export_tables, summarize_export
@@ -178,3 +181,35 @@ def test_database_copy_keeps_long_text_and_can_be_repeated(spark, lake):
     assert by(database.read_table("orders"), "order_id")["A"]["district"] == district
     line = by(database.read_table("routes"), "plan_id")[1]["route_geometry"]
     assert line == "LINESTRING(31.250000000 30.050000000, 31.250000000 30.123456700)"
+
+
+def test_the_keyed_database_merges_days_rejects_rows_and_survives_a_failed_load(spark, lake, monkeypatch, caplog):
+    def load_day(run_date, drivers, orders, plans, **options) -> None:
+        offered = zip((schemas.RAW_DRIVERS, schemas.RAW_ORDERS, schemas.ROUTE_PLANS), (drivers, orders, plans))
+        raw = (frame(spark, schema, [row | {"run_date": run_date} for row in records]) for schema, records in offered)
+        clean = (step(table) for step, table in zip((clean_drivers, clean_orders, current_plans), raw))
+        database_load.load_database(database, lake, run_date, *clean, **options)
+
+    def stored(table: str, *columns: str) -> set:
+        return set(by(database.query(f"SELECT * FROM kerbside.{table}"), *columns))
+
+    with Database.opened(spark) as database:
+        database_load.create_tables(database, frame(spark, schemas.STORED_DRIVERS, []))
+        plans = [plan(1, [], total_distance_m=1005), plan(2, [], driver_id="D1 ")]
+        load_day(DAY, [report()], [order("A"), order("B", priority="urgent")], plans, clock=at(90).replace(tzinfo=UTC))
+        moved = report(lat=30.1, capacity_kg=99.0, status="busy")
+        load_day(day(1), [moved], [order("A"), order("A "), order("B"), order("C", district="x" * 51)], [])
+        assert f"{day(1)}: no routes to load" in caplog.text
+
+        monkeypatch.setattr(database_load, "_insert_kpis", lambda days: "DELETE FROM kerbside.drivers")
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            load_day(DAY, [report("D2")], [order("D")], [plan(3, [], driver_id="D2")])
+
+        assert stored("drivers", "capacity_kg", "status", "last_updated_at") == {(30, "busy", at(1440))}
+        assert stored("orders", "order_id", "run_date") == {("A", DAY), ("A ", day(1)), ("B", day(1))}
+        assert stored("routes", "plan_id", "created_at") == {(1, at(90))}
+        assert stored("daily_kpis", *schemas.column_names(schemas.DAILY_KPIS)) == {
+            (DAY, 1, 1, 1.01, 1.01, 1.0),
+            (day(1), 2, 0, None, None, None),
+        }
+        assert by(lake.rejected_loads.read(day(1)), "table_name", "reason").keys() == {("orders", "district_length")}
