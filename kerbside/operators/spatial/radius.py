@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geodesy import box_around, geodesic_m, with_utm
-from kerbside.functions.geometry import distance_to_segment, in_box, snap_to_zero
-from kerbside.operators.spatial.cells import explode_segments
+from kerbside.functions.columns import computed_once
+from kerbside.functions.geodesy import box_around, geodesic_m, line_to_utm, to_utm
+from kerbside.functions.geometry import distance_to_segment, in_box, segment_ends, snap_to_zero
+from kerbside.operators.keyed import possibly_among
+from kerbside.operators.orders import loaded_orders
 from kerbside.settings import Position
 
+# A segment that is straight on the UTM plane bows out of its box of degrees by less than this share of its extent.
+BOW_SHARE = 0.25
+
 
 def orders_within(orders: DataFrame, center: Position, radius_m: float) -> DataFrame:
     """The orders within the radius along the ellipsoid, nearest first.
 
-    A box test comes first, because Parquet can skip row groups by it and it spares most of the trigonometry.
+    A box test comes first. It spares most of the trigonometry, and on a stored table Parquet skips row groups by it.
     """
     return (
         orders.where(in_box(box_around(center, radius_m)))
@@ -23,12 +28,32 @@ def orders_within(orders: DataFrame, center: Position, radius_m: float) -> DataF
     )
 
 
+def raw_orders_within(raw: DataFrame, center: Position, radius_m: float) -> DataFrame:
+    """:func:`orders_within` for the orders that loading ``raw`` would keep.
+
+    The winning copy of an order may lie outside the box while another lies inside. So the box only names the ids
+    that matter, and all copies of those are deduplicated.
+    """
+    candidates = raw.where(in_box(box_around(center, radius_m))).select("order_id")
+    return orders_within(loaded_orders(possibly_among(raw, candidates)), center, radius_m)
+
+
 def routes_within(routes: DataFrame, center: Position, radius_m: float) -> DataFrame:
-    """The routes whose line, not only their stops, passes within the radius on the UTM plane."""
-    lines = routes.select("run_date", "driver_id", "plan_id", "route_geometry")
+    """The routes whose line, not only their stops, passes within the radius on the UTM plane.
+
+    Only lines whose bounding box comes near are projected, each vertex once.
+    """
+    box, middle = box_around(center, radius_m), to_utm(center.lat, center.lon)
+    (south, north), (west, east) = (
+        (F.array_min(f"route_geometry.{axis}"), F.array_max(f"route_geometry.{axis}")) for axis in ("lat", "lon")
+    )
+    apart = F.greatest(south - box.north, box.south - north, west - box.east, box.west - east)
+    distances = F.transform(segment_ends("line"), lambda ends: distance_to_segment(middle["x"], middle["y"], ends))
     return (
-        with_utm(explode_segments(lines, "route_geometry"), center.lat, center.lon)
-        .groupBy("run_date", "driver_id", "plan_id")
-        .agg(snap_to_zero(F.min(distance_to_segment("x", "y"))).alias("distance_m"))
+        routes.withColumn("route_geometry", computed_once(F.col("route_geometry")))
+        .where(apart <= BOW_SHARE * (north - south + east - west))
+        .withColumn("line", computed_once(line_to_utm("route_geometry")))
+        .withColumn("least_m", computed_once(F.array_min(distances)))
+        .select("run_date", "driver_id", "plan_id", snap_to_zero("least_m").alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
     )

@@ -21,7 +21,7 @@ def orders_near_center(
     radius_m: float = 5000.0,
 ) -> DataFrame:
     """All loaded orders within a radius of a point, nearest first."""
-    return radius.orders_within(loaded_orders(Inputs(spark, data_dir).orders), Position(lat, lon), radius_m)
+    return radius.raw_orders_within(Inputs(spark, data_dir).orders, Position(lat, lon), radius_m)
 
 
 def nearest_available_drivers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -84,6 +84,11 @@ def district_point_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.district_point_sets(clean_orders(Inputs(spark, data_dir).orders))
 
 
+def district_point_pages(spark: SparkSession, data_dir: str, page_size: int = hotspots.POINTS_PER_PAGE) -> DataFrame:
+    """Each district's daily delivery points in numbered pages of bounded size, however many there are."""
+    return hotspots.district_point_pages(clean_orders(Inputs(spark, data_dir).orders), page_size)
+
+
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's deliveries on a grid of about 500 m, with the busiest cell ranked first."""
     return density.density_grid(loaded_orders(Inputs(spark, data_dir).orders))

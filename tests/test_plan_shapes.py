@@ -3,9 +3,29 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from kerbside import schemas
+from kerbside.operators.orders import clean_orders
+from kerbside.plans.serving import load_orders, new_orders
 from kerbside.queries.catalog import all_queries
-from tests.support import final_plan
+from kerbside.streaming.kpis import FIRST_DAYS
+from kerbside.streaming.live_table import LiveTable
+from tests.support import DAY, final_plan, frame, order
+
+
+def shuffled_rows(result) -> int:
+    """Run a query and count the rows that it wrote to shuffles."""
+
+    def count(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(count(children.apply(index)) for index in range(children.size()))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan().executedPlan())
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +70,25 @@ def test_unneeded_columns_are_not_read(plan_of, name, unneeded):
 
 def test_a_point_is_projected_once_even_below_a_join(plan_of):
     assert plan_of("hotspot_coverage").count("ATAN2(SINH(") == 1
+
+
+def test_the_box_of_a_radius_search_reaches_the_scan_and_few_orders_are_shuffled(spark, data_dir, sql):
+    result = all_queries()["orders_near_center"](spark, data_dir, radius_m=1000)
+    assert shuffled_rows(result) < len(sql("FROM bronze_orders")) / 4
+    described = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(lat,30.035", described)
+
+
+def test_a_load_and_a_live_batch_do_not_shuffle_the_stored_ids(spark, lake):
+    arrived = clean_orders(frame(spark, schemas.RAW_ORDERS, [order("7"), order("new")]))
+    history = arrived.limit(1).withColumn("order_id", F.explode(F.expr("CAST(sequence(1, 20000) AS array<string>)")))
+    with lake.serving.loading() as release:
+        load_orders(release, history, DAY)
+    inserted = new_orders(lake.serving.read("orders"), arrived)
+    assert shuffled_rows(inserted) < 20 and [row.order_id for row in inserted.collect()] == ["new"]
+
+    first_days = LiveTable(lake.root / "first_days", FIRST_DAYS, ("order_id",))
+    for batch in range(2):
+        first_days.upsert(history.withColumns({"counted": F.lit(DAY), "replaced": F.lit(DAY)}), batch)
+    known = first_days.read(matching=arrived.select("order_id").hint("merge"))
+    assert shuffled_rows(known) < 20 and [row.order_id for row in known.collect()] == ["7"]

@@ -197,3 +197,12 @@ def test_clusters_that_only_just_meet_or_miss(spark, direct_points):
     assert len({row["cluster_id"] for row in expected}) == 9
     orders = frame(spark, schemas.RAW_ORDERS, orders_at(places))
     assert_same_rows(clusters.density_clusters(orders, direct_points=direct_points), expected)
+
+
+def test_the_pages_of_a_district_together_are_its_point_set(spark, data_dir):
+    whole, pages = by(spatial.district_point_sets(spark, data_dir), "run_date", "district"), {}
+    for page in rows(spatial.district_point_pages(spark, data_dir, page_size=4).orderBy("page_no")):
+        points = pages.setdefault((page["run_date"], page["district"]), [])
+        assert len(points) == 4 * (page["page_no"] - 1)
+        points += page["points"]
+    assert pages == {key: row["points"] for key, row in whole.items()}
