@@ -1,5 +1,6 @@
 """Predicting at dispatch which planned orders will be reached after their window."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,8 @@ from kerbside.operators.routing.problems import with_demand_and_window
 from kerbside.session import materialize
 from kerbside.settings import DEFAULT_WEIGHT_KG, LOAD_UNITS_PER_KG, MAX_WEIGHT_KG
 
-MIN_TRAINING_VISITS = 50
+log = logging.getLogger(__name__)
+
 RIDGE = 1e-2
 LEAST_SPREAD_MIN = 5.0
 UNTRAINED_SPREAD_MIN = 60.0
@@ -53,7 +55,8 @@ def predict_lateness(visits: DataFrame, plans: DataFrame, orders: DataFrame, day
 
     One regression predicts the minute of arrival and a second one how far off such a prediction tends to
     be. The chance is logistic in the predicted delay over that spread. Learning the time rather than the
-    yes or no uses every past visit, though few of them were late.
+    yes or no uses every past visit, though few of them were late. Without any earlier visit the planned time stands
+    in, with a warning.
     """
     examples = materialize(
         with_demand_and_window(visits)
@@ -64,7 +67,8 @@ def predict_lateness(visits: DataFrame, plans: DataFrame, orders: DataFrame, day
         .fillna(0)
     ).withColumn("features", _features())
     training, tested = before(examples, days), examples.where(on_days(days))
-    if training.count() < MIN_TRAINING_VISITS:
+    if training.isEmpty():
+        log.warning("There is no earlier visit to learn from, so the risks follow from the planned times alone")
         guess = {"arrival": F.col("trip_opens") + F.col("planned_min"), "spread": F.lit(UNTRAINED_SPREAD_MIN)}
         scored = tested.withColumns(guess)
     else:

@@ -1,5 +1,6 @@
 """Learning the real minutes from one doorstep to the next."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,8 @@ from kerbside.operators.routing.saved_plans import ROUTE_KEY
 from kerbside.session import materialize
 from kerbside.settings import CITY_CENTER, Position
 
-MIN_TRAINING_LEGS = 50
+log = logging.getLogger(__name__)
+
 CONGESTION_RANGES_KM = (3, 8)
 RIDGE = 1e-3
 
@@ -48,11 +50,12 @@ def predict_leg_times(visits: DataFrame, days: list[date]) -> DataFrame:
     """The legs of ``days`` with the planner's minutes and the model's, which is learned from earlier days.
 
     Time at the door grows with the parcel's weight; driving time is distance times a pace that depends on
-    the hour and on how central the leg is. With too little history the planner's minutes are kept.
+    the hour and on how central the leg is. Without any earlier leg the planner's minutes are kept, with a warning.
     """
     legs = materialize(observed_legs(visits)).withColumn("features", _features())
     training, tested = before(legs, days), legs.where(on_days(days))
-    if training.count() < MIN_TRAINING_LEGS:
+    if training.isEmpty():
+        log.warning("There is no earlier leg to learn from, so the predictions are the planner's minutes")
         scored = tested.withColumn("prediction", F.col("baseline_min"))
     else:
         regression = ridge_regression("actual_min", "prediction", RIDGE)
