@@ -33,9 +33,11 @@ class Chains:
             self.between = arrays.metre_matrix(self.lat[::2], self.lon[::2]).repeat(2, axis=0).repeat(2, axis=1)
 
     def joined(self) -> pa.Table:
-        """Join by savings; a tile that is a whole day also tries nearest-first."""
-        plans = [self._by_savings(), *([self._nearest_first()] if self.tiles == 1 else [])]
-        return self._parts(min(map(self._shortened, plans), key=self._merit))
+        """Join by savings. Nearest-first is tried too where these tours are final, or where drivers may run short."""
+        plans = [self._by_savings()]
+        if self.tiles == 1 or 2 * len(plans[0]) * self.tiles > self.drivers:
+            plans.append(self._nearest_first())
+        return self._parts(min(map(self._shortened, filter(None, plans)), key=self._merit))
 
     def rejoined(self) -> pa.Table:
         """Find fewer or shorter tours for chains that are pieces of each ``tour_id``, in the order of their ``start``.

@@ -1,60 +1,33 @@
 """The planners keep every rule, reach known optima, and beat simple nearest-first planning."""
 
 import random
-from collections import defaultdict
-from itertools import pairwise
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
-
-from kerbside import schemas
-from kerbside.functions.clock import day_time
-from kerbside.models.holdout import last_days
-from kerbside.operators.network.graph import driving_edges
-from kerbside.operators.network.travel_model import fit_travel_model
-from kerbside.operators.network.ways import current_network
+
+from kerbside.operators.routing import balanced
 from kerbside.operators.routing.balanced import plan_balanced_routes
-from kerbside.operators.routing.capacitated import plan_routes
+from kerbside.operators.routing.capacitated import plan_routes, plan_routes_from_depots
 from kerbside.operators.routing.problems import order_terms
-from kerbside.operators.routing.traffic_aware import plan_with_traffic
-from kerbside.operators.tracking import distinct_fixes, moves
 from kerbside.queries import routing
 from kerbside.queries.shared_sql import statement
-from kerbside.settings import Box, Position
-from kerbside.sources.inputs import Inputs
-from tests.brute_force import CENTER, haversine, leg_m, place, shortest_paths
-from tests.plan_rules import Quality, check_balanced_day, check_problem, grouped, trips_of
-from tests.support import NAN, by, day, extract, frame, order, ping, report, rows, way, window
+from kerbside.schemas import DEPOTS
+from kerbside.settings import Position
+from tests.brute_force import CENTER, haversine, place
+from tests.plan_rules import (
+    Quality,
+    busy_day,
+    capacities,
+    check_balanced_day,
+    check_nothing_fits,
+    check_problem,
+    grouped,
+    tables,
+    trips_of,
+    with_terms,
+)
+from tests.support import NAN, by, day, frame, order, report, rows, window
 
 SAMPLE = [order("O1", lat=30.05, lon=31.25), order("O2", lat=30.06, lon=31.22), order("O3", lat=30.04, lon=31.28)]
-WINDOWS = [("9:0", "21:0"), ("9:0", "11:0"), ("12:0", "14:0"), ("17:30", "21:0"), ("21:0", "9:0"), ("0:0", "0:4")]
-
-
-def tables(spark, orders, drivers):
-    return frame(spark, schemas.RAW_ORDERS, orders), frame(spark, schemas.RAW_DRIVERS, drivers)
-
-
-def with_terms(plan, terms: list[dict]) -> list[dict]:
-    """The plan's rows, of which there must be one per order, together with their orders' terms."""
-    stops, orders = by(plan, "run_date", "order_id"), by(terms, "run_date", "order_id")
-    assert stops.keys() == orders.keys()
-    return [orders[key] | stop for key, stop in stops.items()]
-
-
-def capacities(drivers: list[dict]) -> dict[str, int]:
-    return {row["driver_id"]: int(row["capacity_kg"] * 10) for row in drivers if (row["capacity_kg"] or 0) > 0}
-
-
-def busy_day(count: int) -> list[dict]:
-    """Orders with all kinds of weights and windows, a third of them at one address."""
-    draw, orders = random.Random(19), []
-    for number in range(count):
-        lat, lon = (30.1, 31.3) if number % 3 == 0 else (draw.gauss(30.05, 0.07), draw.gauss(31.25, 0.07))
-        times = draw.choices(WINDOWS, (30, 6, 6, 6, 1, 1))[0]
-        weight = draw.choices((draw.uniform(0.5, 12), 0.0, None, 90.0, 1e300), (40, 1, 1, 1, 1))[0]
-        orders.append(order(f"{number:04d}", lat=lat, lon=lon, weight_kg=weight, **window(*times)))
-    return orders
 
 
 @pytest.fixture(scope="module")
@@ -94,9 +67,42 @@ def test_a_day_split_into_many_sectors(spark, vehicles):
     depot, quality = Position(30.0, 31.2), Quality()
     plan = with_terms(plan_routes(orders, table, depot, sector_size=60), rows(order_terms(orders)))
     check_problem(plan, capacities(fleet), quality, (depot.lat, depot.lon))
+    check_nothing_fits(plan, capacities(fleet), (depot.lat, depot.lon))
     assert quality.served_share >= 0.85 and quality.served >= quality.simple_served
 
 
+def test_a_vehicle_is_filled_although_the_windows_of_the_nearest_orders_clash(spark):
+    groups = [(30.05, 3, window("09:00", "11:00")), (30.0505, 3, window("18:00", "21:00")), (30.052, 20, {})]
+    orders = [
+        order(f"{lat} {number}", lat=lat + number / 10_000, weight_kg=5.0, **times)
+        for lat, count, times in groups
+        for number in range(count)
+    ]
+    orders += [order(run_date=day(1), weight_kg=1.5e9)]
+    fleet = [report(), report(run_date=day(1), capacity_kg=2e9)]
+    given, depots = tables(spark, orders, fleet), frame(spark, DEPOTS, [{"depot_id": 1, "lat": 30.04, "lon": 31.23}])
+    for plan in (plan_routes(*given), plan_routes_from_depots(*given, depots)):
+        assert dict(plan.dropna().groupBy("run_date").count().collect()) == {day(0): 6, day(1): 1}
+
+
+def test_a_small_fleet_is_filled_on_a_large_day_of_equal_weights(spark):
+    orders, fleet = [row | {"weight_kg": None} for row in busy_day(23_000)], [report(f"D{n}") for n in range(25)]
+    orders, table = tables(spark, orders, fleet)
+    plan = with_terms(plan_routes(orders, table), rows(order_terms(orders)))
+    check_problem(plan, capacities(fleet), found := Quality())
+    assert found.served == 150 and found.minutes_ratio <= 1.3
+
+
+def test_trips_with_room_are_offered_the_open_orders_of_all_other_sectors(spark):
+    draw, fleet = random.Random(23), [report(f"D{number}") for number in range(12)]
+    orders = [order(f"at 9 {n}", lat=draw.uniform(30, 30.1), weight_kg=1.0, **window("9:0", "9:0")) for n in range(400)]
+    orders, table = tables(spark, orders + [order(str(n), weight_kg=7.0 + n / 100) for n in range(60)], fleet)
+    plan = with_terms(plan_routes(orders, table, sector_size=10), rows(order_terms(orders)))
+    check_problem(plan, capacities(fleet), quality := Quality())
+    check_nothing_fits(plan, capacities(fleet))
+    assert quality.served >= 12 * 4
+
+
 def test_the_plan_does_not_depend_on_the_order_of_the_input(spark):
     orders, fleet = busy_day(200), [report(f"D{number}") for number in range(25)]
     one, other = (plan_routes(*tables(spark, orders[::step], fleet[::step]), sector_size=50) for step in (1, -1))
@@ -150,83 +156,30 @@ def test_balanced_tours_grow_across_small_tiles(spark):
     assert check_balanced_day(plan, {row["driver_id"] for row in fleet}) <= 1.05
 
 
+def lattice(size: int, step: float) -> list[dict]:
+    """Orders so dense that one driver can serve them all, but only on a tour that is nearly the shortest."""
+    places = [(CENTER[0] + row * step, CENTER[1] + column * step) for row in range(size) for column in range(size)]
+    return [order(f"{number:04d}", lat=lat, lon=lon) for number, (lat, lon) in enumerate(places)]
+
+
+@pytest.mark.parametrize("tile_size, pieces", [(1000, 1400), (100, 1400), (1000, 800), (300, 800)])
+def test_detours_at_the_seams_of_tiles_do_not_leave_a_day_unsolved(spark, monkeypatch, tile_size, pieces):
+    monkeypatch.setattr(balanced, "PIECES_PER_BUNDLE", pieces)
+    orders = lattice(33, 0.00045)
+    plan = with_terms(plan_balanced_routes(*tables(spark, orders, [report()]), tile_size=tile_size), orders)
+    assert check_balanced_day(plan, {"D1"}) <= 1.02
+
+
+def test_a_day_gets_the_same_balanced_plan_alone_as_with_other_days(spark):
+    orders = busy_day(150) + [row | {"run_date": day(1)} for row in lattice(25, 0.001)]
+    fleet = [report(f"D{number}", run_date=day(number % 2)) for number in range(60)]
+    inputs = tables(spark, orders[:150], fleet), tables(spark, orders, fleet)
+    alone, together = (plan_balanced_routes(*given, tile_size=12) for given in inputs)
+    assert by(alone, "order_id") == by(together.where(f"run_date = '{day(0)}'"), "order_id")
+
+
 def test_balanced_planning_on_the_sample_tables(spark, data_dir, terms, drivers):
     days = grouped(with_terms(routing.balanced_route_planning(spark, data_dir), terms), "run_date")
     fleets = grouped(drivers, "run_date")
     ratios = [check_balanced_day(stops, {row["driver_id"] for row in fleets[key]}) for key, stops in days.items()]
     assert len([ratio for ratio in ratios if ratio]) > 25 and max(filter(None, ratios)) <= 1
-
-
-@pytest.fixture(scope="module")
-def river_town(spark):
-    """Two banks joined by one bridge far to the north, and traffic that crawls only from 09:00 to 10:00."""
-    lats = [round(30.01 + step / 100, 2) for step in range(11)]
-    banks = [way(number, [(lon, lat) for lat in lats]) for number, lon in enumerate((31.21, 31.23))]
-    roads = frame(spark, schemas.RAW_ROADS, [extract([*banks, way(2, [(31.21, 30.11), (31.23, 30.11)])])])
-    pings = [
-        ping(car * 10_000 + minute, minute, 30.03 + (minute % 2) * kmh / 60 / 111.195, 31.21, driver_id=f"D{car}")
-        for car in range(30)
-        for start, kmh in ((540, 10), (720, 60))
-        for minute in range(start, start + 60)
-    ]
-    return fit_travel_model(current_network(roads), distinct_fixes(frame(spark, schemas.PINGS, pings)))
-
-
-def test_road_metres_go_over_the_bridge(river_town):
-    metres = river_town.road_metres(np.array([30.01, 30.01, 30.09]), np.array([31.21, 31.23, 31.21]))
-    assert metres[0, 1] == pytest.approx(2 * 11_119 + 1924, rel=0.01)
-    assert metres[0, 2] == pytest.approx(8896, rel=0.01)
-
-
-def test_the_same_leg_takes_longer_in_the_rush_hour(spark, river_town):
-    orders = [order(time, lat=30.05, lon=31.21, **window(time, time)) for time in ("09:59", "12:59")]
-    plan = plan_with_traffic(*tables(spark, orders, [report("D1"), report("D2")]), river_town, Position(30.01, 31.21))
-    assert by(plan, "order_id", "leg_min", "arrival_min").keys() == {("09:59", 26 + 5, 599), ("12:59", 4 + 5, 779)}
-
-
-def test_without_roads_or_pings_travel_is_straight_and_flat(spark):
-    nothing = current_network(frame(spark, schemas.RAW_ROADS, [])), frame(spark, schemas.PINGS, [])
-    model, lat, lon = fit_travel_model(*nothing), np.array([30.0444, 30.05]), np.array([31.2357, 31.25])
-    assert model.road_metres(lat, lon)[0, 1] == 1510 and model.hourly_paces(lat, lon) == pytest.approx(0.0015)
-    with pytest.raises(ValueError, match="hub cells"):
-        fit_travel_model(*nothing, area=Box(20, 40, 20, 40))
-
-
-def test_the_travel_model_is_close_to_true_paths_and_to_moves_that_it_has_not_seen(spark, data_dir):
-    inputs = Inputs(spark, data_dir)
-    network, fixes = current_network(inputs.roads), distinct_fixes(inputs.pings)
-    is_held_out = F.col("pinged_at") >= day_time(F.lit(last_days(inputs.orders)[0]))
-    model = fit_travel_model(network, fixes.where(~is_held_out))
-
-    steps, errors = defaultdict(list), []
-    for edge in rows(driving_edges(network)):
-        steps[place(edge["origin"])].append((place(edge["target"]), edge["metres"]))
-    for start in random.Random(29).sample(sorted(steps), 15):
-        paths = {end: metres for end, metres in shortest_paths(steps, start).items() if metres > 0}
-        estimates = model.road_metres(*np.array([start, *paths]).T)[0, 1:]
-        errors += np.abs(estimates / list(paths.values()) - 1).tolist()
-    assert np.median(errors) < 0.05
-
-    seen = moves(fixes.where(is_held_out)).toPandas()
-    paces = model.hourly_paces(seen.lat.to_numpy(), seen.lon.to_numpy())[seen.hour_of_day, seen.index]
-    learned, flat = (np.abs(seen.metres * pace - seen.seconds / 60).mean() for pace in (paces, 0.06 / 40))
-    assert learned < 0.7 * flat
-
-
-def test_traffic_aware_planning_on_the_sample_tables(spark, data_dir, terms, drivers):
-    inputs, fleets = Inputs(spark, data_dir), grouped(drivers, "run_date")
-    model = fit_travel_model(current_network(inputs.roads), distinct_fixes(inputs.pings))
-    plan = with_terms(routing.traffic_aware_route_planning(spark, data_dir), terms)
-    assert sum(stop["driver_id"] is not None for stop in plan) > 0.85 * len(plan)
-    for key, stops in grouped(plan, "run_date").items():
-        for driver_id, trip in trips_of(stops).items():
-            places = np.array([CENTER, *map(place, trip)]).T
-            metres, paces = model.road_metres(*places), model.hourly_paces(*places)
-            assert sum(stop["demand"] for stop in trip) <= capacities(fleets[key])[driver_id]
-            assert all(stop["start_min"] <= stop["arrival_min"] <= stop["end_min"] for stop in trip)
-            assert [stop["leg_m"] for stop in trip] == metres.diagonal(1).tolist()
-            for node, (before, stop) in enumerate(pairwise(trip), start=1):
-                pace = paces[before["arrival_min"] // 60, node : node + 2].mean()
-                assert stop["leg_m"] >= leg_m(place(before), place(stop))
-                assert stop["leg_min"] == int(stop["leg_m"] * pace) + 5
-                assert 0 <= stop["arrival_min"] - before["arrival_min"] - stop["leg_min"] <= 30
