@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.grids import grid_cell
@@ -11,9 +11,10 @@ from kerbside.operators import tracking
 from kerbside.operators.spatial.zones import ZoneIndex
 from kerbside.settings import AVAILABLE
 from kerbside.sources.folders import Folder
-from kerbside.streaming.distinct_counts import running_distinct_counts
+from kerbside.streaming.distinct_counts import without_nearby_copies
 from kerbside.streaming.live_table import LiveJob, LiveTable
 
+DENSITY_MEASURES = ("fix_count", "driver_count", "available_drivers")
 PERIOD_FIXES = (
     "driver_id string, period bigint, ping_id bigint, is_guest boolean, pinged_at timestamp, lat double, "
     "lon double, labels array<bigint>"
@@ -36,20 +37,37 @@ def positions(pings: DataFrame, root: str) -> LiveJob:
     return LiveJob.upserting(latest.select("driver_id", "fix.*"), root, ("driver_id",))
 
 
-def density(pings: DataFrame, root: str, length: str = "30 minutes", every: str = "10 minutes") -> LiveJob:
-    """Fixes, distinct drivers and distinct available drivers per grid cell and sliding window."""
-    windowed = tracking.usable_pings(pings).withColumns(
-        {"window_start": F.window("pinged_at", length, every)["start"], "grid_cell": grid_cell()}
+def density(pings: DataFrame, root: str, length_min: int = 30, every_min: int = 10) -> LiveJob:
+    """Fixes, distinct drivers and distinct available drivers per grid cell and sliding window.
+
+    A ping is one state entry, and is put into its windows only after that. A driver has an entry for each window
+    and cell, however many pings fall into them. Windows are numbered by their start.
+    """
+    minute = F.unix_seconds("pinged_at") / 60
+    span = {"first": F.floor((minute - length_min) / every_min) + 1, "last": F.floor(minute / every_min)}
+    fixes = tracking.usable_pings(pings).withColumns(span).where(F.col("first") <= F.col("last"))
+
+    def entry(measure: str, value: Column, first: Column, last: Column) -> Column:
+        named = {"measure": F.lit(measure), "value": value.cast("string"), "first": first, "last": last}
+        return F.struct(*(field.alias(name) for name, field in named.items()))
+
+    def per_window(measure: str, value: Column) -> Column:
+        return F.transform(F.sequence("first", "last"), lambda window: entry(measure, value, window, window))
+
+    is_available = F.coalesce("status", F.lit(AVAILABLE)) == AVAILABLE
+    entries = F.concat(
+        F.array(entry("fix_count", F.col("ping_id"), F.col("first"), F.col("last"))),
+        per_window("driver_count", F.col("driver_id")),
+        per_window("available_drivers", F.when(is_available, F.col("driver_id"))),
     )
-    keys = ("window_start", "grid_cell")
-    counts = running_distinct_counts(
-        windowed,
-        keys,
-        fix_count=F.col("ping_id"),
-        driver_count=F.col("driver_id"),
-        available_drivers=F.when(F.coalesce("status", F.lit(AVAILABLE)) == AVAILABLE, F.col("driver_id")),
+    counts = (
+        without_nearby_copies(fixes.select(grid_cell().alias("grid_cell"), F.inline(entries)).dropna())
+        .dropDuplicates()
+        .withColumn("window", F.explode(F.sequence("first", "last")))
+        .groupBy(F.timestamp_seconds(F.col("window") * every_min * 60).alias("window_start"), "grid_cell")
+        .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in DENSITY_MEASURES))
     )
-    return LiveJob.upserting(counts, root, keys)
+    return LiveJob.upserting(counts, root, ("window_start", "grid_cell"))
 
 
 def shifts(pings: DataFrame, root: str, gap_minutes: int = tracking.MAX_GAP_MINUTES) -> LiveJob:

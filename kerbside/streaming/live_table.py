@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.operators.keyed import possibly_among
 from kerbside.schemas import column_names, empty_frame
 from kerbside.sources.folders import Folder
 
 BATCHES_PER_SNAPSHOT = 100
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -42,7 +46,7 @@ class LiveTable:
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = possibly_among(rows, matching).join(matching.distinct(), matching.columns, "left_semi")
         return (self._newest(rows) if len(batches) > 1 else rows).select(column_names(self.schema))
 
     def written_by(self, batch: int) -> DataFrame:
@@ -101,10 +105,20 @@ class LiveJob:
         return cls(updates, table.upsert, table, folder / "checkpoint")
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. Run at an interval such as ``"1 minute"``, or else stop when caught up."""
+        """Resume from the checkpoint. Run at an interval such as ``"1 minute"``, or else stop when caught up.
+
+        No late row may be dropped, so state never expires. It is kept on disk unless the session chooses a store.
+        """
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.checkpoint.uri).start()
+        writer, settings = writer.option("checkpointLocation", self.checkpoint.uri), self.stream.sparkSession.conf
+        if settings.get(STATE_STORE_SETTING, None):
+            return writer.start()
+        settings.set(STATE_STORE_SETTING, STATE_ON_DISK)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(STATE_STORE_SETTING)
 
     def result(self) -> DataFrame:
         """The result as of the last complete batch. It can be read while the job runs."""

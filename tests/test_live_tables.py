@@ -176,3 +176,11 @@ def test_runs_are_right_after_every_batch_of_a_mostly_ordered_stream(spark, inbo
         job = getattr(drivers, name)(arrivals.receive(*delayed[start:end]), *zones, root)
         database.register("driver_pings", table(schemas.PINGS, delayed[:end]))
         assert_same_rows(job.catch_up(), database.sql(statement).to_arrow_table().to_pylist())
+
+
+def test_density_keeps_one_state_entry_for_a_ping_and_keeps_it_on_disk(spark, tmp_path):
+    write_table(tmp_path / "pings/all.parquet", schemas.PINGS, [ping(n, n / 100) for n in range(500)] * 2)
+    job = drivers.density(file_stream(spark, tmp_path / "pings", schemas.PINGS), tmp_path / "live")
+    assert [row["fix_count"] for row in rows(job.catch_up())] == [500] * 3
+    assert spark.read.format("statestore").option("operatorId", 1).load(job.checkpoint.uri).count() == 500 + 3
+    assert list(Path(job.checkpoint.uri).rglob("*.sst"))
