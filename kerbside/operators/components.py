@@ -33,8 +33,8 @@ def connected_components(
         merge = partial(_merge_batches, salt=len(levels), batch_edges=batch_edges)
         tasks = math.ceil(remaining / batch_edges)
         # The sort makes a retried task cut the same portions, so its output fits what others have already read.
-        portions = edges.repartitionByRange(tasks, *edges.columns).sortWithinPartitions(*edges.columns)
-        roots = portions.mapInArrow(merge, "node bigint, root bigint")
+        portions = edges.repartitionByRange(tasks, *edges.columns) if tasks > 1 else edges.repartition(1)
+        roots = portions.sortWithinPartitions(*edges.columns).mapInArrow(merge, "node bigint, root bigint")
         if tasks == 1:
             levels.append(roots.withColumnRenamed("root", "component"))
             break
