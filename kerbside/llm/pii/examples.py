@@ -59,7 +59,7 @@ TEMPLATES = (
     Template(None, CODE_LEADS, "!#########|!########|!##-###-####|!##-##-####|!###############|!### #### #### ####"),
     Template(None, "|about |ISBN ", "!#######|!########|1#########|978##########|1############|!###############"),
     Template(None, "|no. ", "4###############|5###############|4### #### #### ####|!##############"),
-    Template(None, "|about ", "!## ### ### people|!#.###.### EUR|!##.###.###,##|!######## bytes|19##-20##|0.##########"),
+    Template(None, "|about ", "!## ### ### people|!#.###.### EUR|!##.###.###,##|!######## bytes|19##-20##|0.#########"),
     Template(None, HASH_LEADS, f"{HEX_TOKENS}|&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&"),
     Template(None, "|on |published |updated: |version ", f"{DATES}|!.#.##|1#.!#.1##.!#|1##.1##.1##.!#"),
     Template(None, "|at |ratio ", "1#:2#:3#|!:0#:1#|!:!:!|~~~::~~~~ !"),

@@ -56,4 +56,4 @@ def with_odd_rows(texts: Iterable[str]) -> list[tuple]:
 
 def tuples(result: DataFrame) -> Counter:
     """The rows as a multiset."""
-    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in result.collect())
+    return Counter(tuple(tuple(cell) if isinstance(cell, list) else cell for cell in row) for row in result.collect())

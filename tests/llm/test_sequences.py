@@ -64,7 +64,7 @@ def test_the_wavelet_tree_counts_right_in_about_the_entropy():
     sequence = random.permutation(np.repeat(np.arange(len(counts)), counts))
     tree = WaveletTree(sequence)
     symbols, positions = random.integers(len(counts), size=300), random.integers(len(sequence) + 1, size=(1, 300))
-    expected = [(sequence < symbol).sum() + (sequence[:end] == symbol).sum() for symbol, end in zip(symbols, *positions)]
+    expected = [(sequence < one).sum() + (sequence[:end] == one).sum() for one, end in zip(symbols, *positions)]
     assert tree.sorted_position(symbols, positions)[0].tolist() == expected
     assert tree.bit_count < (counts * (np.log2(len(sequence) / counts) + 1)).sum() < len(sequence) * np.log2(400) / 2
 
@@ -76,7 +76,7 @@ def test_matching_statistics_count_only_earlier_sequences(sequences):
     precedence = np.arange(len(sequences)) // 2
     spelled = ["".join(map(str, sequence)) for sequence in sequences]
     expected = [
-        max(size for size in range(len(text) - start + 1) if text[start : start + size] in " ".join(spelled[: 2 * rank]))
+        max(n for n in range(len(text) - start + 1) if text[start : start + n] in " ".join(spelled[: 2 * rank]))
         for text, rank in zip(spelled, precedence)
         for start in range(len(text))
     ]

@@ -17,7 +17,7 @@ def brute_force(docs: list[tuple], window: int) -> Counter:
             first.setdefault(passage, doc_id)
     expected = Counter()
     for doc_id, text in docs:
-        starts = [start for start, passage in enumerate(windows(text)) if doc_id is not None and first[passage] < doc_id]
+        starts = [start for start, run in enumerate(windows(text)) if doc_id is not None and first[run] < doc_id]
         removed = frozenset(place for start in starts for place in range(start, start + window))
         kept = tuple(word for place, word in enumerate(words(text)) if place not in removed)
         expected[doc_id, len(words(text)), len(removed), removed, kept] += 1

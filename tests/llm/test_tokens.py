@@ -83,7 +83,8 @@ def test_bpe_round_trip_of_odd_rows(spark):
     assert tuples(tokenizer.decode(tokenizer.encode(corpus(spark, docs)))) == expected
 
     damaged = [{"ids": ids} for ids in (None, [1, None], [-1], [10**6])]
-    assert {row.decoded for row in tokenizer.decode(frame(spark, "doc_id int, ids array<int>", damaged)).collect()} == {None}
+    decoded = tokenizer.decode(frame(spark, "doc_id int, ids array<int>", damaged))
+    assert {row.decoded for row in decoded.collect()} == {None}
 
 
 @pytest.mark.parametrize("count, different", [(1, 1), (5000, 1), (31, 5), (1001, 70_000), (200_000, 3000)])
