@@ -8,7 +8,7 @@ union-find, and a bucket is closed as soon as all its members are in one group.
 2. Members of open buckets count their shingles that occur in any other group. That bounds what they can share with
    a new partner, and so rules out documents that merely have a passage in common. The rest are compared with the
    member that has the fewest shingles of its own, which lies at the core of a group.
-3. Pairs from different groups that the bound still allows are all compared, in tiles.
+3. Pairs from different groups that the bound still allows are all compared, tile by tile inside tasks.
 
 No bucket is capped, so the groups are those that comparing every pair in every bucket would give.
 """
@@ -23,16 +23,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.corpus import ids_and_texts, whole_text
-from kerbside.llm.ragged import changes, lists, owners
+from kerbside.llm.corpus import for_groups, ids_and_texts, whole_text
+from kerbside.llm.ragged import changes, lists, offsets_of, owners, ranges, totals
 from kerbside.llm.superminhash import band_keys, shingle_sets, signatures
 from kerbside.llm.texts import in_chunks, numbered
 from kerbside.operators.components import connected_components
-from kerbside.operators.keyed import broadcast_if_small, first_per_key, lookup, never_broadcast
-from kerbside.session import stage_table
+from kerbside.operators.keyed import first_per_key, never_broadcast
+from kerbside.session import stage_and_measure, stage_table
 
 CHUNK_BYTES = 2**20
-TILE_MEMBERS = 1000
+TILE_SHINGLES = 300_000
+ROW_SHINGLES = 50
+BROADCAST_ROWS = 150_000
+NODE_LIMIT = 2**62
+
+LINKS = "src bigint, dst bigint"
 
 
 @dataclass(frozen=True)
@@ -64,11 +69,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The kept rows with all their columns. Of rows that agree in id and text, one stays."""
     verdicts = _grouped(docs, similarity).groupBy("key", "kept").count()
-    affected = stage_table(verdicts.where(~F.col("kept") | (F.col("count") > 1)).select("key", "kept"))
+    affected = _join_table(verdicts.where(~F.col("kept") | (F.col("count") > 1)).select("key", "kept"))
     rows = docs.select(F.struct("*").alias("doc"), _key().alias("key"))
-    result = rows.join(broadcast_if_small(affected, extra_bytes=24), "key", "left_anti")
+    result = rows.join(affected, "key", "left_anti")
     if not (repeated := affected.where("kept")).isEmpty():
-        copies = rows.join(never_broadcast(repeated), "key", "left_semi")
+        copies = rows.join(repeated, "key", "left_semi")
         result = result.unionByName(first_per_key(copies, ["key"], [F.col("doc").cast("string")]))
     return result.select("doc.*")
 
@@ -78,6 +83,12 @@ def _key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def _join_table(rows: DataFrame) -> DataFrame:
+    """Store rows of a few numbers for joining to: by broadcast if they prove few, and else by a splittable shuffle."""
+    stored, found = stage_and_measure(rows, rows=F.count("*"))
+    return F.broadcast(stored) if found["rows"] <= BROADCAST_ROWS else never_broadcast(stored)
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = ids_and_texts(docs).select(_key().alias("key"), "text")
     schema = "key struct<doc_id: bigint, text_hash: bigint>, n_shingles bigint, digest binary, buckets array<bigint>"
@@ -88,99 +99,112 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = first_per_key(sketches.where(F.col("digest").isNotNull()), ["digest"], ["key"])
     nodes = stage_table(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    labelled = nodes.join(_label_nodes(nodes, texts, similarity), "node", "left")
-    labelled = labelled.select("digest", "key.doc_id", F.coalesce("group", "node").alias("group"))
-    least = labelled.groupBy("group").agg(F.min("doc_id").alias("least"))
-    rows = lookup(sketches, lookup(labelled, least, ["group"]).select("digest", "least"), ["digest"])
+    labels = _label_nodes(nodes, texts, similarity)
+    least = _join_table(labels.groupBy("group").agg(F.min("key.doc_id").alias("least")))
+    labelled = nodes.join(labels.select("node", "group"), "node", "left")
+    labelled = labelled.withColumn("group", F.coalesce("group", "node"))
+    of_sets = labelled.join(least, "group", "left").select("digest", F.coalesce("least", doc_id).alias("least"))
     component = F.coalesce("least", doc_id)
-    return rows.select("key", "n_shingles", component.alias("component_id"), component.eqNullSafe(doc_id).alias("kept"))
+    return sketches.join(never_broadcast(of_sets), "digest", "left").select(
+        "key", "n_shingles", component.alias("component_id"), component.eqNullSafe(doc_id).alias("kept")
+    )
 
 
 def _label_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``group`` of each ``node`` that shares a bucket with another."""
-    placed = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    shared = placed.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = stage_table(lookup(placed, never_broadcast(shared), ["bucket"], "left_semi"))
-
-    involved = stage_table(nodes.join(members, "node", "left_semi").select("key", "node", "n_shingles"))
-    texts = texts.join(broadcast_if_small(involved, extra_bytes=24), "key").select("node", "text")
-    texts = never_broadcast(stage_table(texts.dropDuplicates(["node"])))
-
-    size = F.col("n_shingles")
-    state = involved.select("node", F.col("node").alias("group"), size.alias("size"), size.alias("sharable"))
-    for step, propose in enumerate((_pairs_with_leader, _pairs_with_leader, _remaining_pairs)):
-        if step == 1:
-            members = _open_members(members, state, similarity)
-            state = _with_sharable_counts(state, members, texts, similarity)
-        members = _open_members(members, state, similarity)
-        if members.isEmpty():
+    """The ``group`` and ``key`` of each ``node`` that shares a bucket with another."""
+    alone = nodes.withColumns({"group": F.col("node"), "size": F.col("n_shingles"), "sharable": F.col("n_shingles")})
+    members = _open_members(alone.withColumn("bucket", F.explode("buckets")), similarity)
+    state = _join_table(_among(alone, members).select("node", "key", "group", "size", "sharable"))
+    texts = never_broadcast(stage_table(texts.join(state, "key").select("node", "text").dropDuplicates(["node"])))
+
+    def still_open() -> DataFrame:
+        return _open_members(members.select("bucket", "node").join(state, "node"), similarity)
+
+    state = _merged(state, _links_to_leaders(members, texts, similarity))
+    if (members := still_open()).isEmpty():
+        return state
+    state = _with_sharable_counts(state, members, texts, similarity)
+    for find_links in (_links_to_leaders, _remaining_links):
+        if (members := still_open()).isEmpty():
             break
-        merged = connected_components(_confirmed(propose(members), texts, similarity))
-        state = lookup(state, merged.withColumnRenamed("node", "group"), ["group"])
-        state = stage_table(state.withColumn("group", F.coalesce("component", "group")).drop("component"))
-    return state.select("node", "group")
+        state = _merged(state, find_links(members, texts, similarity))
+    return state
+
 
+def _among(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    return nodes.join(_join_table(members.select("node").distinct()), "node", "left_semi")
 
-def _open_members(members: DataFrame, state: DataFrame, similarity: Similarity) -> DataFrame:
+
+def _open_members(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that might still link two groups, each with its bucket's ``leader``.
 
     A member's ``reach`` is the size of the largest set to which its sharable shingles could link it.
     """
     percent = similarity.percent
-    able = state.where(100 * F.col("sharable") >= percent * F.col("size"))
+    able = members.where(100 * F.col("sharable") >= percent * F.col("size"))
     able = able.withColumn("reach", F.expr(f"sharable * {100 + percent} div {percent} - size"))
-    rows = members.select("bucket", "node").join(able, "node")
-    buckets = rows.groupBy("bucket").agg(
+    # The leader has the greatest sharable part. One number that ends in its node keeps this a hash aggregation.
+    standing = F.expr("sharable * 1000 div size").cast("decimal(38, 0)") * NODE_LIMIT + F.col("node")
+    buckets = able.groupBy("bucket").agg(
         (F.min("group") < F.max("group")).alias("is_open"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
-        F.max_by(_member(), F.struct(F.col("sharable") / F.col("size"), "node")).alias("leader"),
+        (F.max(standing) % NODE_LIMIT).cast("bigint").alias("leader"),
     )
-    rows = lookup(rows, buckets.where("is_open"), ["bucket"], "inner")
+    rows = able.join(_join_table(buckets.where("is_open")), "bucket")
     in_reach = (F.col("size") <= F.col("most_reach")) & (F.col("least_size") <= F.col("reach"))
     return stage_table(rows.where(in_reach).select("bucket", "node", "group", "size", "reach", "leader"))
 
 
-def _member() -> Column:
-    return F.struct("node", "group", "size", "reach")
-
-
-def _pairs_with_leader(members: DataFrame) -> DataFrame:
-    return members.select(_member().alias("one"), F.col("leader").alias("other"))
+def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups ``src`` and ``dst`` of the members and leaders whose whole sets are similar enough."""
+    member = F.struct("node", "group", "size", "reach")
+    leaders = members.where(F.col("node") == F.col("leader")).select("bucket", member.alias("other"))
+    pairs = (
+        members.select("bucket", member.alias("one"))
+        .join(_join_table(leaders), "bucket")
+        .where("one.group != other.group AND one.size <= other.reach AND other.size <= one.reach")
+        .selectExpr("one.node", "other.node AS other", "one.group AS src", "other.group AS dst")
+    )
+    # A leader's text is attached last, when its many pairs are heavy enough for Spark to split them.
+    both = pairs.distinct().join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    return both.mapInArrow(partial(_compare_pairs, similarity), LINKS)
 
 
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """Each member with those outside its bucket's largest group, so that pairs within that group never arise."""
-    groups = members.groupBy("bucket", "group").count()
+def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every other link. Each tile of those outside a bucket's largest group meets each tile of all its members."""
+    groups = members.groupBy("bucket", "group").agg(F.sum(F.col("size") + ROW_SHINGLES).alias("weight"))
     buckets = groups.groupBy("bucket").agg(
-        F.max_by("group", F.struct("count", "group")).alias("largest"),
-        F.ceil(F.sum("count") / TILE_MEMBERS).alias("tiles"),
+        F.max_by("group", F.struct("weight", "group")).alias("largest"),
+        F.ceil(F.sum("weight") / TILE_SHINGLES).alias("tile"),
+        F.ceil((F.sum("weight") - F.max("weight")) / TILE_SHINGLES).alias("outer_tile"),
     )
-    rows = lookup(members, buckets, ["bucket"], "inner").withColumn("in_largest", F.col("group") == F.col("largest"))
-    own_tile, every_tile = F.pmod(F.xxhash64("node"), "tiles") + 1, F.explode(F.sequence(F.lit(1), "tiles"))
-    everyone = rows.select("bucket", own_tile.alias("tile"), _member().alias("one"), "in_largest")
-    outsiders = rows.where(~F.col("in_largest")).select("bucket", every_tile.alias("tile"), _member().alias("other"))
-    pairs = everyone.join(never_broadcast(outsiders), ["bucket", "tile"])
-    return pairs.where(F.col("in_largest") | (F.col("one.node") < F.col("other.node")))
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The groups ``src`` and ``dst`` of the pairs whose whole sets are similar enough."""
-    possible = pairs.where("one.group != other.group AND one.size <= other.reach AND other.size <= one.reach")
-    pairs = possible.selectExpr("one.node", "other.node AS other", "one.group AS src", "other.group AS dst").distinct()
-    # A leader's text is attached last, when its many pairs are heavy enough for Spark to split them.
-    both = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    return both.mapInArrow(partial(_compare, similarity), "src bigint, dst bigint")
+    rows = members.join(_join_table(buckets.where(F.col("outer_tile") > 0)), "bucket")
+
+    def dealt(side: DataFrame, own: str, met: str) -> DataFrame:
+        side = side.withColumns({own: F.pmod(F.xxhash64("node"), own), "is_outer": F.lit(own == "outer_tile")})
+        return side.withColumn(met, F.explode(F.sequence(F.lit(0), F.col(met) - 1)))
+
+    outsiders = rows.where(F.col("group") != F.col("largest"))
+    meetings = dealt(rows, "tile", "outer_tile").union(dealt(outsiders, "outer_tile", "tile")).join(texts, "node")
+    return meetings.groupBy("bucket", "tile", "outer_tile").applyInArrow(for_groups(_compare_tiles, similarity), LINKS)
+
+
+def _merged(state: DataFrame, links: DataFrame) -> DataFrame:
+    """The state after uniting the linked groups."""
+    united = connected_components(stage_table(links)).withColumnRenamed("node", "group")
+    state = state.join(_join_table(united), "group", "left")
+    return _join_table(state.withColumn("group", F.coalesce("component", "group")).drop("component"))
 
 
 def _with_sharable_counts(state: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Count each member's shingles that a member of another group has too."""
-    open_texts = texts.join(state.join(members, "node", "left_semi").select("node", "group"), "node")
+    open_texts = texts.join(_join_table(_among(state, members).select("node", "group")), "node")
     shingles = open_texts.mapInArrow(partial(_list_shingles, similarity), "node bigint, group bigint, shingle bigint")
     spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared")).where("is_shared")
-    counts = lookup(shingles, never_broadcast(spread), ["shingle"], "left_semi").groupBy("node").count()
-    counted = state.join(counts, "node", "left")
-    return stage_table(counted.withColumn("sharable", F.coalesce("count", F.lit(0))).drop("count"))
+    counts = shingles.join(_join_table(spread), "shingle", "left_semi").groupBy("node").count()
+    counted = state.join(_join_table(counts), "node", "left")
+    return _join_table(counted.withColumn("sharable", F.coalesce("count", F.lit(0))).drop("count"))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +228,7 @@ def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
         yield rows.append_column("shingle", pa.array(shingles.view(np.int64)))
 
 
-def _compare(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_pairs(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, CHUNK_BYTES):
         index, distinct = numbered(pa.concat_arrays([chunk["text"], chunk["other_text"]]))
         shingles, offsets = shingle_sets(distinct, similarity.shingle_words)
@@ -214,3 +238,17 @@ def _compare(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
             union = np.count_nonzero(changes(both))
             linked.append(100 * (len(both) - union) >= similarity.percent * union)
         yield chunk.select(["src", "dst"]).filter(np.array(linked))
+
+
+def _compare_tiles(similarity: Similarity, rows: pa.Table) -> pa.Table:
+    shingles, offsets = shingle_sets(rows["text"].combine_chunks(), similarity.shingle_words)
+    distinct, shingles = np.unique(shingles, return_inverse=True)
+    group, size, reach, is_outer = (rows[name].to_numpy() for name in ("group", "size", "reach", "is_outer"))
+    marked_by, links = np.full(len(distinct), -1), set()
+    for one in np.flatnonzero(is_outer):
+        others = np.flatnonzero(~is_outer & (group != group[one]) & (size <= reach[one]) & (size[one] <= reach))
+        marked_by[shingles[offsets[one] : offsets[one + 1]]] = one
+        common = totals(marked_by[shingles[ranges(offsets[others], size[others])]] == one, offsets_of(size[others]))
+        linked = others[100 * common >= similarity.percent * (size[one] + size[others] - common)]
+        links.update((group[one], other) for other in np.unique(group[linked]))
+    return pa.table(list(np.array(list(links), dtype=np.int64).reshape(-1, 2).T), names=["src", "dst"])

@@ -3,13 +3,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from kerbside.llm import near_dedup, queries, queries_sql
 from kerbside.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from kerbside.llm.ragged import offsets_of
 from kerbside.llm.superminhash import signatures
 from kerbside.llm.texts import mix
+from kerbside.schemas import empty_frame
 from tests.llm.support import corpus, prose, tuples, with_odd_rows, words
 from tests.support import assert_same_rows
 
@@ -62,10 +62,10 @@ def test_thresholds_chains_large_groups_and_odd_rows_equal_brute_force(spark):
     assert tuples(near_duplicate_groups(corpus(spark, docs))) == brute_force(docs)
 
 
-def test_the_last_step_alone_finds_every_link(spark, monkeypatch):
-    with_leader = near_dedup._pairs_with_leader
-    monkeypatch.setattr(near_dedup, "_pairs_with_leader", lambda members: with_leader(members).where(F.lit(False)))
-    monkeypatch.setattr(near_dedup, "TILE_MEMBERS", 7)
+def test_the_last_step_alone_finds_every_link_and_needs_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_links_to_leaders", lambda *_: empty_frame(spark, near_dedup.LINKS))
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 1500)
+    monkeypatch.setattr(near_dedup, "BROADCAST_ROWS", -1)
     draw = random.Random(6)
     bases = [prose(draw, 90) for _ in range(3)]
     docs = [(number, edited(draw, bases[number % 3], draw.randrange(1, 4))) for number in range(90)]
