@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import ids_and_texts, per_worker
 from kerbside.llm.ragged import lists, offsets_of, ranges
-from kerbside.llm.texts import buffers, in_chunks, strings
+from kerbside.llm.texts import buffers, in_chunks
 from kerbside.llm.token_cache import SPLIT_PATTERN, CachedEncoder
 from kerbside.session import ship_task_code
 
 CHUNK_BYTES = 4 * 2**20
 DECODED_ROWS = 1000
 
+ENCODED = "doc_id bigint, ids array<int>"
+DECODED = f"{ENCODED}, decoded binary"
+
 
 class ByteBpe:
     """A tokenizer given by a rank file: one token a line, in base64, followed by its rank, which is also its id."""
@@ -30,19 +33,26 @@ class ByteBpe:
         ship_task_code()
         self._ranks = per_worker(spark, ranks_path, Ranks)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, round_trip: bool = False) -> DataFrame:
         """``doc_id`` and ``ids`` for every row, without a shuffle.
 
         Each match of the split pattern is encoded on its own, and there are no special tokens. A null or empty
         text has no ids. Repeated rows and null ids are kept; other columns are left out. A match of n bytes
         takes time in proportion to n log n, however repetitive it is.
+
+        ``round_trip`` also applies :meth:`decode`, in the same Python process rather than in a second one.
         """
-        return ids_and_texts(docs).mapInArrow(partial(_encode, self._ranks), "doc_id bigint, ids array<int>")
+        ranks = self._ranks
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _decode(ranks, _encode(ranks, batches)) if round_trip else _encode(ranks, batches)
+
+        return ids_and_texts(docs).mapInArrow(apply, DECODED if round_trip else ENCODED)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id``, ``ids`` and the ``decoded`` bytes, which are null if the list or an id is null or unknown."""
         rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-        return rows.mapInArrow(partial(_decode, self._ranks), "doc_id bigint, ids array<int>, decoded binary")
+        return rows.mapInArrow(partial(_decode, self._ranks), DECODED)
 
 
 def _encode(ranks: Callable[[], "Ranks"], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,7 +43,7 @@ def token_file_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str |
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again."""
     tokenizer = ByteBpe(spark, vocabulary_file(RANK_FILE, tokenizer_dir))
-    return tokenizer.decode(tokenizer.encode(read_table(spark, folder, "documents"))).select(
+    return tokenizer.encode(read_table(spark, folder, "documents"), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
