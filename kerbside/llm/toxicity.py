@@ -7,13 +7,14 @@ the toxic sentences of a toxic document are found along the way. A logistic fit
 """
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import ColumnLike
@@ -21,7 +22,8 @@ from kerbside.llm.corpus import ids_and_texts, known_labels, text_function
 from kerbside.llm.ragged import changes, lists, offsets_of, owners, ranges, sort_order, totals
 from kerbside.llm.string_kernel import KernelMachine, SubsequenceKernel
 from kerbside.llm.texts import hash_strings, hash_windows, numbered, split_words
-from kerbside.operators.keyed import first_per_key
+from kerbside.operators.keyed import first_per_key, union_all
+from kerbside.session import stage_table
 
 log = logging.getLogger(__name__)
 
@@ -121,17 +123,26 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     """
     known = known_labels(labels).select("doc_id", (F.col("label") >= 0.5).alias("toxic"))
     toxic_labels, all_labels = known.agg(F.count_if("toxic"), F.count("*")).first()
-    draw = F.xxhash64(F.lit(training.seed), "doc_id")
-    chosen = first_per_key(known, ["toxic"], [draw], training.sample_texts)
-    texts = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
-    texts = first_per_key(texts.where(F.octet_length("text") <= training.sample_bytes), ["doc_id"], ["text"])
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(draw))
-    sample = texts.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= training.sample_bytes).toArrow()
-    sample = sample.sort_by("doc_id")
     prior = (toxic_labels + 0.25) / (all_labels + 1)
+    sample = _draw_sample(ids_and_texts(docs), known, training)
     return fit_to_sample(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), prior, training)
 
 
+def _draw_sample(texts: DataFrame, known: DataFrame, training: Training) -> pa.Table:
+    """For each label, the texts that come first by a hash of their id, up to both bounds."""
+    known = known.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
+    chosen = (known.where(label).orderBy("draw").limit(training.sample_texts) for label in ("toxic", "NOT toxic"))
+    drawn = texts.join(F.broadcast(union_all(*chosen)), "doc_id").withColumn("bytes", F.octet_length("text"))
+    drawn = stage_table(first_per_key(drawn.where(F.col("bytes") <= training.sample_bytes), ["doc_id"], ["text"]))
+    used, last_draw = Counter(), {}
+    for draw, toxic, size in sorted(drawn.select("draw", "toxic", "bytes").collect()):
+        used[toxic] += size
+        if used[toxic] <= training.sample_bytes:
+            last_draw[toxic] = draw
+    last = F.when(F.col("toxic"), last_draw.get(True)).otherwise(last_draw.get(False))
+    return drawn.where(F.col("draw") <= last).toArrow().sort_by("doc_id")
+
+
 def fit_to_sample(texts: pa.Array, toxic: np.ndarray, prior: float, training: Training) -> ToxicityModel:
     """Fit to labelled texts, for a corpus of which the share ``prior`` is toxic."""
     original = _is_original(texts)
