@@ -20,6 +20,8 @@ from kerbside.llm.texts import GOLDEN, buffers, mix
 
 HASH_BITS = 22
 WORDS_PER_BLOCK = 2048
+# A word can share each of its subsequences with hundreds of landmarks.
+WORDS_PER_KERNEL_BLOCK = 64
 NEWTON_STEPS = 30
 
 
@@ -79,7 +81,7 @@ class SubsequenceKernel:
         known = self.embed(landmarks)
         known = Embedding(*(column[sort_order(known.subsequence)] for column in known))
         rows = []
-        for block in _blocks(words):
+        for block in _blocks(words, WORDS_PER_KERNEL_BLOCK):
             own = self.embed(block)
             first = known.subsequence.searchsorted(own.subsequence)
             shared = known.subsequence.searchsorted(own.subsequence, "right") - first
@@ -126,7 +128,7 @@ class KernelMachine:
         table = np.zeros(1 << HASH_BITS, dtype=np.float32)
         np.add.at(table, known.subsequence, (known.value * self.coefficients[known.word]).astype(np.float32))
         margins = [np.empty(0)]
-        for block in _blocks(words):
+        for block in _blocks(words, WORDS_PER_BLOCK):
             sizes, patterns = self.kernel.occurrences(block)
             products, squares = np.zeros((2, sizes.sum()), dtype=np.float32)
             for subsequences, weights in patterns:
@@ -140,5 +142,5 @@ class KernelMachine:
         return np.maximum(np.concatenate(margins), floor)
 
 
-def _blocks(words: pa.Array) -> Iterator[pa.Array]:
-    return (words[first : first + WORDS_PER_BLOCK] for first in range(0, len(words), WORDS_PER_BLOCK))
+def _blocks(words: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (words[first : first + size] for first in range(0, len(words), size))

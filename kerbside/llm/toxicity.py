@@ -8,6 +8,7 @@ the toxic sentences of a toxic document are found along the way. A logistic fit
 
 import logging
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.columns import ColumnLike
 from kerbside.llm.corpus import ids_and_texts, known_labels, text_function
 from kerbside.llm.ragged import changes, lists, offsets_of, owners, ranges, sort_order, totals
-from kerbside.llm.string_kernel import KernelMachine, SubsequenceKernel
-from kerbside.llm.texts import hash_strings, hash_windows, numbered, split_words
+from kerbside.llm.string_kernel import HASH_BITS, WORDS_PER_BLOCK, KernelMachine, SubsequenceKernel
+from kerbside.llm.texts import chunkwise, hash_strings, hash_windows, in_chunks, numbered, split_words
 from kerbside.operators.keyed import first_per_key, union_all
 from kerbside.session import stage_table
 
@@ -145,7 +146,7 @@ def _draw_sample(texts: DataFrame, known: DataFrame, training: Training) -> pa.T
 
 def fit_to_sample(texts: pa.Array, toxic: np.ndarray, prior: float, training: Training) -> ToxicityModel:
     """Fit to labelled texts, for a corpus of which the share ``prior`` is toxic."""
-    original = _is_original(texts)
+    original = _is_original(texts) if len(texts) else toxic
     texts, toxic = texts.filter(original), toxic[original]
     # The machine learns to clear every clean term that it sees, so some clean texts are saved for the calibration.
     unseen = ~toxic & (np.cumsum(~toxic) % 4 == 0)
@@ -160,16 +161,38 @@ def fit_to_sample(texts: pa.Array, toxic: np.ndarray, prior: float, training: Tr
 
 def _is_original(texts: pa.Array) -> np.ndarray:
     """False for a text that mostly repeats earlier ones. Copies of a toxic text would make all its words look toxic."""
-    words = split_words(texts)
-    counts = np.maximum(words.counts - 7, 0)
-    runs = hash_windows(hash_strings(words.values), 8)[ranges(words.offsets[:-1], counts)]
-    return 2 * np.bincount(owners(counts)[np.unique(runs, return_index=True)[1]], minlength=len(texts)) >= counts
+
+    def runs_of(chunk: pa.Array) -> pa.ListArray:
+        words = split_words(chunk)
+        counts = np.maximum(words.counts - 7, 0)
+        hashes = hash_windows(hash_strings(words.values), 8)
+        return lists(hashes[ranges(words.offsets[:-1], counts)], offsets_of(counts))
+
+    # With its text's number in the low bits of each hash, one sort puts a run's earliest text first.
+    runs, bits = chunkwise(runs_of, texts), len(texts).bit_length()
+    counts, keys = runs.value_lengths().to_numpy(), runs.flatten().to_numpy().view(np.int64) << bits
+    keys |= owners(counts)
+    keys.sort()
+    return 2 * np.bincount(keys[changes(keys >> bits)] & ((1 << bits) - 1), minlength=len(texts)) >= counts
+
+
+def _find_terms_in_chunks(texts: pa.Array) -> Terms:
+    """:func:`find_terms` for a whole sample, with the working memory of one chunk."""
+    text, term, forms, first_text = [np.empty(0, np.int32)], [np.empty(0, np.int32)], [pa.array([], pa.string())], 0
+    for chunk in in_chunks([pa.record_batch({"text": texts})]):
+        found = find_terms(chunk["text"])
+        text.append((found.text + first_text).astype(np.int32))
+        term.append((found.term + sum(map(len, forms))).astype(np.int32))
+        forms.append(found.distinct)
+        first_text += chunk.num_rows
+    merged, distinct = numbered(pa.concat_arrays(forms))
+    return Terms(np.concatenate(text), merged[np.concatenate(term)], distinct)
 
 
 def _fit_machine(texts: pa.Array, toxic: np.ndarray, training: Training) -> KernelMachine | None:
     sentences = pc.split_pattern_regex(pc.replace_substring_regex(texts, r"(\pL\pL[.!?]+) ", "\\1\n"), r"\n+")
     text_of_sentence = owners(sentences.value_lengths().to_numpy())
-    sentence, term, terms = find_terms(sentences.flatten())
+    sentence, term, terms = _find_terms_in_chunks(sentences.flatten())
     text = text_of_sentence[sentence]
     suspect = toxic[text]
     clean_counts = np.bincount(term[~suspect], minlength=len(terms))
@@ -198,18 +221,29 @@ def _fit_machine(texts: pa.Array, toxic: np.ndarray, training: Training) -> Kern
 
 def _first_suspicions(terms: pa.Array, term: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Positive for the terms with five letters in a row that keep to toxic texts more than chance would explain."""
-    term, text = np.divmod(np.unique(term * len(toxic) + text), len(toxic))
-    base = toxic[text].mean()
-    sizes, patterns = SubsequenceKernel(length=5, max_skipped=0).occurrences(terms)
-    ((runs, inside),) = patterns
-    owner = owners(sizes)[inside > 0]
-    distinct, run = np.unique(runs[inside > 0], return_inverse=True)
-    seen = np.bincount(run, np.bincount(term, minlength=len(terms))[owner])
-    share = np.bincount(run, np.bincount(term, toxic[text], len(terms))[owner]) / seen
+    pairs = np.sort(term * len(toxic) + text)
+    term, text = np.divmod(pairs := pairs[changes(pairs)], len(toxic))
+    texts_with, toxic_with = np.bincount(term, minlength=len(terms)), np.bincount(term, toxic[text], len(terms))
+    base = toxic_with.sum() / texts_with.sum()
+
+    def runs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for first in range(0, len(terms), WORDS_PER_BLOCK):
+            found = SubsequenceKernel(length=5, max_skipped=0).embed(terms[first : first + WORDS_PER_BLOCK])
+            yield first + found.word, found.subsequence
+
+    seen, seen_toxic, surprise = np.zeros((3, 1 << HASH_BITS), np.float32)
+    for owner, run in runs():
+        np.add.at(seen, run, texts_with[owner].astype(np.float32))
+        np.add.at(seen_toxic, run, toxic_with[owner].astype(np.float32))
+    found = np.flatnonzero(seen)
+    share = seen_toxic[found] / seen[found]
     divergence = sum(p * np.log(np.maximum(p, 1e-12) / q) for p, q in ((share, base), (1 - share, 1 - base)))
-    surprise = seen * divergence * (share > (2 + base) / 3)
-    evidence = totals(surprise[run], offsets_of(np.bincount(owner, minlength=len(terms))), np.maximum)
-    return evidence / np.log(len(distinct) + 2) - 1
+    surprise[found] = seen[found] * divergence * (share > (2 + base) / 3)
+
+    evidence = np.zeros(len(terms), np.float32)
+    for owner, run in runs():
+        np.maximum.at(evidence, owner, surprise[run])
+    return evidence / np.log(len(found) + 2) - 1
 
 
 def _witness_counts(margins: np.ndarray, term: np.ndarray, sentence: np.ndarray, text: np.ndarray) -> np.ndarray:
