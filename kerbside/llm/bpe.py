@@ -3,15 +3,15 @@
 import base64
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from kerbside.llm.corpus import ids_and_texts, per_worker
 from kerbside.llm.ragged import lists, offsets_of, ranges
@@ -85,6 +85,8 @@ class Ranks:
             if token[:cut] in rank_of and token[cut:] in rank_of
         )
         self._pairs, self._pair_ranks = np.array([*merges, (2**62, self._none)]).T.copy()
+        # This engine's letters and numbers are tiktoken's. The regex module follows a later Unicode and knows more.
+        self._matches = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self.encode = CachedEncoder(self._encode_units)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
@@ -94,8 +96,7 @@ class Ranks:
         return pc.if_else(ids.is_valid(), joined, None)
 
     def _encode_units(self, units: pa.StringArray) -> pa.ListArray:
-        matches = map(regex.compile(SPLIT_PATTERN).findall, units.to_pylist())
-        pieces = pa.array(list(chain.from_iterable(matches)), pa.binary())
+        pieces = pa.array([piece for unit in units.to_pylist() for piece, _ in self._matches(unit)], pa.binary())
         data, offsets = buffers(pieces)
         starts, lengths = offsets[:-1], np.diff(offsets)
 

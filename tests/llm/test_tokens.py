@@ -56,6 +56,20 @@ def test_encoding_word_by_word_equals_the_libraries(texts):
     assert encode(pa.array(texts, pa.string())).to_pylist() == list(map(by_tokenizers(), texts))
 
 
+def test_letters_and_numbers_of_every_script_are_those_that_the_libraries_know():
+    # Regular expression engines follow different versions of Unicode. The stride meets letters new in each.
+    points = [*range(0x80, 0xD800, 7), *range(0xE000, 0x40000, 7)]
+    texts = [" ".join(f"{chr(point)}'s" for point in points[first::50]) for first in range(50)]
+    ranks, encode = own_encoders()
+    for encoder, library in ((ranks.encode, by_tiktoken()), (encode, by_tokenizers())):
+        assert encoder(pa.array(texts)).equals(pa.array(map(library, texts), pa.list_(pa.int32())))
+
+
+def test_long_runs_of_one_kind_of_character_equal_tiktoken():
+    texts = [" " * 5000 + "a", "\n \t" * 1000, "ab" * 2000, "7" * 3000, "-" * 3000, "日本" * 500]
+    assert own_encoders()[0].encode(pa.array(texts)).to_pylist() == list(map(by_tiktoken(), texts))
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     tokens = [*(bytes([byte]) for byte in range(256)), b"aa", b"ab", b"aab"]
     ranks = Ranks(b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
