@@ -34,28 +34,40 @@ def signatures(elements: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndar
     Each element seeds its own permutation of the slots, and bids its rank there plus a random fraction. As one
     element cannot be early in two slots, the estimate varies less than with independent hashes. The permutations
     are drawn a rank at a time, and a set stops once all its slots have a bid, since no later rank can win.
+    Large sets stop at the first rank, so permutations are stored only for the elements that go on from there.
     """
     signature = np.full((len(offsets) - 1) * slots, np.iinfo(np.uint64).max)
     vacant = np.full(len(offsets) - 1, slots)
     owner, seeds = owners(np.diff(offsets)), elements
-    permutations = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(elements))
-    own_row = np.arange(len(elements)) * slots
-    for rank in range(slots):
-        seeds = seeds + GOLDEN
-        random = mix(seeds)
-        swapped = own_row + rank + ((random & 0xFFFFFFFF) * (slots - rank) >> 32).view(np.int64)
-        cells = owner * slots + permutations[swapped]
-        permutations[swapped] = permutations[own_row + rank]
-        bids = random >> 16 | rank << 48
+
+    def bid(owner: np.ndarray, slot: np.ndarray, bids: np.ndarray) -> np.ndarray:
+        """Enter the bids, and return the bidders whose sets still have a vacant slot."""
+        cells = owner * slots + slot
         np.minimum.at(signature, cells, bids)
-        vacant -= np.bincount(owner[signature[cells] == bids], minlength=len(vacant))
-        going = np.flatnonzero(vacant[owner] > 0)
-        if not len(going):
+        vacant[:] -= np.bincount(owner[signature[cells] == bids], minlength=len(vacant))
+        return np.flatnonzero(vacant[owner] > 0)
+
+    place, bids = _draw(seeds, 0, slots)
+    going = bid(owner, place, bids)
+    owner, seeds, own_row = owner[going], seeds[going], np.arange(len(going)) * slots
+    permutations = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(going))
+    permutations[own_row + place[going]] = 0
+    for rank in range(1, slots):
+        if not len(seeds):
             break
+        place, bids = _draw(seeds, rank, slots)
+        going = bid(owner, permutations[own_row + place], bids)
+        permutations[own_row + place] = permutations[own_row + rank]
         owner, seeds, own_row = owner[going], seeds[going], own_row[going]
     return signature.reshape(-1, slots)
 
 
+def _draw(seeds: np.ndarray, rank: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each element, the place from ``rank`` on that its permutation takes next, and its bid."""
+    random = mix(seeds + np.multiply(GOLDEN, rank + 1))
+    return rank + ((random & 0xFFFFFFFF) * (slots - rank) >> 32).view(np.int64), random >> 16 | rank << 48
+
+
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """For each row, one hash of every band of consecutive slots. Different bands get different keys."""
     keys = np.arange(bands, dtype=np.uint64) * GOLDEN

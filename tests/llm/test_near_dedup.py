@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -42,6 +43,17 @@ def test_stopping_early_changes_no_signature():
     assert (signatures(elements, offsets_of(sizes), 32) == np.minimum.reduceat(alone, offsets_of(sizes)[:-1])).all()
 
 
+def test_a_very_large_set_needs_no_permutation_for_each_element():
+    elements, slots = mix(np.arange(500_000, dtype=np.uint64)), 160
+    tracemalloc.start()
+    try:
+        signatures(elements, offsets_of([len(elements) - 3, 3]), slots)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < len(elements) * slots / 2
+
+
 def test_signatures_estimate_similarity_with_less_variance_than_independent_hashes():
     unions = mix(np.arange(1, 40_001, dtype=np.uint64)).reshape(1000, 40)
     one, other = (signatures(part.ravel(), np.arange(1001) * 35, 160) for part in (unions[:, :35], unions[:, 5:]))
