@@ -21,9 +21,12 @@ STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 class LiveTable:
     """Each batch writes the rows that it changed to a folder of its own, and a key's newest rows count.
 
-    Every so many batches a new generation begins with a snapshot of the whole table, so a reader never needs
-    older folders. A table without keys is written whole by every batch. A folder counts only once it is complete,
-    and a repeated batch leaves a complete folder alone, which is what makes a restart lose and double nothing.
+    Every so many batches a new generation begins with a snapshot of the recent changes. Snapshots absorb each other
+    like the carries of a binary counter, so in n generations a row is rewritten about log n times, and a reader
+    needs about log n of them.
+
+    A table without keys is written whole by every batch. A folder counts only once it is complete, and a repeated
+    batch leaves a complete folder alone, which is what makes a restart lose and double nothing.
     """
 
     folder: Folder
@@ -39,9 +42,7 @@ class LiveTable:
         ``matching`` keeps the rows that agree with one of its rows, and ``where`` those that satisfy it. Both
         apply before the newest rows are chosen, so they may use only columns that never change for a key.
         """
-        batches = [batch for batch in self._complete_batches() if before_batch is None or batch < before_batch]
-        snapshot = max(filter(self._is_snapshot, batches), default=0)
-        batches = [batch for batch in batches if batch >= snapshot]
+        batches = self._needed_batches(before_batch)
         rows = self._read_batches(batches)
         if where is not None:
             rows = rows.where(where)
@@ -61,7 +62,8 @@ class LiveTable:
             changes.write.save(format="noop", mode="append")
             return
         if self.keys and self._is_snapshot(batch):
-            changes = self._newest(changes.unionByName(self.read(batch).withColumn("changed_in", F.lit(batch - 1))))
+            absorbed = sorted(set(self._needed_batches(batch)) - set(self._snapshots_under(batch)))
+            changes = self._newest(changes.unionByName(self._read_batches(absorbed)))
         changes.write.parquet(self._batch_folder(batch), mode="overwrite")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -75,7 +77,21 @@ class LiveTable:
         return spark.read.schema(schema).parquet(*map(self._batch_folder, batches))
 
     def _is_snapshot(self, batch: int) -> bool:
-        return not self.keys or (batch > 0 and batch % self.batches_per_snapshot == 0)
+        return batch > 0 and batch % self.batches_per_snapshot == 0
+
+    def _snapshots_under(self, snapshot: int) -> list[int]:
+        """The older snapshots that one leaves alone: those of generations 6 and 4, for that of generation 7."""
+        generation, older = snapshot // self.batches_per_snapshot, []
+        while generation := generation & (generation - 1):
+            older.append(generation * self.batches_per_snapshot)
+        return older
+
+    def _needed_batches(self, before_batch: int | None) -> list[int]:
+        batches = sorted(batch for batch in self._complete_batches() if before_batch is None or batch < before_batch)
+        if not self.keys:
+            return batches[-1:]
+        snapshot = max(filter(self._is_snapshot, batches), default=0)
+        return self._snapshots_under(snapshot) + [batch for batch in batches if batch >= snapshot]
 
     def _complete_batches(self) -> list[int]:
         """Those of the last two generations, since the snapshot that begins the last one may be unfinished."""

@@ -79,6 +79,20 @@ def test_a_live_table_upserts_and_compacts(spark, root):
     assert {Path(path).parent.name for path in live.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
+def test_a_snapshot_leaves_older_and_larger_ones_alone(spark, root):
+    live = LiveTable(Folder(spark, root), "key int, value int", ("key",), batches_per_snapshot=2)
+    expected = {}
+    for batch in range(16):
+        changes = {batch: batch, batch // 3: batch}
+        live.upsert(frame(spark, live.schema, [{"key": key, "value": batch} for key in changes]), batch)
+        expected |= changes
+        assert values(live.read()) == sorted(expected.items())
+    assert {Path(path).parent.name for path in live.read().inputFiles()} == {f"batch={n}" for n in (8, 12, 14, 15)}
+    newest = spark.read.parquet(f"{root}/generation=00000007/batch=14")
+    assert values(newest.select("key", "value")) == [(4, 14), (13, 13), (14, 14)]
+    assert values(live.written_by(14)) == [(4, 14), (14, 14)]
+
+
 def test_a_table_without_keys_holds_only_its_last_batch(spark, root):
     live = LiveTable(Folder(spark, root), "id bigint")
     for batch, size in enumerate((3, 1, 0)):
