@@ -36,7 +36,8 @@ def test_a_kept_result_needs_neither_its_source_nor_an_executor_s_memory(spark,
     before = set(shared.rglob("part-*"))
     kept = keep(spark.read.parquet(source))
     spark.range(1).write.parquet(source, mode="overwrite")
-    assert kept.count() == 5 and set(shared.rglob("part-*")) > before
+    # Only the new files count, because Spark may clean up older checkpoints at any moment.
+    assert kept.count() == 5 and set(shared.rglob("part-*")) - before
 
 
 def test_a_failure_among_concurrent_actions_is_raised_after_the_others_have_ended(spark):
