@@ -21,6 +21,8 @@ from kerbside.session import ship_task_code
 
 CHUNK_BYTES = 4 * 2**20
 DECODED_ROWS = 1000
+# A step of NumPy costs about as much as this many merges in plain Python.
+FEW_PIECES = 16
 
 ENCODED = "doc_id bigint, ids array<int>"
 DECODED = f"{ENCODED}, decoded binary"
@@ -84,6 +86,7 @@ class Ranks:
             for cut in range(1, len(token))
             if token[:cut] in rank_of and token[cut:] in rank_of
         )
+        self._rank_of_pair = dict(merges)
         self._pairs, self._pair_ranks = np.array([*merges, (2**62, self._none)]).T.copy()
         # This engine's letters and numbers are tiktoken's. The regex module follows a later Unicode and knows more.
         self._matches = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
@@ -137,7 +140,7 @@ class Ranks:
             tree[rows, path] = np.minimum.accumulate(least)
 
         rows = np.arange(count)
-        while len(rows := rows[tree[rows, 1] < self._none * width]):
+        while len(rows := rows[tree[rows, 1] < self._none * width]) > FEW_PIECES:
             merged, left = np.divmod(tree[rows, 1], width)
             right = after[rows, left]
             previous, following = before[rows, left], after[rows, right]
@@ -146,6 +149,30 @@ class Ranks:
             update(rows, right, self._none)
             update(rows, left, self._rank(merged, ids[rows, following]))
             update(rows, previous, self._rank(ids[rows, previous], merged))
+        for row in rows:
+            self._finish(*(memoryview(table[row]) for table in (ids, tree, before, after)))
+
+    def _finish(self, ids: memoryview, tree: memoryview, before: memoryview, after: memoryview) -> None:
+        """Make the remaining merges of one row of :meth:`_merge`, on the same tree."""
+        width, none, rank_of = len(ids), self._none, self._rank_of_pair.get
+
+        def update(at: int, rank: int) -> None:
+            node, least = width + at, width * rank + at
+            while node and tree[node] != least:
+                tree[node] = least
+                if (sibling := tree[node ^ 1]) < least:
+                    least = sibling
+                node >>= 1
+
+        while tree[1] < none * width:
+            merged, left = divmod(tree[1], width)
+            right = after[left]
+            previous, following = before[left], after[right]
+            ids[left], ids[right] = merged, none
+            after[left], before[following] = following, left
+            update(right, none)
+            update(previous, rank_of(ids[previous] << 32 | merged, none))
+            update(left, rank_of(merged << 32 | ids[following], none))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right

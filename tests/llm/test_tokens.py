@@ -16,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kerbside.llm import queries, rans
+from kerbside.llm import bpe, queries, rans
 from kerbside.llm.bpe import ByteBpe, Ranks
 from kerbside.llm.corpus import vocabulary_file
 from kerbside.llm.queries import RANK_FILE, TOKENIZER_FILE
@@ -70,6 +70,19 @@ def test_long_runs_of_one_kind_of_character_equal_tiktoken():
     assert own_encoders()[0].encode(pa.array(texts)).to_pylist() == list(map(by_tiktoken(), texts))
 
 
+@pytest.mark.parametrize("few_pieces", [0, bpe.FEW_PIECES, 10**6])
+def test_merging_in_step_and_one_by_one_equal_tiktoken(monkeypatch, few_pieces):
+    monkeypatch.setattr(bpe, "FEW_PIECES", few_pieces)
+    draw = random.Random(few_pieces)
+    texts = ["".join(draw.choices("aaetnhé日", k=draw.randrange(1, 300))) for _ in range(400)]
+    assert own_encoders()[0].encode(pa.array(texts)).to_pylist() == list(map(by_tiktoken(), texts))
+
+
+def test_a_word_of_a_hundred_thousand_letters_equals_tiktoken():
+    text = "".join(random.Random(1).choices("etaoinshrdlu", k=100_000))
+    assert own_encoders()[0].encode(pa.array([text])).to_pylist() == [by_tiktoken()(text)]
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     tokens = [*(bytes([byte]) for byte in range(256)), b"aa", b"ab", b"aab"]
     ranks = Ranks(b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
