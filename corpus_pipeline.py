@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the last return the columns of ``documents``.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from kerbside.llm.near_dedup import drop_near_duplicates
 from kerbside.llm.pii.redaction import redact_personal_data
 from kerbside.llm.quality import keep_good_documents
 from kerbside.llm.queries import RANK_FILE
-from kerbside.session import stage_table
+from kerbside.llm.stages import run_stages
+from kerbside.session import build_session, local_session, stage_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stage_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Apply all stages and keep their results. Given the same output folder again, go on where that run stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with that many cores")
+    parser.add_argument("inputs", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' results")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("kerbside").setLevel(logging.INFO)
+    run_stages(local_session(args.local) if args.local else build_session(), STAGES, args.inputs, args.output)
+
+
+if __name__ == "__main__":
+    main()
