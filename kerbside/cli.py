@@ -12,7 +12,7 @@ from kerbside import schemas
 from kerbside.days import as_days, day_range
 from kerbside.operators import gates
 from kerbside.operators.spatial.zones import valid_zones
-from kerbside.plans import bronze, database_load, gold, routes, serving, silver
+from kerbside.plans import bronze, corrections, database_load, gold, routes, serving, silver
 from kerbside.plans.analyst_sql import run_sql, serving_tables
 from kerbside.plans.daily import DailyRun
 from kerbside.plans.dashboard import PAGES, Dashboard
@@ -103,14 +103,17 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild a range of days of the silver orders from the landed rows that keep the order contract."""
+    """Rebuild a range of days from the landed orders that keep their contract, from silver to the serving tables."""
     lake = Lake(spark, args.lake)
     silver.rebuild_with_quarantine(lake, lake.bronze("orders").read(), args.first, args.last)
+    corrections.carry_on(lake, day_range(args.first, args.last))
 
 
 def run_withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Republish the silver orders of the days with no rows."""
-    silver.withdraw_days(Lake(spark, args.lake), args.days)
+    """Republish the days with no orders, from silver to the serving tables."""
+    lake = Lake(spark, args.lake)
+    silver.withdraw_days(lake, args.days)
+    corrections.carry_on(lake, args.days)
 
 
 def run_export(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +41,10 @@ class Release:
         """Whether a table has ever been written."""
         return bool(self.parts[table])
 
+    def days(self, table: str) -> list[date]:
+        """The days that have rows in a table that is stored by day."""
+        return as_days(self.parts[table])
+
     def read(self, table: str, days: Days | None = None) -> DataFrame:
         """A table, or only the given days of it. A missing day is empty and logs a warning."""
         parts = self.parts[table]
@@ -58,11 +63,16 @@ class Release:
 
     def replace_days(self, table: str, rows: DataFrame, days: Days, even_if_empty: Days = ()) -> DataFrame:
         """Replace those of the given days that have rows or are ``even_if_empty``, and return the rows as read back."""
-        written, cleared = self._write_days(table, rows, days), set(as_days(even_if_empty)) & set(as_days(days))
-        kept = {day: folders for day, folders in self.parts[table].items() if as_day(day) not in cleared}
-        self.parts[table] = kept | written
+        written = self._write_days(table, rows, days)
+        self.clear_days(table, set(as_days(even_if_empty)) & set(as_days(days)))
+        self.parts[table] |= written
         return self._read_parts(table, written)
 
+    def clear_days(self, table: str, days: Days) -> None:
+        """Leave the given days without rows. Their folders stay, for the readers of earlier releases."""
+        cleared = set(as_days(days))
+        self.parts[table] = {day: folders for day, folders in self.parts[table].items() if as_day(day) not in cleared}
+
     def add_to_days(self, table: str, rows: DataFrame, days: Days) -> DataFrame:
         """Add rows to the given days without rewriting what these hold, and return the new rows as they read back."""
         written = self._write_days(table, rows, days)
