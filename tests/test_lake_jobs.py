@@ -14,6 +14,7 @@ from kerbside.plans.daily import DailyRun
 from kerbside.queries import processing, processing_sql
 from kerbside.settings import TravelRules
 from kerbside.sources.database import Database
+from kerbside.sources.day_table import DayTable
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.lake import Lake
 from tests.brute_force import place, tour_m
@@ -72,6 +73,14 @@ def test_every_landing_is_kept_on_record_and_the_last_one_counts(spark, lake):
     assert lake.landings("drivers").read().count() == 0
 
 
+def test_volumes_and_violations_come_from_one_reading_of_what_landed(lake, inputs, monkeypatch):
+    parsed, read = [], DayTable.read
+    monkeypatch.setattr(DayTable, "read", lambda table, *how: parsed.append(table.folder.uri) or read(table, *how))
+    assert DailyRun(lake, inputs, FOUR_DAYS)._land(FOUR_DAYS) == [day(2)]
+    assert sorted(parsed) == [lake.bronze(dataset).folder.uri for dataset in ("drivers", "orders", "roads")]
+    assert [row["invalid_orders"] for row in rows(lake.violation_counts.read().orderBy("run_date"))] == [0, 1, 0, 1]
+
+
 def test_a_missing_day_is_empty_and_warns(lake, caplog):
     assert lake.silver_orders.read("2025-03-12").count() == 0
     assert "has nothing for 2025-03-12" in caplog.text
