@@ -76,3 +76,13 @@ def test_components_equal_a_flood_fill(spark, shape):
     found = connected_components(table, batch_edges=400).groupBy("component").agg(F.collect_list("node"))
     expected = brute_force.groups({node for edge in edges for node in edge}, edges)
     assert sorted(sorted(nodes) for _, nodes in found.collect()) == sorted(map(sorted, expected))
+
+
+def test_streamed_groups_arrive_whole_and_once_across_batches(spark):
+    def sizes(groups):
+        return (group.slice(0, 1).append_column("count", [[group.num_rows]]) for group in groups)
+
+    table = spark.range(600).selectExpr("nullif(id % 5, 0) AS depot", "id % 7 AS sector")
+    expected = table.groupBy(*table.columns).count()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}):
+        assert_same_rows(keyed.map_groups(table, table.columns, sizes, expected.schema.toNullable()), rows(expected))
