@@ -19,16 +19,18 @@ from kerbside.llm.pii.redaction import redact_personal_data
 from kerbside.llm.quality import keep_good_documents
 from kerbside.llm.queries import RANK_FILE
 from kerbside.llm.stages import run_stages
-from kerbside.session import build_session, local_session, stage_table
+from kerbside.session import build_session, local_session, stage_table, use_small_arrow_batches
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    use_small_arrow_batches(spark)
     return keep_good_documents(docs, QUALITY_FOLDS.training_labels(read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
+    use_small_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, token ``ids`` and ``n_tokens`` of every row."""
+    use_small_arrow_batches(spark)
     encoded = ByteBpe(spark, vocabulary_file(RANK_FILE)).encode(docs)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 

@@ -23,6 +23,8 @@ CHUNK_BYTES = 4 * 2**20
 DECODED_ROWS = 1000
 # A step of NumPy costs about as much as this many merges in plain Python.
 FEW_PIECES = 16
+# How many positions are merged in step. Each takes about 60 bytes meanwhile.
+GRID_CELLS = 2**18
 
 ENCODED = "doc_id bigint, ids array<int>"
 DECODED = f"{ENCODED}, decoded binary"
@@ -80,14 +82,14 @@ class Ranks:
         self._none = max(token_of) + 1
         self._tokens = pa.array([token_of.get(rank) for rank in range(self._none + 1)], pa.binary())
         self._byte_ids = np.array([rank_of[bytes([byte])] for byte in range(256)], dtype=np.int32)
-        merges = sorted(
-            (rank_of[token[:cut]] << 32 | rank_of[token[cut:]], rank)
+        self._rank_of_pair = {
+            rank_of[token[:cut]] << 32 | rank_of[token[cut:]]: rank
             for token, rank in rank_of.items()
             for cut in range(1, len(token))
             if token[:cut] in rank_of and token[cut:] in rank_of
-        )
-        self._rank_of_pair = dict(merges)
-        self._pairs, self._pair_ranks = np.array([*merges, (2**62, self._none)]).T.copy()
+        }
+        merges = np.array([[*self._rank_of_pair, 2**62], [*self._rank_of_pair.values(), self._none]])
+        self._pairs, self._pair_ranks = merges.take(merges[0].argsort(), axis=1)
         # This engine's letters and numbers are tiktoken's. The regex module follows a later Unicode and knows more.
         self._matches = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self.encode = CachedEncoder(self._encode_units)
@@ -108,13 +110,14 @@ class Ranks:
         ids[starts] = pc.index_in(pieces, value_set=self._tokens).fill_null(self._none).to_numpy()
         depths = np.where(ids[starts] == self._none, np.frexp(lengths)[1], 0)
         for depth in np.unique(depths[depths > 0]).tolist():
-            alike = depths == depth
-            places = ranges(starts[alike], lengths[alike])
-            inside = np.arange(1 << depth) < lengths[alike, None]
-            grid = np.full(inside.shape, self._none, dtype=np.int32)
-            grid[inside] = self._byte_ids[data[places]]
-            self._merge(grid)
-            ids[places] = grid[inside]
+            alike, per_grid = np.flatnonzero(depths == depth), max(GRID_CELLS >> depth, 1)
+            for rows in np.split(alike, range(per_grid, len(alike), per_grid)):
+                places = ranges(starts[rows], lengths[rows])
+                inside = np.arange(1 << depth) < lengths[rows, None]
+                grid = np.full(inside.shape, self._none, dtype=np.int32)
+                grid[inside] = self._byte_ids[data[places]]
+                self._merge(grid)
+                ids[places] = grid[inside]
         alive = ids != self._none
         return lists(ids[alive], offsets_of(alive)[buffers(units)[1]])
 

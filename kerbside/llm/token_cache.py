@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from kerbside.llm.ragged import lists
-from kerbside.llm.texts import buffers, numbered, strings
+from kerbside.llm.texts import buffers, chunkwise, numbered, strings
 
 # The pattern whose matches byte-level BPE vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CACHE_BYTES = 32 * 2**20
+PAGE_BYTES = 2**20
 
 
 def cut_into_units(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
@@ -39,33 +40,47 @@ def cut_into_units(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
 
 
 class CachedEncoder:
-    """Encodes whole texts, calling ``encode_units`` only for units that it does not remember.
+    """Encodes whole texts, calling ``encode_units`` only for units that it does not remember, a chunk at a time.
 
-    When its memory exceeds ``cache_bytes`` it forgets the newer half, as frequent units tend to come early.
+    When its memory exceeds ``cache_bytes`` it forgets the newer half, as frequent units tend to come early. The
+    memory is held in pages, so that adding to it does not copy it and forgetting frees it.
     """
 
     def __init__(self, encode_units: Callable[[pa.StringArray], pa.ListArray], cache_bytes: int = CACHE_BYTES):
         self._encode_units = encode_units
         self._cache_bytes = cache_bytes
-        self._units = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._known = pa.schema({"unit": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         units, offsets = cut_into_units(texts)
         index, distinct = numbered(units)
         ids = self._ids_of(distinct).take(index)
+        _return_freed_memory()
         return lists(ids.flatten(), ids.offsets.to_numpy()[offsets])
 
     def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
-        asked = pc.index_in(self._units, value_set=distinct).fill_null(-1).to_numpy()
+        asked = pc.index_in(self._known["unit"], value_set=distinct)
+        found = asked.drop_null().to_numpy()
+        ids = self._known["ids"].filter(asked.is_valid()).combine_chunks()
         slots = np.full(len(distinct), -1)
-        slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        slots[found] = np.arange(len(found))
         if len(unknown := distinct.filter(slots < 0)):
-            slots[slots < 0] = len(self._units) + np.arange(len(unknown))
-            self._ids = pa.concat_arrays([self._ids, self._encode_units(unknown)])
-            self._units = pa.concat_arrays([self._units, unknown])
-        ids = self._ids.take(slots)
-        while len(self._units) and self._units.nbytes + self._ids.nbytes > self._cache_bytes:
-            half = len(self._units) // 2
-            self._units, self._ids = self._units[:half], self._ids[:half]
-        return ids
+            slots[slots < 0] = len(found) + np.arange(len(unknown))
+            _return_freed_memory()
+            encoded = chunkwise(self._encode_units, unknown)
+            self._remember(pa.record_batch({"unit": unknown, "ids": encoded}))
+            ids = pa.concat_arrays([ids, encoded])
+        return ids.take(slots)
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        pages = self._known.to_batches()
+        if pages and pages[-1].nbytes < PAGE_BYTES:
+            page = pa.concat_batches([pages.pop(), page])
+        self._known = pa.Table.from_batches([*pages, page])
+        while len(self._known) and self._known.get_total_buffer_size() > self._cache_bytes:
+            self._known = self._known[: len(self._known) // 2]
+
+
+def _return_freed_memory() -> None:
+    """Arrow keeps what it has freed. NumPy cannot use that, and it would stay with the worker after the task."""
+    pa.default_memory_pool().release_unused()

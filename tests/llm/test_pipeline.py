@@ -1,5 +1,6 @@
 import re
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -45,6 +46,22 @@ def test_every_stage_takes_effect(spark, data_dir, sql, monkeypatch):
     assert sorted((row["doc_id"], row["ids"]) for row in encoded) == expected
 
 
+@pytest.mark.parametrize("chosen, megabytes", [(None, 4), ("1m", 1), ("8m", 8)])
+def test_texts_reach_python_in_small_batches_unless_a_size_is_chosen(spark, request, chosen, megabytes):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    spark.conf.unset(setting)
+    if chosen:
+        spark.conf.set(setting, chosen)
+    docs = spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    corpus_pipeline.encode(spark, docs, "")
+    largest = max(row.size for row in docs.mapInArrow(sizes, "size bigint").collect())
+    assert largest == pytest.approx(megabytes * 2**20, rel=0.02)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import cache
@@ -20,6 +21,8 @@ from kerbside.llm import bpe, queries, rans
 from kerbside.llm.bpe import ByteBpe, Ranks
 from kerbside.llm.corpus import vocabulary_file
 from kerbside.llm.queries import RANK_FILE, TOKENIZER_FILE
+from kerbside.llm.ragged import lists
+from kerbside.llm.texts import buffers
 from kerbside.llm.token_cache import SPLIT_PATTERN, CachedEncoder
 from kerbside.llm.token_files import load_encoder, read_token_files, write_token_files
 from tests.llm.support import corpus, prose, tuples, with_odd_rows
@@ -99,6 +102,33 @@ def test_a_full_cache_changes_no_result():
         assert encode(texts) == as_bytes(texts)
 
 
+def test_merging_many_new_words_takes_bounded_memory():
+    draw, ranks = random.Random(13), Ranks(vocabulary_file(RANK_FILE).read_bytes())
+    texts = [" ".join("".join(draw.choices("etaoinshrdlu", k=32)) for _ in range(100)) for _ in range(300)]
+    tracemalloc.start()
+    try:
+        ids = ranks.encode(pa.array(texts))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.to_pylist() == list(map(by_tiktoken(), texts))
+    assert peak < 32 * 2**20
+
+
+def test_a_cache_frees_what_it_forgets():
+    def as_bytes(texts: pa.Array) -> pa.Array:
+        data, offsets = buffers(texts)
+        return lists(data.astype(np.int32), offsets)
+
+    cache_bytes = 8 * 2**20
+    encode, before, held = CachedEncoder(as_bytes, cache_bytes), pa.total_allocated_bytes(), []
+    for first in [*range(0, 60_000, 2000), 0, 30_000]:
+        texts = pa.array([f"{number:060}" for number in range(first, first + 3000)])
+        assert encode(texts) == as_bytes(texts)
+        held.append(pa.total_allocated_bytes() - before - texts.nbytes)
+    assert max(held) <= cache_bytes
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     encode, text = load_encoder(vocabulary_file("word_bpe_49k.json").read_bytes()), "Two  WORDS, it's\nÄ"
     assert encode(pa.array([text])).to_pylist() == [by_tokenizers("word_bpe_49k.json")(text)]
